@@ -29,7 +29,7 @@ def _norm(v, digits):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dt.date):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     try:

@@ -11,7 +11,7 @@ CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{2})$"
 
 def parse_iso_date(text: Column) -> Column:
     """``YYYY-MM-DD`` text naming a calendar date to a date; anything else to null."""
-    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def clock_minutes(hour_text: Column) -> Column:

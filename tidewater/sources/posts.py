@@ -29,6 +29,7 @@ def write_posts_csv(df: DataFrame, path: str, encoding: str = "UTF-8", null_valu
     """
     (df.write.mode(mode).option("header", True).option("nullValue", null_value)
        .option("quoteAll", True).option("escape", '"').option("encoding", encoding)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 

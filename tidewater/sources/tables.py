@@ -26,7 +26,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
              null_value: str = "NA", encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
     """Header CSV. With a schema nothing is inferred; ``infer=True`` runs Spark's type inference pass."""
     reader = (spark.read.option("header", True).option("nullValue", null_value)
-              .option("encoding", encoding).option("multiLine", multiline).option("escape", '"'))
+              .option("encoding", encoding).option("multiLine", multiline).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
