@@ -120,7 +120,7 @@ def _fill_bins(counted: DataFrame, vals: DataFrame, nb: Column, e0: Column, w: C
     lower_v = F.when(single, e0).otherwise(e0 + (F.col("bin") - 1) * w)
     upper_v = F.when(single & (w == 0), hi).otherwise(e0 + F.col("bin") * w)
     return out.select(F.col("bin").cast("int"), lower_v.alias(lower), upper_v.alias(upper),
-                      F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+                      F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")).orderBy("bin")
 
 
 def centered_histogram(df: DataFrame, value: Column, bins: int = 30, lower: str = "lower",
