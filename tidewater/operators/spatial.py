@@ -133,17 +133,19 @@ def density_raster(density: DataFrame, threshold: float = 0.001) -> DataFrame:
 # ------------------------------------------------------------------------------- contours
 
 def contour_levels(density: DataFrame, n: int = 10) -> Column:
-    """Round levels strictly between 0 and the maximum density, as an array scalar.
+    """Round levels strictly between 0 and the maximum density, as a struct scalar
+    ``(step, count)``: the levels are ``step * k`` for ``k = 1..count`` (no levels when count is 0).
 
     The step is a multiple of 1, 2 or 5 times a power of ten near ``max / n``.
     """
-    mx = density.select(F.max("density")).scalar()
+    mx = F.max("density")
     raw = mx / F.lit(n)
     mag = F.pow(F.lit(10.0), F.floor(F.log10(raw)))
     r = raw / mag
     step = F.when(r < 1.5, mag).when(r < 3.5, mag * 2).when(r < 7.5, mag * 5).otherwise(mag * 10)
-    count = F.floor(mx / step).cast("int")
-    return F.when(count >= 1, F.transform(F.sequence(F.lit(1), count), lambda i: i * step))
+    stepped = density.agg(step.alias("step"), mx.alias("mx"))
+    count = F.coalesce(F.ceil(F.col("mx") / F.col("step")).cast("int") - 1, F.lit(0))
+    return stepped.select(F.struct("step", count.alias("count")).alias("levels")).scalar()
 
 
 def contour_segments(density: DataFrame, levels: Column, grid: Column) -> DataFrame:
@@ -166,7 +168,9 @@ def contour_segments(density: DataFrame, levels: Column, grid: Column) -> DataFr
     spread = density.select(F.inline(corner_of), "density")
     cells = spread.groupBy("cx", "cy").agg(
         *[F.coalesce(F.max(F.when(F.col("k") == k, F.col("density"))), F.lit(0.0)).alias(f"v{k}") for k in range(4)])
-    lv = cells.select("*", F.posexplode(levels).alias("rank0", "level"))
+    ks = F.when(levels.getField("count") >= 1, F.sequence(F.lit(1), levels.getField("count")))
+    lv = cells.select("*", F.posexplode(ks).alias("rank0", "k"))
+    lv = lv.withColumn("level", F.col("k") * levels.getField("step")).drop("k")
     v = [F.col(f"v{k}") for k in range(4)]
     lvl = F.col("level")
     above = [(c >= lvl).cast("int") for c in v]
