@@ -28,29 +28,28 @@ def filter_bbox(df: DataFrame, x: str = "lon", y: str = "lat", xlim=(-12.0, 7.0)
 
 
 def grid_params(points: DataFrame, x: str, y: str, hx: float, hy: float, m: int) -> Column:
-    """One struct scalar: per-axis origin ``a``, spacing ``d``, kernel reach ``L`` and kernel sum ``s``,
-    and the point count ``n``.
+    """One struct of constants: per-axis origin ``a``, spacing ``d``, kernel reach ``L`` and kernel
+    sum ``s``, and the point count ``n``.
 
+    The bounds come from one aggregation over the points (a single row reaches the driver), so the
+    binning and convolution stages see plain literals and stay inside whole-stage code generation.
     The kernel of an axis is ``exp(-(l*d/h)^2/2) / (s*d)`` for ``l = -L..L``, so it sums to 1/d.
     """
     if m < 2 or hx <= 0 or hy <= 0:
         raise ValueError("grid needs at least 2 nodes per axis and positive bandwidths")
-    ax = F.min(x) - BOUNDS_PAD * hx
-    ay = F.min(y) - BOUNDS_PAD * hy
-    dx = (F.max(x) + BOUNDS_PAD * hx - ax) / (m - 1)
-    dy = (F.max(y) + BOUNDS_PAD * hy - ay) / (m - 1)
-    raw = points.agg(ax.alias("ax"), dx.alias("dx"), ay.alias("ay"), dy.alias("dy"), F.count(F.lit(1)).alias("n"))
-    lx = F.least(F.floor(F.lit(KERNEL_REACH * hx) / F.col("dx")), F.lit(m - 1)).cast("int")
-    ly = F.least(F.floor(F.lit(KERNEL_REACH * hy) / F.col("dy")), F.lit(m - 1)).cast("int")
-    with_reach = raw.select("*", lx.alias("lx"), ly.alias("ly"))
-
-    def kernel_sum(reach: str, d: str, h: float) -> Column:
-        return F.aggregate(F.sequence(-F.col(reach), F.col(reach)), F.lit(0.0),
-                           lambda acc, l: acc + F.exp(-0.5 * F.pow(l * F.col(d) / F.lit(h), 2)))
-
-    return with_reach.select(F.struct(
-        "ax", "dx", "lx", kernel_sum("lx", "dx", hx).alias("sx"),
-        "ay", "dy", "ly", kernel_sum("ly", "dy", hy).alias("sy"), "n").alias("p")).scalar()
+    b = points.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1"),
+                   F.count(F.lit(1)).alias("n")).first()
+    fields = {"ax": None, "dx": None, "lx": None, "sx": None, "ay": None, "dy": None, "ly": None, "sy": None}
+    if b["n"]:
+        for axis, lo, hi, h in (("x", b["x0"], b["x1"], hx), ("y", b["y0"], b["y1"], hy)):
+            a = lo - BOUNDS_PAD * h
+            d = (hi + BOUNDS_PAD * h - a) / (m - 1)
+            reach = min(math.floor(KERNEL_REACH * h / d), m - 1)
+            total = sum(math.exp(-0.5 * (l * d / h) ** 2) for l in range(-reach, reach + 1))
+            fields.update({f"a{axis}": a, f"d{axis}": d, f"l{axis}": reach, f"s{axis}": total})
+    types = {"lx": "int", "ly": "int"}
+    cols = [F.lit(v).cast(types.get(k, "double")).alias(k) for k, v in fields.items()]
+    return F.struct(*cols, F.lit(int(b["n"])).cast("bigint").alias("n"))
 
 
 def _axis_split(u: Column) -> tuple[Column, Column]:
@@ -123,7 +122,7 @@ def grid_nodes(points: DataFrame, x: str = "lon", y: str = "lat", h: float = 0.0
 
 def density_raster(density: DataFrame, threshold: float = 0.001) -> DataFrame:
     """Keep nodes at or above ``threshold``; ``scaled`` maps their range linearly to 0..1 (0 if flat)."""
-    kept = density.where(F.col("density") >= threshold)
+    kept = density.where(F.col("density") >= threshold).checkpoint()
     b = kept.select(F.struct(F.min("density").alias("lo"), F.max("density").alias("hi")).alias("b")).scalar()
     lo, hi = b.getField("lo"), b.getField("hi")
     scaled = F.when(hi > lo, (F.col("density") - lo) / (hi - lo)).otherwise(F.lit(0.0))

@@ -210,6 +210,8 @@ def density_contour_segments(spark: SparkSession, base: str, levels: int = 10) -
     """Iso-density segments of the notebook grid at about ten round levels, with each level's rank."""
     hx, hy = NOTEBOOK_BANDWIDTH
     dens, grid = spatial.density_grid(_box_points(spark, base), "lon", "lat", hx, hy, NOTEBOOK_GRID)
+    # The grid (at most NOTEBOOK_GRID squared nodes) is read twice: for the levels and the segments.
+    dens = dens.checkpoint()
     return spatial.contour_segments(dens, spatial.contour_levels(dens, levels), grid)
 
 
