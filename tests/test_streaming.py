@@ -55,3 +55,28 @@ def test_restarts_neither_lose_nor_repeat(spark, tmp_path, small_base):
     got = capture.read_update_log(spark, run.counts("minute"), ["time"], "time timestamp, posts bigint")
     got = got.select("time", F.to_date("time").alias("date"), "posts").toPandas()
     assert_same_rows(got, duck_for(small_base).sql(ref.STREAM_POSTS_PER_MINUTE).df())
+
+
+def test_replayed_batch_adds_nothing(spark, tmp_path, small_base):
+    # A batch written but not yet committed to the checkpoint is run again after a restart.
+    messages = spark.read.schema(capture.POST_STREAM_SCHEMA).parquet(os.path.join(small_base, "post_stream.parquet"))
+    accepted = capture.accepted_statuses(messages)
+    archive = str(tmp_path / "archive")
+    capture.archive_batch(accepted, archive)
+    first = capture.read_archive(spark, capture.CaptureRun(str(tmp_path))).count()
+    capture.archive_batch(accepted, archive)
+    archived = spark.read.schema(capture.ARCHIVE_SCHEMA).parquet(archive)
+    assert archived.count() == first
+    assert archived.groupBy("id").count().where("count > 1").count() == 0
+    assert first == accepted.select("id").distinct().count()
+
+
+def test_copies_within_one_batch_keep_lowest_seq(spark, tmp_path):
+    body = ('{"id": 7, "timestamp_ms": "1579392000000", "text": "hola", '
+            '"coordinates": {"type": "Point", "coordinates": [-3.7, 40.4]}}')
+    rows = [(5, None, body), (3, None, body), (9, None, body)]
+    messages = spark.createDataFrame(rows, capture.POST_STREAM_SCHEMA)
+    archive = str(tmp_path / "archive")
+    capture.archive_batch(capture.accepted_statuses(messages), archive)
+    got = spark.read.schema(capture.ARCHIVE_SCHEMA).parquet(archive).select("id", "seq").collect()
+    assert [(r["id"], r["seq"]) for r in got] == [(7, 3)]

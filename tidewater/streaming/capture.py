@@ -1,9 +1,11 @@
 """Live capture of the geofenced post stream, as Structured Streaming queries.
 
 * The **capture** query reads raw messages, keeps usable statuses inside the capture box and
-  archives each status id once (its lowest arrival number), partitioned by UTC date. Copies are
-  removed by per-id state that expires once the event-time watermark passes the status's
-  creation time, so state stays bounded by the lateness horizon, not by the archive's size.
+  archives each status id once (its lowest arrival number), partitioned by UTC date. Each
+  micro-batch keeps its lowest-seq copy per id (a partial ``min_by`` aggregate, shuffled by id)
+  and drops ids the archive already holds by an anti-join on ``(date, id)``: copies of a status
+  share its creation time, so only the batch's own date partitions are read, and only their
+  ``id`` column. Everything stays in the JVM; a replayed batch finds its own rows and adds nothing.
 * The **quarantine** query sets aside unusable messages with a reason; nothing stops the capture.
 * The **minute counts** read the archive itself as a stream (each id is already there once) and
   keep windowed counts, emitted in update mode to a per-batch log. A replayed batch overwrites
@@ -14,26 +16,19 @@ All sinks are checkpointed under one run folder on shared storage.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampType)
 
-from ..sources.statuses import POST_STREAM_SCHEMA, classify
+from ..sources.statuses import POST_STREAM_SCHEMA, classify, first_copies
 
 # The capture box: west, south, east, north, edges inclusive.
 CAPTURE_BOX = (-11.949371, 35.650688, 4.354341, 44.144845)
-# Statuses may arrive up to two hours after creation; the watermark allows three.
+# Statuses may arrive up to two hours after creation; the minute counts' watermark allows three.
 LATENESS = "3 hours"
-LATENESS_MS = 3 * 3600 * 1000
 
 ARCHIVE_SCHEMA = ("id bigint, seq bigint, created_at timestamp, body string, lon double, lat double, "
                   "by_point boolean, ms bigint, date date")
+ARCHIVE_COLUMNS = ("id", "seq", "created_at", "body", "lon", "lat", "by_point", "ms", "date")
 QUARANTINE_SCHEMA = "seq bigint, kind string, body string"
 
 
@@ -79,38 +74,34 @@ def accepted_statuses(messages: DataFrame, box=CAPTURE_BOX) -> DataFrame:
     return out.where(F.col("_keep") & F.col("ms").isNotNull()).drop("_keep")
 
 
-_ARCHIVE_STRUCT = StructType([
-    StructField("id", LongType()), StructField("seq", LongType()), StructField("created_at", TimestampType()),
-    StructField("body", StringType()), StructField("lon", DoubleType()), StructField("lat", DoubleType()),
-    StructField("by_point", BooleanType()), StructField("ms", LongType()),
-])
-_SEEN_STATE = StructType([StructField("seen", BooleanType())])
-
+def utc_date_of_millis(ms: Column) -> Column:
+    return F.date_from_unix_date(F.floor(ms / 86400000).cast("int"))
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's lowest-seq copy the first time it is seen; remember it until the watermark passes."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists or pdf.empty:
-        return
-    first = pdf.loc[[pdf["seq"].idxmin()]]
-    state.update((True,))
-    state.setTimeoutTimestamp(int(first["ms"].iloc[0]) + 1)
-    yield first[list(_ARCHIVE_STRUCT.fieldNames())]
 
+def archive_batch(batch: DataFrame, archive: str) -> None:
+    """Append the batch's new statuses to the archive: lowest seq per id, ids not yet archived.
 
-def utc_date_of_millis(ms: Column) -> Column:
-    return F.date_from_unix_date(F.floor(ms / 86400000).cast("int"))
+    ``batch`` holds accepted statuses (:func:`accepted_statuses`). The dates in one batch are few
+    (statuses arrive within hours of creation), so they are listed on the driver and used as a
+    partition filter on the archive.
+    """
+    firsts = first_copies(batch, "id", "seq")
+    dates = [r["date"] for r in firsts.select("date").distinct().collect()]
+    if not dates:
+        return
+    spark = batch.sparkSession
+    if _has_rows(spark, archive):
+        seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(F.col("date").isin(dates)).select("date", "id")
+        firsts = firsts.join(seen, ["date", "id"], "left_anti")
+    firsts.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("date").parquet(archive)
 
 
-def archive_stream(messages: DataFrame, box=CAPTURE_BOX, lateness: str = LATENESS) -> DataFrame:
-    """Accepted statuses, each id once from its lowest seq, as an append-only stream."""
-    acc = accepted_statuses(messages, box).drop("date").withWatermark("created_at", lateness)
-    firsts = acc.groupBy("id").applyInPandasWithState(
-        _first_copy, _ARCHIVE_STRUCT, _SEEN_STATE, outputMode="append", timeoutConf="EventTimeTimeout")
-    return firsts.withColumn("date", utc_date_of_millis(F.col("ms")))
+def _has_rows(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
 
 
 def quarantine_stream(messages: DataFrame) -> DataFrame:
@@ -133,9 +124,9 @@ class CaptureRun:
 
 def run_capture(messages: DataFrame, run: CaptureRun, available_now: bool = True) -> None:
     """Start (or resume) the archive and quarantine queries; with ``available_now`` wait for both."""
-    archive_q = (archive_stream(messages).writeStream.format("parquet").partitionBy("date")
-                 .option("path", run.archive).option("checkpointLocation", f"{run.checkpoints}/archive")
-                 .outputMode("append"))
+    archive_q = (accepted_statuses(messages).writeStream
+                 .foreachBatch(lambda batch, _batch_id: archive_batch(batch, run.archive))
+                 .option("checkpointLocation", f"{run.checkpoints}/archive"))
     quarantine_q = (quarantine_stream(messages).writeStream.format("parquet")
                     .option("path", run.quarantine).option("checkpointLocation", f"{run.checkpoints}/quarantine")
                     .outputMode("append"))
@@ -199,7 +190,7 @@ def run_update_log(counts: DataFrame, folder: str, checkpoint: str, available_no
 
 def read_update_log(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
     """The latest value per key across the batches of an update log."""
-    if not os.path.exists(folder) and "://" not in folder:
+    if not _has_rows(spark, folder):
         return spark.createDataFrame([], schema)
     log = spark.read.schema(schema + ", batch bigint").parquet(folder)
     values = [c for c in log.columns if c not in keys and c != "batch"]
