@@ -1,8 +1,9 @@
 """Distributions and statistics: correlations, regression metrics, quantiles, histograms, densities.
 
-Global scalars (bounds, counts, bandwidths) are scalar subqueries, so each statistic is one
-declarative plan: Spark runs the small aggregation once and inlines its value. Per-value work is
-done on the distinct values with their counts, so repeated values cost nothing extra.
+Global bounds of a histogram come from one small aggregation whose single row is read back as
+constants, so the binning stage is plain generated code. Density curves compute their
+per-curve statistics with one ``groupBy`` (one row per curve) joined back by curve key. Per-value
+work is done on the distinct values with their counts, so repeated values cost nothing extra.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 
 def scalars(df: DataFrame, **exprs: Column) -> dict[str, Column]:
-    """Several aggregate scalars from one scalar subquery (one job, one scan of ``df``)."""
-    sub = df.select(F.struct(*[e.alias(k) for k, e in exprs.items()]).alias("s")).scalar()
-    return {k: sub.getField(k) for k in exprs}
+    """Several aggregates from one job over ``df``; its single row comes back as typed literals."""
+    one = df.agg(*[e.alias(k) for k, e in exprs.items()])
+    row = one.first()
+    return {f.name: F.lit(row[f.name]).cast(f.dataType) for f in one.schema.fields}
 
 
 def pearson_correlations(df: DataFrame, target: str, features: Mapping[str, Column]) -> DataFrame:
@@ -145,57 +147,62 @@ def centered_histogram(df: DataFrame, value: Column, bins: int = 30, lower: str
 KDE_REACH = 10.0
 
 
-def kde_bandwidth(vals: DataFrame, x: str = "x") -> tuple[Column, Column, Column, Column]:
-    """Rule-of-thumb bandwidth ``0.9 * min(sd, IQR/1.34) * n^(-1/5)`` as scalar subqueries.
+def kde_bandwidths(counted: DataFrame, key: str, x: str = "x", c: str = "c") -> DataFrame:
+    """Per ``key``: rule-of-thumb bandwidth ``0.9 * min(sd, IQR/1.34) * n^(-1/5)``, n, min and max.
 
-    Uses sd alone when the IQR is 0, and 1 when both are 0. Returns (h, n, min, max).
+    ``counted`` holds distinct ``(key, x)`` with their count ``c``. Uses sd alone when the IQR is
+    0, and 1 when both are 0. Quartiles are exact (linear interpolation over the weighted values).
     """
-    counted = vals.groupBy(x).agg(F.count(F.lit(1)).alias("c"))
-    stats = counted.agg(
-        F.sum("c").alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-        F.percentile(F.col(x), [0.25, 0.75], F.col("c")).alias("q"),
-        (F.sum(F.col(x) * F.col("c")) / F.sum("c")).alias("mean"),
-        F.sum(F.col(x) * F.col(x) * F.col("c")).alias("sxx"))
+    stats = counted.groupBy(key).agg(
+        F.sum(c).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
+        F.percentile(F.col(x), [0.25, 0.75], F.col(c)).alias("q"),
+        (F.sum(F.col(x) * F.col(c)) / F.sum(c)).alias("mean"),
+        F.sum(F.col(x) * F.col(x) * F.col(c)).alias("sxx"))
     sd = F.sqrt(F.greatest((F.col("sxx") - F.col("n") * F.col("mean") * F.col("mean")) / (F.col("n") - 1), F.lit(0.0)))
     iqr = F.col("q")[1] - F.col("q")[0]
     base = (F.when((iqr > 0) & (sd > 0), F.least(sd, iqr / 1.34))
             .when(sd > 0, sd).when(iqr > 0, iqr / 1.34).otherwise(F.lit(1.0)))
     h = F.lit(0.9) * base * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    sub = stats.select(F.struct(h.alias("h"), F.col("n"), F.col("lo"), F.col("hi")).alias("s")).scalar()
-    return sub.getField("h"), sub.getField("n"), sub.getField("lo"), sub.getField("hi")
+    return stats.select(key, h.alias("h"), "n", "lo", "hi")
 
 
-def gaussian_density_curve(df: DataFrame, value: Column, points: int = 512) -> DataFrame:
-    """Gaussian kernel density at ``points`` equally spaced points from min to max.
+def keyed_density_curves(long: DataFrame, key: str, points: int = 512) -> DataFrame:
+    """Gaussian kernel density per ``key`` of ``long(key, x)`` at ``points`` equally spaced points
+    from that key's min to max.
 
     ``density(g) = sum(phi((g - x)/h)) / (n h)``. Each distinct value contributes only to the
     grid points within ``KDE_REACH`` bandwidths, generated per value with ``sequence``, so the
-    work is bounded by distinct values times ``points`` and needs no cross join.
+    work is bounded by distinct values times ``points`` and needs no cross join. The statistics
+    table has one row per key (a handful of curves), so it is broadcast to the value side.
     """
-    vals = df.select(value.cast("double").alias("x")).where(F.col("x").isNotNull())
-    h, n, lo, hi = kde_bandwidth(vals)
-    step = (hi - lo) / F.lit(points - 1)
-    counted = vals.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    vals = long.where(F.col("x").isNotNull())
+    counted = vals.groupBy(key, "x").agg(F.count(F.lit(1)).alias("c"))
+    st = kde_bandwidths(counted, key)
     last = F.lit(points - 1)
+    st = st.withColumn("step", (F.col("hi") - F.col("lo")) / last)
+    h, lo, step = F.col("h"), F.col("lo"), F.col("step")
     k_lo = F.when(step > 0, F.greatest(F.ceil((F.col("x") - KDE_REACH * h - lo) / step), F.lit(0))).otherwise(F.lit(0))
     k_hi = F.when(step > 0, F.least(F.floor((F.col("x") + KDE_REACH * h - lo) / step), last)).otherwise(last)
-    spread = counted.where(k_lo <= k_hi).select(
-        "x", "c", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("point"))
-    g = lo + F.col("point") * step
-    z = (g - F.col("x")) / h
+    with_st = counted.join(F.broadcast(st), key)
+    spread = with_st.where(k_lo <= k_hi).select(
+        key, "x", "c", "h", "lo", "step", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("point"))
+    z = (lo + F.col("point") * step - F.col("x")) / h
     term = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    summed = spread.groupBy("point").agg(F.sum(term).alias("s"))
-    spine = vals.limit(1).select(F.explode(F.sequence(F.lit(0), last)).alias("point"))
-    out = spine.join(summed, "point", "left")
-    return out.select(F.col("point").cast("int"), (lo + F.col("point") * step).alias("x"),
-                      (F.coalesce(F.col("s"), F.lit(0.0)) / (n * h)).alias("density"),
+    summed = spread.groupBy(key, "point").agg(F.sum(term).alias("s"))
+    spine = st.select("*", F.explode(F.sequence(F.lit(0), last)).alias("point"))
+    out = spine.join(summed, [key, "point"], "left")
+    return out.select(key, F.col("point").cast("int"), (lo + F.col("point") * step).alias("x"),
+                      (F.coalesce(F.col("s"), F.lit(0.0)) / (F.col("n") * h)).alias("density"),
                       h.alias("bandwidth"))
 
 
+def gaussian_density_curve(df: DataFrame, value: Column, points: int = 512) -> DataFrame:
+    """The density curve of one column: :func:`keyed_density_curves` with a single key."""
+    long = df.select(F.lit(0).alias("_curve"), value.cast("double").alias("x"))
+    return keyed_density_curves(long, "_curve", points).drop("_curve")
+
+
 def gaussian_density_curves(df: DataFrame, scores: Sequence[str], points: int = 512) -> DataFrame:
-    """One density curve per score column, stacked with a ``score`` label."""
-    parts = [gaussian_density_curve(df, F.col(s), points).select(F.lit(s).alias("score"), "*") for s in scores]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One density curve per score column, labelled ``score``, computed in one pass."""
+    pairs = F.array(*[F.struct(F.lit(s).alias("score"), F.col(s).cast("double").alias("x")) for s in scores])
+    return keyed_density_curves(df.select(F.inline(pairs)), "score", points)
