@@ -130,3 +130,24 @@ def test_stemmed_frequencies_keep_token_total(spark, small_base):
 def test_porter_examples():
     assert [stem(w) for w in ("caresses", "ponies", "relational", "generalizations", "oscillators", "sky")] == [
         "caress", "poni", "relat", "gener", "oscil", "sky"]
+
+
+def test_json_docs_read_whole_files_in_arrival_order(spark, tmp_path):
+    import os
+    import time
+
+    from tidewater.sources.statuses import captured_statuses, read_json_docs
+
+    # Made-up status documents for the test, one per file; the second spans lines.
+    docs = ['{"id": 1, "text": "uno"}', '{"id": 2,\n "text": "dos"}', '{"id": 1, "text": "copia"}', "not json"]
+    for i, d in enumerate(docs):
+        path = tmp_path / f"{10 - i}.txt"
+        path.write_text(d)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+    (tmp_path / "skip.json").write_text('{"id": 9}')
+    raw = read_json_docs(spark, str(tmp_path))
+    rows = raw.orderBy("seq").select("body").collect()
+    assert [r["body"] for r in rows] == docs
+    got = {r["id"]: r["s"]["text"] for r in captured_statuses(raw).collect()}
+    assert got == {1: "uno", 2: "dos"}

@@ -35,6 +35,21 @@ def read_post_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "post_stream", POST_STREAM_SCHEMA)
 
 
+def read_json_docs(spark: SparkSession, folder: str, glob: str = "*.txt") -> DataFrame:
+    """Statuses saved one document per file (``seq, received_at, body``), for :func:`classify`.
+
+    Each file is read whole (``wholetext``), so a body spanning lines stays one message.
+    ``received_at`` is the file's modification time and ``seq`` increases with (modification
+    time, path): a range-partitioned sort followed by ``monotonically_increasing_id``, so the
+    numbers are unique and ordered (not consecutive) without passing every file through one task.
+    """
+    docs = (spark.read.option("pathGlobFilter", glob).text(folder, wholetext=True)
+            .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_modification_time").alias("received_at")))
+    ordered = docs.orderBy("received_at", "_path")
+    return ordered.select(F.monotonically_increasing_id().alias("seq"), "received_at", "body")
+
+
 def json_value_count(body: Column) -> Column:
     """Number of top-level JSON values in the body (0 for blank), null when it does not parse."""
     return F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
