@@ -117,10 +117,16 @@ def first_copies(statuses: DataFrame, key: str = "id", order: str = "seq") -> Da
 
 
 def captured_statuses(stream: DataFrame) -> DataFrame:
-    """Usable statuses, each id once (lowest seq), with the raw body and parsed struct kept."""
-    c = classify(stream).where(F.col("kind") == "status")
-    c = c.select(F.col("s").getField("id").alias("id"), "seq", "body", "s")
-    return first_copies(c, "id", "seq")
+    """Usable statuses, each id once (lowest seq), with the raw body and parsed struct kept.
+
+    Classification reads only the top-level id, so the dedup shuffle carries ``id, seq, body``;
+    the full schema is parsed once per kept status, after the shuffle.
+    """
+    ids = F.from_json(F.col("body"), "id bigint")
+    c = stream.select("seq", "body", ids.getField("id").alias("id"))
+    c = c.where(body_kind(F.col("body"), F.struct(F.col("id").alias("id"))) == "status")
+    firsts = first_copies(c.select("id", "seq", "body"), "id", "seq")
+    return firsts.withColumn("s", parse_body(F.col("body")))
 
 
 def flatten_statuses(statuses: DataFrame) -> DataFrame:
