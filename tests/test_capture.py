@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (capture.captured_posts_flatten, ref.CAPTURED_POSTS_FLATTEN),
     (capture.captured_language_counts, ref.CAPTURED_LANGUAGE_COUNTS),
     (capture.sensitive_flag_posts, ref.SENSITIVE_FLAG_POSTS),
+    (capture.captured_hashtag_daily, ref.CAPTURED_HASHTAG_DAILY),
     (capture.follower_range, ref.FOLLOWER_RANGE),
     (capture.follower_quartiles, ref.FOLLOWER_QUARTILES),
     (capture.stopword_removal, ref.STOPWORD_REMOVAL),

@@ -133,6 +133,20 @@ def joy_word_counts(spark: SparkSession, base: str) -> DataFrame:
     return counts.orderBy(F.desc("freq"), F.asc("term"))
 
 
+def captured_hashtag_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Statuses using each hashtag per UTC day and language; a tag counts once per status.
+
+    Tags are lower-cased. The day comes from the creation instant itself, so the session time
+    zone does not move statuses between days. Tags are exploded after dedup and counted with a
+    map-side partial aggregate, so a trending tag is reduced inside each task.
+    """
+    f = flat(spark, base)
+    tags = F.array_distinct(F.filter(F.transform("hashtags", lambda t: F.lower(t)), lambda t: t.isNotNull()))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int"))
+    used = f.select(day.alias("day"), "lang", F.explode(tags).alias("tag"))
+    return used.groupBy("day", "lang", "tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def friend_count_histogram(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
     return stats.centered_histogram(flat(spark, base), F.col("user_friends_count"), bins)
 

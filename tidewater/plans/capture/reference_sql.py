@@ -152,3 +152,11 @@ SENTIMENT_DENSITY_CURVE = "\nUNION ALL\n".join(
     f"SELECT '{score}' AS score, * FROM (WITH s AS ({CAPTURED_SENTIMENT}), "
     + _density_curve(f"SELECT {score} AS x FROM s WHERE {score} IS NOT NULL") + ")"
     for score in ("positivity", "negativity", "sentiment"))
+
+CAPTURED_HASHTAG_DAILY = f"""WITH {STATUSES},
+tags AS (
+  SELECT DISTINCT id, CAST(created_at AS DATE) AS day, lang, lower(t) AS tag
+  FROM flat, unnest(hashtags) AS u(t) WHERE t IS NOT NULL
+)
+SELECT day, lang, tag, CAST(count(*) AS BIGINT) AS posts FROM tags GROUP BY day, lang, tag
+"""
