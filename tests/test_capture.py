@@ -152,3 +152,23 @@ def test_json_docs_read_whole_files_in_arrival_order(spark, tmp_path):
     assert [r["body"] for r in rows] == docs
     got = {r["id"]: r["s"]["text"] for r in captured_statuses(raw).collect()}
     assert got == {1: "uno", 2: "dos"}
+
+
+def test_global_row_numbers_match_a_single_sort(spark):
+    from pyspark.sql import Window
+
+    from tidewater.operators.text import global_row_numbers
+
+    rows = [(f"t{i:04d}", (i * 7919) % 97) for i in range(2000)] + [("tie", 5), ("tia", 5)]
+    df = spark.createDataFrame(rows, "term string, freq bigint").repartition(7)
+    order = [F.desc("freq"), F.asc("term")]
+    # Keep several sorted partitions so offsets between partitions are exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = global_row_numbers(df, order, "rank")
+        assert numbered.rdd.getNumPartitions() > 1
+        got = {r["term"]: r["rank"] for r in numbered.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = {r["term"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want

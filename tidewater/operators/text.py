@@ -113,14 +113,39 @@ def ngrams(tok: Column, n: int = 2) -> Column:
 def ranked(df: DataFrame, by: str, key: str, k: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Most frequent first, ties by key ascending, with a 1-based rank; at most ``k`` rows.
 
-    Ranking runs on the aggregated terms; with ``k`` Spark plans a top-k (TakeOrderedAndProject)
-    instead of a full sort.
+    With ``k`` Spark plans a top-k (TakeOrderedAndProject) and numbers those ``k`` rows. Without
+    it the whole table is numbered by :func:`global_row_numbers`, which never gathers it into
+    one task.
     """
-    w = Window.orderBy(F.desc(by), F.asc(key))
+    order = [F.desc(by), F.asc(key)]
     if k is not None:
-        top = df.orderBy(F.desc(by), F.asc(key)).limit(k)
-        return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
-    return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+        top = df.orderBy(*order).limit(k)
+        return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return global_row_numbers(df, order, rank_col)
+
+
+_POSITION_BITS = 33
+
+
+def global_row_numbers(df: DataFrame, order: list[Column], out: str = "row") -> DataFrame:
+    """Number rows 1..n in ``order`` (a total order) across the cluster.
+
+    The table is range-partitioned and sorted, then checkpointed so every later read sees the same
+    partitions. ``monotonically_increasing_id`` carries each row's partition and position; the
+    per-partition row counts (one row per partition) give each partition's offset and are
+    broadcast back.
+    """
+    mid = F.monotonically_increasing_id()
+    ordered = df.orderBy(*order).withColumn("_mid", mid).checkpoint()
+    part = F.shiftright(F.col("_mid"), _POSITION_BITS)
+    pos = F.col("_mid") - F.shiftleft(part, _POSITION_BITS)
+    located = ordered.select("*", part.alias("_part"), pos.alias("_pos"))
+    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = located.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+        "_mid", "_part", "_pos", "_offset")
 
 
 def hashtag_terms(text: Column, stops: Column) -> Column:
