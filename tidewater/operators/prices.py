@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .stats import scalars
+
 PRICE_COLUMNS = ("open", "high", "low", "close", "adjusted")
 
 
@@ -15,15 +17,16 @@ def adjust_for_inflation(prices: DataFrame, index: DataFrame, cols: Sequence[str
     """Multiply ``cols`` by ``L / cpi(m)``: L is the latest index value, m the trade month capped at
     the latest index month. A month missing from the index gives null prices.
 
-    The index is one small table: the latest month and value are a scalar subquery over it, and
-    the monthly lookup is an equi-join on the capped month that the planner broadcasts by size.
+    The index is one small table (one row per month): its latest month and value are read back
+    once as constants, and the monthly lookup is an equi-join on the capped month that the
+    planner broadcasts by size.
     """
-    latest = index.select(F.struct(F.max("month").alias("month"), F.max_by("cpi", "month").alias("cpi")).alias("l")).scalar()
-    m = F.least(F.trunc(F.col(date), "month"), latest.getField("month"))
+    latest = scalars(index, month=F.max("month"), cpi=F.max_by("cpi", "month"))
+    m = F.least(F.trunc(F.col(date), "month"), latest["month"])
     keyed = prices.withColumn("_m", m)
     lookup = index.select(F.col("month").alias("_m"), F.col("cpi").alias("_cpi"))
     joined = keyed.join(lookup, "_m", "left")
-    factor = latest.getField("cpi") / F.col("_cpi")
+    factor = latest["cpi"] / F.col("_cpi")
     return joined.withColumns({c: F.col(c) * factor for c in cols}).drop("_m", "_cpi")
 
 
