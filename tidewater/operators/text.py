@@ -103,11 +103,16 @@ def stripped_tokens(text: Column) -> Column:
 
 
 def ngrams(tok: Column, n: int = 2) -> Column:
-    """Adjacent n-grams of a token array, joined by one space."""
-    size = F.size(tok)
-    starts = F.sequence(F.lit(0), size - n)
-    grams = F.transform(starts, lambda i: F.array_join(F.slice(tok, i + 1, n), " "))
-    return F.when(size >= n, grams).otherwise(F.array().cast("array<string>"))
+    """Adjacent n-grams of a token array, joined by one space.
+
+    The i-th gram zips position i of ``n`` shifted slices, so ``tok`` is only read at the top
+    level (never inside a lambda, where it would be recomputed per element).
+    """
+    count = F.greatest(F.size(tok) - (n - 1), F.lit(0))
+    grams = F.slice(tok, 1, count)
+    for j in range(1, n):
+        grams = F.zip_with(grams, F.slice(tok, j + 1, count), lambda a, b: F.concat_ws(" ", a, b))
+    return grams
 
 
 def ranked(df: DataFrame, by: str, key: str, k: int | None = None, rank_col: str = "rank") -> DataFrame:

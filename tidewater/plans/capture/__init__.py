@@ -84,7 +84,7 @@ def captured_bigram_top(spark: SparkSession, base: str, k: int = 75) -> DataFram
                                       | (F.col("category") == "stop_custom")), ["stop", "stop_custom"])
     f = flat(spark, base).select("text").withColumn("_stops", _list_scalar(stop))
     kept = F.filter(text.stripped_tokens(F.col("text")), lambda t: ~F.array_contains(F.col("_stops"), t))
-    grams = f.select(text.ngrams(kept, 2).alias("tokens"))
+    grams = f.select(kept.alias("kept")).select(text.ngrams(F.col("kept"), 2).alias("tokens"))
     freq = text.term_frequencies(grams, "tokens", "bigram")
     return text.ranked(freq, "freq", "bigram", k=k).select("bigram", "freq", "rank")
 
