@@ -80,3 +80,14 @@ def test_copies_within_one_batch_keep_lowest_seq(spark, tmp_path):
     capture.archive_batch(capture.accepted_statuses(messages), archive)
     got = spark.read.schema(capture.ARCHIVE_SCHEMA).parquet(archive).select("id", "seq").collect()
     assert [(r["id"], r["seq"]) for r in got] == [(7, 3)]
+
+
+def test_replayed_capture_batch_repeats_no_quarantine_rows(spark, tmp_path, small_base):
+    messages = spark.read.schema(capture.POST_STREAM_SCHEMA).parquet(os.path.join(small_base, "post_stream.parquet"))
+    run = capture.CaptureRun(str(tmp_path / "run"))
+    capture.capture_batch(messages, 0, run)
+    capture.capture_batch(messages, 0, run)
+    expected = capture.quarantine_stream(messages).count()
+    assert capture.read_quarantine(spark, run).count() == expected
+    archived = capture.read_archive(spark, run)
+    assert archived.count() == archived.select("id").distinct().count()

@@ -6,7 +6,8 @@
   and drops ids the archive already holds by an anti-join on ``(date, id)``: copies of a status
   share its creation time, so only the batch's own date partitions are read, and only their
   ``id`` column. Everything stays in the JVM; a replayed batch finds its own rows and adds nothing.
-* The **quarantine** query sets aside unusable messages with a reason; nothing stops the capture.
+* Unusable messages are set aside in the same micro-batch with a reason (one JSON parse serves
+  both outputs); nothing stops the capture.
 * The **minute counts** read the archive itself as a stream (each id is already there once) and
   keep windowed counts, emitted in update mode to a per-batch log. A replayed batch overwrites
   its own folder, so restarts neither lose nor repeat counts.
@@ -16,6 +17,7 @@ All sinks are checkpointed under one run folder on shared storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,12 @@ def geofence_columns(s: Column, box=CAPTURE_BOX) -> tuple[Column, Column, Column
 
 def accepted_statuses(messages: DataFrame, box=CAPTURE_BOX) -> DataFrame:
     """Usable statuses inside the box, with creation time and geofence columns (stateless)."""
-    c = classify(messages).where(F.col("kind") == "status")
+    return accepted_from(classify(messages), box)
+
+
+def accepted_from(classified: DataFrame, box=CAPTURE_BOX) -> DataFrame:
+    """:func:`accepted_statuses` over messages already run through ``classify``."""
+    c = classified.where(F.col("kind") == "status")
     keep, lon, lat, by_point = geofence_columns(F.col("s"), box)
     ms = F.col("s").getField("timestamp_ms").try_cast("bigint")
     out = c.select(F.col("s").getField("id").alias("id"), "seq", F.timestamp_millis(ms).alias("created_at"),
@@ -106,7 +113,26 @@ def _has_rows(spark: SparkSession, folder: str) -> bool:
 
 def quarantine_stream(messages: DataFrame) -> DataFrame:
     """Messages that are not usable statuses: 'blank', 'malformed' or 'notice'."""
-    return classify(messages).where(F.col("kind") != "status").select("seq", "kind", "body")
+    return quarantined_from(classify(messages))
+
+
+def quarantined_from(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind") != "status").select("seq", "kind", "body")
+
+
+def capture_batch(batch: DataFrame, batch_id: int, run: CaptureRun) -> None:
+    """One micro-batch: classify once, set aside unusable messages, archive new statuses.
+
+    The classified batch is persisted (spilling to disk) so both outputs share one JSON parse.
+    The quarantine of batch N overwrites ``quarantine/batch=N`` and the archive skips ids it
+    holds, so a replayed batch repeats nothing.
+    """
+    classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantined_from(classified).write.mode("overwrite").parquet(f"{run.quarantine}/batch={batch_id}")
+        archive_batch(accepted_from(classified), run.archive)
+    finally:
+        classified.unpersist()
 
 
 class CaptureRun:
@@ -122,22 +148,18 @@ class CaptureRun:
         return f"{self.root}/counts/{name}"
 
 
-def run_capture(messages: DataFrame, run: CaptureRun, available_now: bool = True) -> None:
-    """Start (or resume) the archive and quarantine queries; with ``available_now`` wait for both."""
-    archive_q = (accepted_statuses(messages).writeStream
-                 .foreachBatch(lambda batch, _batch_id: archive_batch(batch, run.archive))
-                 .option("checkpointLocation", f"{run.checkpoints}/archive"))
-    quarantine_q = (quarantine_stream(messages).writeStream.format("parquet")
-                    .option("path", run.quarantine).option("checkpointLocation", f"{run.checkpoints}/quarantine")
-                    .outputMode("append"))
+def run_capture(messages: DataFrame, run: CaptureRun, available_now: bool = True):
+    """Start (or resume) the capture query; with ``available_now`` wait until it has caught up."""
+    q = (messages.writeStream.foreachBatch(lambda batch, batch_id: capture_batch(batch, batch_id, run))
+         .option("checkpointLocation", f"{run.checkpoints}/capture"))
     if available_now:
-        archive_q, quarantine_q = archive_q.trigger(availableNow=True), quarantine_q.trigger(availableNow=True)
-    started = [archive_q.start(), quarantine_q.start()]
+        q = q.trigger(availableNow=True)
+    started = q.start()
     if available_now:
-        for q in started:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
+        started.awaitTermination()
+        if started.exception() is not None:
+            raise started.exception()
+    return started
 
 
 def read_archive(spark: SparkSession, run: CaptureRun) -> DataFrame:
@@ -145,7 +167,9 @@ def read_archive(spark: SparkSession, run: CaptureRun) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, run: CaptureRun) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(run.quarantine)
+    if not _has_rows(spark, run.quarantine):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA + ", batch bigint").parquet(run.quarantine).drop("batch")
 
 
 def archive_as_stream(spark: SparkSession, run: CaptureRun) -> DataFrame:
