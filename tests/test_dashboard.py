@@ -122,3 +122,18 @@ def test_contour_rings_use_every_segment_once(spark, small_base):
     for level, g in rings.groupby("level"):
         used = sum(len(p) - 1 for p in g.points)
         assert used == (segs.level == level).sum()
+
+
+def test_minute_series_ignores_session_time_zone(spark, small_base):
+    def rows():
+        out = dashboard.when_posts_per_minute(spark, small_base)
+        return sorted(out.select(F.unix_seconds("time").alias("t"), F.col("date").cast("string").alias("d"),
+                                 "posts").collect())
+
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc and utc == shifted

@@ -6,6 +6,8 @@ then aggregated. Word lists are data, joined by language, never shipped inside c
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,15 +113,29 @@ def post_text_cleaning(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- when
 
 def timed_posts(posts: DataFrame) -> DataFrame:
-    """Posts with a parseable date and clock time: ``time`` (UTC minute) and ``date``."""
-    t = posts.select("*", combine_date_time(F.col("date"), F.col("hour")).alias("time"))
-    return t.where(F.col("time").isNotNull()).withColumn("post_date", F.to_date(F.col("time")))
+    """Posts with a parseable date and clock time: ``time`` (UTC minute) and ``post_date``.
+
+    ``post_date`` is the parsed date text itself, so the session time zone cannot move it.
+    """
+    t = posts.select("*", combine_date_time(F.col("date"), F.col("hour")).alias("time"),
+                     parse_iso_date(F.col("date")).alias("post_date"))
+    return t.where(F.col("time").isNotNull())
 
 
 def posts_per_minute(posts: DataFrame, start: str | None = FIRST_DAY, end: str | None = LAST_DAY) -> DataFrame:
-    t = timed_posts(posts.select("date", "hour"))
+    """Posts per UTC minute with a parseable date and time, between ``start`` and ``end`` inclusive.
+
+    Only strict ``YYYY-MM-DD`` text parses, and for such text string order is date order, so the
+    range is also applied to the raw text: the scan can push it down and skip row groups.
+    """
+    posts = posts.select("date", "hour")
+    if start is not None:
+        lo = dt.date.fromisoformat(start).isoformat()
+        hi = dt.date.fromisoformat(end or start).isoformat()
+        posts = posts.where(F.col("date").between(lo, hi))
+    t = timed_posts(posts)
     if start is not None:
-        t = t.where(F.col("post_date").between(F.lit(start).cast("date"), F.lit(end or start).cast("date")))
+        t = t.where(F.col("post_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
     return t.groupBy("time", F.col("post_date").alias("date")).agg(F.count(F.lit(1)).alias("posts"))
 
 

@@ -39,7 +39,8 @@ def stream_posts_per_minute(spark: SparkSession, base: str) -> DataFrame:
     counts = capture.minute_counts_stream(capture.archive_as_stream(spark, run))
     capture.run_update_log(counts, run.counts("minute"), f"{run.checkpoints}/minute")
     out = capture.read_update_log(spark, run.counts("minute"), ["time"], "time timestamp, posts bigint")
-    return out.select("time", F.to_date("time").alias("date"), "posts")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
+    return out.select("time", day.alias("date"), "posts")
 
 
 def stream_hashtags_per_minute(spark: SparkSession, base: str) -> DataFrame:
