@@ -21,7 +21,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1 << 14
 #: Rows of a source are packed in groups of about this many, so that no source is one task's work.
-GROUP_ROWS = 50_000
+GROUP_ROWS = 4_000
+#: About this many slots are numbered by one task.
+TASK_SLOTS = 1 << 20
 #: Steps of the block permutations; the first that does not divide a source's number of blocks is used.
 STEPS = (1_000_003, 1_000_033, 1_000_037)
 
@@ -66,7 +68,7 @@ def drawn_blocks(sources: DataFrame, block_words: int, most: int, seed: int) ->
     drawn = wanted.select("*", phase.alias("phase"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     upto = lambda shard: F.least(F.floor(F.col("slots") * shard / shards + F.col("phase")), most * F.col("blocks"))
     drawn = drawn.select("rank", "blocks", "shard", upto(F.col("shard")).alias("begin"), upto(F.col("shard") + 1).alias("end"))
-    slots = (drawn.where("end > begin").repartition("rank", "shard")
+    slots = (drawn.where("end > begin").repartition(max(1, int(total // TASK_SLOTS)), "rank", "shard")
              .select("rank", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("slot")))
     step = F.coalesce(*(F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STEPS))
     shift = F.pmod(F.xxhash64("rank", F.lit(seed + 1)), F.col("blocks"))
@@ -102,7 +104,8 @@ def _drawn_pieces(rows: DataFrame, weights, share, most, block_words, seed) -> t
     sizes = rows.select("row", "source", "size")
     sources = stored(source_targets(sizes, weights, share, most), "sources")
     times = drawn_blocks(sources, block_words, most, seed)
-    pieces = packed_pieces(sizes, sources, block_words).join(times, ["rank", "block"], "left")
+    # The planner takes the drawn blocks for as small as the table of sources that they are made from.
+    pieces = packed_pieces(sizes, sources, block_words).hint("merge").join(times, ["rank", "block"], "left")
     return sources, pieces.withColumn("times", F.coalesce("times", F.lit(0)))
 
 
