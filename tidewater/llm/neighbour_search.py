@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -125,9 +126,9 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, size: int = -1) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size if size else 1)
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -141,10 +142,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow().column("vector")
-    lengths = np.array([len(v) for v in sample], np.int64)
+    lengths = pc.list_value_length(sample).to_numpy()
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 0
-    chosen = np.array([v.as_py() for v, n in zip(sample, lengths, strict=True) if n == size], np.float32).reshape(-1, max(1, size))
-    router = train_router(chosen, k)
+    router = train_router(_matrix(sample.filter(pa.array(lengths == size)), size).astype(np.float32), k)
     model = vectors.sparkSession.sparkContext.broadcast(router)
 
     def route(batches):
