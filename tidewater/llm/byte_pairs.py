@@ -29,6 +29,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 LATE_UNICODE = re.compile("[^\0-ԯ]")
 #: A space inside a run of white space. Without one, the split pattern never joins what stands on the two sides of a space.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+SLICE_ROWS = 500
 REMEMBERED_TEXTS = 200_000
 REMEMBERED_PAIRS = 500_000
 LITTLE = sys.byteorder == "little" and array("I").itemsize == 4
@@ -224,7 +225,7 @@ def encode_column(docs: DataFrame, vocabulary: str, text: str = "text", keep: tu
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(shared.value)
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             counts, id_digests, text_digests, packed = [], [], [], []
             for value in batch.column(batch.num_columns - 1):
                 ids = encoder.encode(value.as_py() or "")

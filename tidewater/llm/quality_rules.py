@@ -200,19 +200,20 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", keep:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, bounds in text_slices(batch.column(batch.num_columns - 1)):
+            for row, data, bounds in text_slices(batch.column(place_of_text)):
                 grams, first = symbol_grams(data, bounds)
                 place, distinct = pd.factorize(grams)
                 bits = -np.log2(model.value.chance(distinct.astype(np.int64)))[place] if len(grams) else np.zeros(0)
                 n = np.diff(first)
                 mean = per_document(bits, first) / np.maximum(n, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, len(n)) for c in batch.columns[:-1]),
+                    [*(c.slice(row, len(n)) for c in batch.columns[:len(keep) + 1]),
                      *(pa.array(m.astype(np.int64)) for m in text_measures(data, bounds)), pa.array(mean, mask=n == 0)], names)
 
-    rows = docs.select(*keep, F.col(lang).alias("_lang"), F.col(text).alias("_text"))
+    rows = docs.select(*keep, F.col(lang).alias("_lang"), *([] if text in keep else [F.col(text).alias("_text")]))
+    place_of_text = keep.index(text) if text in keep else len(keep) + 1
     names = [*keep, "_lang", *MEASURES, "log2_perplexity"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1]),
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(keep) + 1]),
                         *(f"{m} long" for m in MEASURES), "log2_perplexity double"])
     measured = rows.mapInArrow(measure, schema)
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -220,9 +221,10 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", keep:
     sound = measured.where("not base_failed and log2_perplexity is not null")
     middle = stored(sound.groupBy("_lang").agg(F.percentile_approx("log2_perplexity", 0.5).alias("middle")), "quality")
     away = F.abs(F.col("log2_perplexity") - F.col("middle")) / F.sqrt(1 + SHORT_CHARS / F.greatest(F.col("word_chars"), F.lit(1)))
+    # Written, so that the planner sees the size of the table of languages before it moves any text.
     spread = (sound.join(middle.withColumnRenamed("_lang", "_of"), F.col("_lang").eqNullSafe(F.col("_of")))
               .groupBy("_of").agg(F.percentile_approx(away, 0.5).alias("spread"), F.first("middle").alias("middle")))
     width = F.greatest(F.lit(LEAST_BAND), BAND_SPREADS * F.col("spread"))
-    judged = measured.join(spread, F.col("_lang").eqNullSafe(F.col("_of")), "left")
+    judged = measured.join(stored(spread, "quality"), F.col("_lang").eqNullSafe(F.col("_of")), "left")
     return judged.select(*keep, *([] if lang in keep else [F.col("_lang").alias(lang)]), *MEASURES, "log2_perplexity", "base_failed",
                          (~F.col("base_failed") & F.coalesce(away <= width, F.lit(False))).alias("kept"))
