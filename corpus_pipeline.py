@@ -12,26 +12,31 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import byte_pairs, personal_data, quality_rules, simhash, source_mix
 from tidewater.llm.queries import vocabulary_text
-from tidewater.llm.work_tables import stored
+from tidewater.llm.work_tables import small_batches, stored
 
 
 def keep_sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    whole = docs.select(F.struct("*").alias("document"), "text", "lang")
-    return quality_rules.judge_quality(whole, keep=("document",)).where("kept").select("document.*")
+    small_batches(spark)
+    plain = [f"column_{i}" for i in range(len(docs.columns))]  # no column can clash with those that the rules add
+    of = dict(zip(docs.columns, plain, strict=True))
+    judged = quality_rules.judge_quality(docs.toDF(*plain), of["text"], of["lang"], tuple(plain))
+    return judged.where("kept").select(*plain).toDF(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near copies, and all that have none."""
-    numbered = stored(docs.select(F.struct("*").alias("document"), F.col("text").alias("text"),
-                                  F.monotonically_increasing_id().alias("row")), "documents")
-    groups = simhash.near_copies(numbered, key="row")
-    first = groups.where("row = component_id").select("row")
-    return numbered.select("document", "row").join(first, "row", "left_semi").select("document.*")
+    small_batches(spark)
+    row = "_".join(["row", *docs.columns])  # longer than any of the columns' names
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    groups = simhash.near_copies(numbered, key=row)
+    first = groups.where(F.col(row) == F.col("component_id")).select(row)
+    return numbered.join(first, row, "left_semi").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    small_batches(spark)
     return personal_data.mask_texts(docs)
 
 
@@ -42,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document."""
+    small_batches(spark)
     return byte_pairs.encode_column(docs, vocabulary_text(), keep=("doc_id", "source"))
 
 
