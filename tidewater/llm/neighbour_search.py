@@ -87,9 +87,9 @@ def part_votes(neighbours: np.ndarray, part: np.ndarray, parts: int) -> np.ndarr
 def train_router(vectors: np.ndarray, k: int, parts: int = PARTS, hidden: int = 128, rounds: int = 150, seed: int = 5) -> PartRouter:
     """Fit the router on a sample: it learns how a vector's neighbours spread over the parts."""
     rng = np.random.default_rng(seed)
-    scale = float(np.sqrt((vectors**2).sum(axis=1).mean())) or 1.0
-    if len(vectors) < 8 * parts:
+    if len(vectors) < 8 * parts:  # too few to cut: one part holds all
         return PartRouter(np.zeros((vectors.shape[1] + 1, 1), np.float32), np.zeros((2, 1), np.float32))
+    scale = float(np.sqrt((vectors**2).sum(axis=1).mean())) or 1.0
     neighbours = nearest_in_sample(vectors, min(GRAPH_NEIGHBOURS, len(vectors) - 1))
     part = balanced_parts(neighbours, vectors, parts)
     wanted = part_votes(neighbours, part, parts)
