@@ -6,7 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 from frame_compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -50,9 +50,8 @@ def test_restarts_neither_lose_nor_repeat(spark, tmp_path, small_base):
     assert archived.groupBy("id").count().where("count > 1").count() == 0
     expected = duck_for(small_base).sql(ref.STREAM_CAPTURE_ARCHIVE).df()
     assert_same_rows(archived.select("id", "seq", "created_at", "date", "body").toPandas(), expected)
-    counts = capture.minute_counts_stream(capture.archive_as_stream(spark, run))
-    capture.run_update_log(counts, run.counts("minute"), f"{run.checkpoints}/minute")
-    got = capture.read_update_log(spark, run.counts("minute"), ["time"], "time timestamp, posts bigint")
+    capture.run_count_log(capture.archive_as_stream(spark, run), capture.minute_counts, run.counts("minute"), f"{run.checkpoints}/minute")
+    got = capture.read_count_log(spark, run.counts("minute"), "time timestamp")
     got = got.select("time", F.to_date("time").alias("date"), "posts").toPandas()
     assert_same_rows(got, duck_for(small_base).sql(ref.STREAM_POSTS_PER_MINUTE).df())
 
@@ -91,3 +90,20 @@ def test_replayed_capture_batch_repeats_no_quarantine_rows(spark, tmp_path, smal
     assert capture.read_quarantine(spark, run).count() == expected
     archived = capture.read_archive(spark, run)
     assert archived.count() == archived.select("id").distinct().count()
+
+
+def test_late_and_undated_statuses_are_kept(spark, tmp_path):
+    # Made-up messages: the second batch has a status created long before the first and one without a time.
+    point = '"coordinates": {"type": "Point", "coordinates": [-3.7, 40.4]}'
+    first = [(1, None, f'{{"id": 1, "timestamp_ms": "1579392000000", {point}}}')]
+    second = [(2, None, f'{{"id": 2, "timestamp_ms": "1579370000000", {point}}}'), (3, None, f'{{"id": 3, {point}}}')]
+    landing, run = str(tmp_path / "landing"), capture.CaptureRun(str(tmp_path / "run"))
+    for rows in (first, second, second):
+        spark.createDataFrame(rows, capture.POST_STREAM_SCHEMA).write.mode("append").parquet(landing)
+        capture.run_capture(capture.read_stream(spark, landing), run)
+        capture.run_count_log(capture.archive_as_stream(spark, run), capture.minute_counts, run.counts("minute"),
+                              f"{run.checkpoints}/minute")
+    archived = {r["id"]: r["date"] for r in capture.read_archive(spark, run).collect()}
+    assert sorted(archived) == [1, 2, 3] and archived[3] is None
+    assert capture.read_archive(spark, run).count() == 3
+    assert [r["posts"] for r in capture.read_count_log(spark, run.counts("minute"), "time timestamp").collect()] == [1, 1]

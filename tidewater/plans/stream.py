@@ -36,16 +36,15 @@ def stream_geofence(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_posts_per_minute(spark: SparkSession, base: str) -> DataFrame:
     run = _capture(spark, base)
-    counts = capture.minute_counts_stream(capture.archive_as_stream(spark, run))
-    capture.run_update_log(counts, run.counts("minute"), f"{run.checkpoints}/minute")
-    out = capture.read_update_log(spark, run.counts("minute"), ["time"], "time timestamp, posts bigint")
+    archived = capture.archive_as_stream(spark, run)
+    capture.run_count_log(archived, capture.minute_counts, run.counts("minute"), f"{run.checkpoints}/minute")
+    out = capture.read_count_log(spark, run.counts("minute"), "time timestamp")
     day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
     return out.select("time", day.alias("date"), "posts")
 
 
 def stream_hashtags_per_minute(spark: SparkSession, base: str) -> DataFrame:
     run = _capture(spark, base)
-    counts = capture.hashtag_counts_stream(capture.archive_as_stream(spark, run))
-    capture.run_update_log(counts, run.counts("hashtags"), f"{run.checkpoints}/hashtags")
-    return capture.read_update_log(spark, run.counts("hashtags"), ["minute", "tag"],
-                                   "minute timestamp, tag string, posts bigint")
+    archived = capture.archive_as_stream(spark, run)
+    capture.run_count_log(archived, capture.hashtag_counts, run.counts("hashtags"), f"{run.checkpoints}/hashtags")
+    return capture.read_count_log(spark, run.counts("hashtags"), "minute timestamp, tag string")

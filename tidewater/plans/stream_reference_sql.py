@@ -24,7 +24,7 @@ kept AS (
          CASE WHEN plon IS NOT NULL AND plat IS NOT NULL THEN plon END AS lon,
          CASE WHEN plon IS NOT NULL AND plat IS NOT NULL THEN plat END AS lat
   FROM boxed
-  WHERE ms IS NOT NULL AND CASE
+  WHERE CASE
     WHEN plon IS NOT NULL AND plat IS NOT NULL
       THEN plon BETWEEN {_BOX['west']} AND {_BOX['east']} AND plat BETWEEN {_BOX['south']} AND {_BOX['north']}
     WHEN len(flatten(ring)) > 0
@@ -54,9 +54,9 @@ SELECT seq, kind, body FROM k WHERE kind <> 'status'
 STREAM_POSTS_PER_MINUTE = f"""WITH {GEOFENCED}
 SELECT time_bucket(INTERVAL 1 minute, epoch_ms(ms)) AS time, CAST(time_bucket(INTERVAL 1 minute, epoch_ms(ms)) AS DATE) AS date,
        CAST(count(DISTINCT id) AS BIGINT) AS posts
-FROM kept GROUP BY 1, 2"""
+FROM kept WHERE ms IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_HASHTAGS_PER_MINUTE = f"""WITH {GEOFENCED},
 t AS (SELECT DISTINCT id, time_bucket(INTERVAL 1 minute, epoch_ms(ms)) AS minute,
-             lower(unnest(json_extract_string(body, '$.entities.hashtags[*].text'))) AS tag FROM kept)
+             lower(unnest(json_extract_string(body, '$.entities.hashtags[*].text'))) AS tag FROM kept WHERE ms IS NOT NULL)
 SELECT minute, tag, CAST(count(*) AS BIGINT) AS posts FROM t WHERE tag IS NOT NULL GROUP BY minute, tag"""

@@ -1,9 +1,7 @@
 """Captured post statuses: classification of raw stream bodies and parsing under a declared schema.
 
 A body is usable when it is exactly one JSON object with a numeric (integer) top-level ``id``.
-Validity is tested by parsing the body wrapped in ``[...]``: one JSON value gives an array of
-length 1; glued objects, cut-off text or junk do not parse; blank bodies give length 0. Fields
-are then read with ``from_json`` under the declared schema; a mistyped field becomes null
+Fields are read with ``from_json`` under the declared schema; a mistyped field becomes null
 without losing the rest of the status.
 """
 
@@ -50,9 +48,15 @@ def read_json_docs(spark: SparkSession, folder: str, glob: str = "*.txt") -> Dat
     return ordered.select(F.monotonically_increasing_id().alias("seq"), "received_at", "body")
 
 
-def json_value_count(body: Column) -> Column:
-    """Number of top-level JSON values in the body (0 for blank), null when it does not parse."""
-    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+def is_one_json_value(body: Column) -> Column:
+    """Whether the body is exactly one JSON value.
+
+    The body is read as the first item of an array with a marker behind it: the marker is the second
+    item only if the body is one whole value with nothing but white space around it.
+    """
+    marker = "end-of-message-7f3a"
+    item = F.get_json_object(F.concat(F.lit("["), body, F.lit(f',"{marker}"]')), "$[1]")
+    return F.coalesce(item == marker, F.lit(False))
 
 
 def parse_body(body: Column) -> Column:
@@ -61,9 +65,8 @@ def parse_body(body: Column) -> Column:
 
 def body_kind(body: Column, parsed: Column) -> Column:
     """'status', or why not: 'blank', 'malformed' (not exactly one JSON value) or 'notice'."""
-    n = json_value_count(body)
     return (F.when(body.isNull() | body.rlike(BLANK_TEXT), F.lit("blank"))
-            .when(n.isNull() | (n != 1), F.lit("malformed"))
+            .when(~is_one_json_value(body), F.lit("malformed"))
             .when(F.regexp_replace(body, r"^\s+", "").startswith("{") & parsed.getField("id").isNotNull(), F.lit("status"))
             .otherwise(F.lit("notice")))
 
@@ -94,9 +97,7 @@ def status_columns(s: Column) -> list[Column]:
         point[1].alias("point_lat"),
         s.getField("place").getField("country_code").alias("place_country_code"),
         s.getField("place").getField("place_type").alias("place_type"),
-        F.transform(F.coalesce(s.getField("entities").getField("hashtags"),
-                               F.array().cast("array<struct<text:string,indices:array<int>>>")),
-                    lambda h: h.getField("text")).alias("hashtags"),
+        F.transform(s.getField("entities").getField("hashtags"), lambda h: h.getField("text")).alias("hashtags"),
     ]
 
 
@@ -117,18 +118,11 @@ def first_copies(statuses: DataFrame, key: str = "id", order: str = "seq") -> Da
 
 
 def captured_statuses(stream: DataFrame) -> DataFrame:
-    """Usable statuses, each id once (lowest seq), with the raw body and parsed struct kept.
+    """The wide table of usable statuses, each id once, from its lowest seq.
 
-    Classification reads only the top-level id, so the dedup shuffle carries ``id, seq, body``;
-    the full schema is parsed once per kept status, after the shuffle.
+    Fields are read before the copies are reduced, and each is an aggregate of its own: a job that
+    uses one column shuffles the ids with that column, not the messages.
     """
-    ids = F.from_json(F.col("body"), "id bigint")
-    c = stream.select("seq", "body", ids.getField("id").alias("id"))
-    c = c.where(body_kind(F.col("body"), F.struct(F.col("id").alias("id"))) == "status")
-    firsts = first_copies(c.select("id", "seq", "body"), "id", "seq")
-    return firsts.withColumn("s", parse_body(F.col("body")))
-
-
-def flatten_statuses(statuses: DataFrame) -> DataFrame:
-    """The wide one-row-per-status table from :func:`captured_statuses`."""
-    return statuses.select(*status_columns(F.col("s")))
+    usable = classify(stream).where(F.col("kind") == "status").select(*status_columns(F.col("s")))
+    fields = [F.min_by(c, "seq").alias(c) for c in FLAT_COLUMNS if c not in ("id", "seq")]
+    return usable.groupBy("id").agg(F.min("seq").alias("seq"), *fields)

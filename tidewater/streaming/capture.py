@@ -8,15 +8,18 @@
   ``id`` column. Everything stays in the JVM; a replayed batch finds its own rows and adds nothing.
 * Unusable messages are set aside in the same micro-batch with a reason (one JSON parse serves
   both outputs); nothing stops the capture.
-* The **minute counts** read the archive itself as a stream (each id is already there once) and
-  keep windowed counts, emitted in update mode to a per-batch log. A replayed batch overwrites
-  its own folder, so restarts neither lose nor repeat counts.
+* The **minute counts** read the archive itself as a stream (each id is already there once). Each
+  micro-batch writes its own counts to a log, and readers add them up, so a status counts
+  however late it comes. A replayed batch overwrites its own folder, so restarts neither lose nor
+  repeat counts.
 
 All sinks are checkpointed under one run folder on shared storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +28,6 @@ from ..sources.statuses import POST_STREAM_SCHEMA, classify, first_copies
 
 # The capture box: west, south, east, north, edges inclusive.
 CAPTURE_BOX = (-11.949371, 35.650688, 4.354341, 44.144845)
-# Statuses may arrive up to two hours after creation; the minute counts' watermark allows three.
-LATENESS = "3 hours"
 
 ARCHIVE_SCHEMA = ("id bigint, seq bigint, created_at timestamp, body string, lon double, lat double, "
                   "by_point boolean, ms bigint, date date")
@@ -78,7 +79,7 @@ def accepted_from(classified: DataFrame, box=CAPTURE_BOX) -> DataFrame:
     out = c.select(F.col("s").getField("id").alias("id"), "seq", F.timestamp_millis(ms).alias("created_at"),
                    "body", lon.alias("lon"), lat.alias("lat"), by_point.alias("by_point"), ms.alias("ms"),
                    utc_date_of_millis(ms).alias("date"), keep.alias("_keep"))
-    return out.where(F.col("_keep") & F.col("ms").isNotNull()).drop("_keep")
+    return out.where(F.col("_keep")).drop("_keep")
 
 
 def utc_date_of_millis(ms: Column) -> Column:
@@ -88,7 +89,8 @@ def utc_date_of_millis(ms: Column) -> Column:
 def archive_batch(batch: DataFrame, archive: str) -> None:
     """Append the batch's new statuses to the archive: lowest seq per id, ids not yet archived.
 
-    ``batch`` holds accepted statuses (:func:`accepted_statuses`). The dates in one batch are few
+    ``batch`` holds accepted statuses (:func:`accepted_statuses`); one without a readable creation
+    time has a null date and a partition of its own. The dates in one batch are few
     (statuses arrive within hours of creation), so they are listed on the driver and used as a
     partition filter on the archive.
     """
@@ -98,8 +100,12 @@ def archive_batch(batch: DataFrame, archive: str) -> None:
         return
     spark = batch.sparkSession
     if _has_rows(spark, archive):
-        seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).where(F.col("date").isin(dates)).select("date", "id")
-        firsts = firsts.join(seen, ["date", "id"], "left_anti")
+        seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(F.col("date").alias("seen_date"), F.col("id").alias("seen_id"))
+        known = [d for d in dates if d is not None]
+        touched = F.col("seen_date").isin(known) if known else F.lit(False)
+        seen = seen.where(touched | F.col("seen_date").isNull() if None in dates else touched)
+        same = (F.col("id") == F.col("seen_id")) & F.col("date").eqNullSafe(F.col("seen_date"))
+        firsts = firsts.join(seen, same, "left_anti")
     firsts.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("date").parquet(archive)
 
 
@@ -176,32 +182,29 @@ def archive_as_stream(spark: SparkSession, run: CaptureRun) -> DataFrame:
     return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(run.archive)
 
 
-def minute_counts_stream(archived: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Statuses per minute of creation time; the archive holds each id once."""
-    w = archived.withWatermark("created_at", lateness)
-    return w.groupBy(F.window("created_at", "1 minute").alias("w")).agg(F.count(F.lit(1)).alias("posts")).select(
-        F.col("w.start").alias("time"), "posts")
+def minute_counts(archived: DataFrame) -> DataFrame:
+    """Statuses per minute of creation time; the archive holds each id once. Those without a time count nowhere."""
+    return (archived.where(F.col("created_at").isNotNull()).groupBy(F.date_trunc("minute", "created_at").alias("time"))
+            .agg(F.count(F.lit(1)).alias("posts")))
 
 
-def hashtag_counts_stream(archived: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def hashtag_counts(archived: DataFrame) -> DataFrame:
     """Statuses per (minute, lower-cased hashtag), each tag once per status."""
-    tags = F.from_json(F.col("body"), "entities struct<hashtags: array<struct<text: string>>>")
-    tag_list = F.array_distinct(F.transform(F.coalesce(tags.getField("entities").getField("hashtags"),
-                                                       F.array().cast("array<struct<text:string>>")),
-                                            lambda h: F.lower(h.getField("text"))))
-    exploded = archived.withWatermark("created_at", lateness).select(
-        "created_at", F.explode(F.filter(tag_list, lambda t: t.isNotNull())).alias("tag"))
-    return exploded.groupBy(F.window("created_at", "1 minute").alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("posts")).select(F.col("w.start").alias("minute"), "tag", "posts")
+    parsed = F.from_json(F.col("body"), "entities struct<hashtags: array<struct<text: string>>>")
+    tags = F.array_distinct(F.transform(parsed.getField("entities").getField("hashtags"), lambda h: F.lower(h.getField("text"))))
+    used = archived.where(F.col("created_at").isNotNull()).select(
+        F.date_trunc("minute", "created_at").alias("minute"), F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("tag"))
+    return used.groupBy("minute", "tag").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def run_update_log(counts: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Write an update-mode aggregate as a log: batch N overwrites ``folder/batch=N`` only."""
+def run_count_log(archived: DataFrame, counts: Callable[[DataFrame], DataFrame], folder: str, checkpoint: str,
+                  available_now: bool = True):
+    """Log the counts of each micro-batch of the archive stream: batch N overwrites ``folder/batch=N`` only."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        counts(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    q = counts.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    q = archived.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
         q = q.trigger(availableNow=True)
     started = q.start()
@@ -212,11 +215,10 @@ def run_update_log(counts: DataFrame, folder: str, checkpoint: str, available_no
     return started
 
 
-def read_update_log(spark: SparkSession, folder: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest value per key across the batches of an update log."""
+def read_count_log(spark: SparkSession, folder: str, keys: str) -> DataFrame:
+    """Sum of ``posts`` per key over all batches; ``keys`` declares the key columns."""
+    schema = f"{keys}, posts bigint"
     if not _has_rows(spark, folder):
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema + ", batch bigint").parquet(folder)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    log = spark.read.schema(schema).parquet(f"{folder}/batch=*")
+    return log.groupBy(*(c for c in log.columns if c != "posts")).agg(F.sum("posts").alias("posts"))
