@@ -7,18 +7,10 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
+from duck_tables import data_root
 from pyspark.sql import SparkSession
 
-TABLES = ("flight_records", "airports", "planes", "post_export", "post_stream", "price_bars", "price_index",
-          "counties", "eruptions", "word_lists")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     shared = tmp_path_factory.mktemp("shared")
@@ -43,17 +35,3 @@ def base(request):
 @pytest.fixture(scope="session")
 def small_base():
     return os.path.join(data_root(), "sf0.001")
-
-
-_duck_cache: dict[str, duckdb.DuckDBPyConnection] = {}
-
-
-def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
-    if base_dir not in _duck_cache:
-        con = duckdb.connect()
-        con.execute("SET TimeZone = 'UTC'")
-        for t in TABLES:
-            path = os.path.join(base_dir, f"{t}.parquet")
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-        _duck_cache[base_dir] = con
-    return _duck_cache[base_dir]

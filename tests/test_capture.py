@@ -6,7 +6,7 @@ import math
 
 import pandas as pd
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 from frame_compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -18,6 +18,7 @@ from tidewater.sources.statuses import captured_statuses, classify
 
 ORACLE_CASES = [
     (capture.captured_posts_flatten, ref.CAPTURED_POSTS_FLATTEN),
+    (capture.captured_clean_term_matrix, ref.CAPTURED_CLEAN_TERM_MATRIX),
     (capture.captured_language_counts, ref.CAPTURED_LANGUAGE_COUNTS),
     (capture.sensitive_flag_posts, ref.SENSITIVE_FLAG_POSTS),
     (capture.captured_hashtag_daily, ref.CAPTURED_HASHTAG_DAILY),
@@ -51,10 +52,10 @@ def test_body_kinds(spark):
     # Made-up stream messages for the test.
     rows = [(1, ' {"id": 5, "text": "a"} '), (2, '{"id": 6}{"id": 7}'), (3, '{"id": 8, "text":'), (4, ""),
             (5, "\r\n"), (6, '{"limit": {"track": 3}}'), (7, '{"id": "9"}'), (8, '{"delete": {"status": {"id": 1}}}'),
-            (9, "[1, 2]"), (10, '{"id": 5, "text": "a"}')]
+            (9, "[1, 2]"), (10, '{"id": 5, "text": "a"}'), (11, '{"id": 12} ] junk'), (12, '{"id": 13}, {"id": 14}')]
     got = {r.seq: r.kind for r in classify(_bodies(spark, rows)).collect()}
     assert got == {1: "status", 2: "malformed", 3: "malformed", 4: "blank", 5: "blank", 6: "notice", 7: "notice",
-                   8: "notice", 9: "notice", 10: "status"}
+                   8: "notice", 9: "notice", 10: "status", 11: "malformed", 12: "malformed"}
     kept = captured_statuses(_bodies(spark, rows)).collect()
     assert [(r.id, r.seq) for r in kept] == [(5, 1)]
 
@@ -131,6 +132,7 @@ def test_stemmed_frequencies_keep_token_total(spark, small_base):
 def test_porter_examples():
     assert [stem(w) for w in ("caresses", "ponies", "relational", "generalizations", "oscillators", "sky")] == [
         "caress", "poni", "relat", "gener", "oscil", "sky"]
+    assert [stem(w) for w in ("es", "as", "s", "a")] == ["e", "a", "", "a"]
 
 
 def test_json_docs_read_whole_files_in_arrival_order(spark, tmp_path):
@@ -150,7 +152,7 @@ def test_json_docs_read_whole_files_in_arrival_order(spark, tmp_path):
     raw = read_json_docs(spark, str(tmp_path))
     rows = raw.orderBy("seq").select("body").collect()
     assert [r["body"] for r in rows] == docs
-    got = {r["id"]: r["s"]["text"] for r in captured_statuses(raw).collect()}
+    got = {r["id"]: r["text"] for r in captured_statuses(raw).collect()}
     assert got == {1: "uno", 2: "dos"}
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 from frame_compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from tidewater.plans.dashboard import reference_sql as ref
 
 ORACLE_CASES = [
     (dashboard.post_export_clean, ref.POST_EXPORT_CLEAN),
+    (dashboard.language_day_digest, ref.LANGUAGE_DAY_DIGEST),
     (dashboard.post_export_csv_roundtrip, ref.POST_EXPORT_CSV_ROUNDTRIP),
     (dashboard.post_export_missing_profile, ref.POST_EXPORT_MISSING_PROFILE),
     (dashboard.post_head_tail_sample, ref.POST_HEAD_TAIL_SAMPLE),

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
-from conftest import duck_for
+from duck_tables import duck_for
 from frame_compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tidewater.plans import flights
 from tidewater.plans.flights import reference_sql as ref
 
 ORACLE_CASES = [
+    (flights.flight_features_enriched, ref.FLIGHT_FEATURES_ENRICHED),
     (flights.flight_records_typed, ref.FLIGHT_RECORDS_TYPED),
     (flights.flight_feature_build, ref.FLIGHT_FEATURE_BUILD),
     (flights.flight_complete_rows, ref.FLIGHT_COMPLETE_ROWS),
@@ -46,11 +48,10 @@ def test_matches_reference_sql(spark, base, job, sql):
     assert_same_rows(actual, expected)
 
 
-def test_minute_of_day_arithmetic_and_compat(spark):
+def test_minute_of_day_arithmetic(spark):
     df = spark.createDataFrame([(1345,), (754,), (5,), (2400,), (None,)], "v int")
-    got = df.select(minute_of_day(F.col("v")).alias("m"), minute_of_day(F.col("v"), compat=True).alias("c")).collect()
+    got = df.select(minute_of_day(F.col("v")).alias("m")).collect()
     assert [r.m for r in got] == [825, 474, 5, 1440, None]
-    assert [r.c for r in got][:3] == [814, 4554, None]
 
 
 def test_epoch_midnight_rejects_impossible_dates(spark):
@@ -131,8 +132,18 @@ def test_linear_coefficients_laws(spark, small_base):
 
 def test_forest_predictions_within_label_range(spark, small_base):
     preds = flights.forest_delay_predictions(spark, small_base)
-    train, _ = flights._split_features(spark, small_base)
+    train, _ = models.train_test_split(flights.flight_feature_build(spark, small_base), "record_id")
     lo, hi = train.agg(F.min("arr_delay"), F.max("arr_delay")).first()
     p = preds.agg(F.min("prediction"), F.max("prediction"), F.avg((F.col("label") - F.col("prediction")) ** 2),
                   F.var_pop("label")).first()
     assert lo <= p[0] and p[1] <= hi and p[2] < p[3]
+
+
+def test_linear_predictions_follow_from_coefficients_and_vectors(spark, small_base):
+    rows = {r.feature: r.value for r in flights.linear_delay_coefficients(spark, small_base).collect()}
+    vectors = models.train_test_split(flights.flight_feature_vectors(spark, small_base), "record_id")
+    train, test = ([(r.record_id, *r.features) for r in side.collect()] for side in vectors)
+    spread = pd.DataFrame(train).iloc[:, 1:].std()
+    own = {r[0]: rows["intercept"] + sum(rows[n] * x / s for n, x, s in zip(models.LINEAR_FEATURES, r[1:], spread) if s) for r in test}
+    got = {r.record_id: r.prediction for r in flights.linear_delay_predictions(spark, small_base).collect()}
+    assert got.keys() == own.keys() and all(math.isclose(got[k], own[k], rel_tol=1e-6, abs_tol=1e-6) for k in got)
