@@ -11,16 +11,11 @@ MINUTES_PER_DAY = 1440
 DAYS_PER_WEEK = 7
 
 
-def minute_of_day(hhmm: Column, compat: bool = False) -> Column:
+def minute_of_day(hhmm: Column) -> Column:
     """Clock value ``hhmm`` to minutes after midnight: ``(v div 100) * 60 + v mod 100``.
 
-    ``2400`` gives 1440. With ``compat=True`` the historical string formula is reproduced: it
-    reads the minutes as the second and third characters of a four-digit value, so ``1345``
-    gives 814 and values shorter than four digits are wrong or null.
+    ``2400`` gives 1440.
     """
-    if compat:
-        s = hhmm.cast("string")
-        return (F.substring(s, 1, 2).try_cast("int") * 60 + F.substring(s, 2, 2).try_cast("int"))
     return F.floor(hhmm / 100).cast("int") * 60 + F.pmod(hhmm, F.lit(100))
 
 

@@ -28,8 +28,3 @@ def combine_date_time(date_text: Column, hour_text: Column) -> Column:
     minutes = clock_minutes(hour_text)
     seconds = F.unix_date(d).cast("long") * 86400 + minutes.cast("long") * 60
     return F.when(d.isNotNull() & minutes.isNotNull(), F.timestamp_seconds(seconds))
-
-
-def from_epoch_millis(text: Column) -> Column:
-    """Epoch-millisecond text (or number) to a timestamp."""
-    return F.timestamp_millis(text.try_cast("long"))

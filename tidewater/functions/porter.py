@@ -72,8 +72,6 @@ STEP4 = ("al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment
 
 def stem(word: str) -> str:
     w = word
-    if len(w) <= 2:
-        return w
     # Step 1a
     if w.endswith("sses"):
         w = w[:-2]

@@ -1,35 +1,13 @@
-"""Typing and cleaning of raw records: lenient casts, sentinel rows, fills and drops."""
+"""Cleaning of raw records: sentinel rows and fills."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from ..functions.numbers import is_missing, null_if_token, strict_number
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def project_columns(df: DataFrame, mapping: Mapping[str, str] | Iterable[str]) -> DataFrame:
-    """Select columns, renaming where a mapping ``{old: new}`` is given."""
-    if isinstance(mapping, Mapping):
-        return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-    return df.select(*mapping)
-
-
-def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast text columns leniently: integer text converts, anything else (NA, '12.7') is null."""
-    dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
-    return df.withColumns({c: strict_number(F.col(c), t, dtypes[c]) for c, t in types.items()})
-
-
-def nullify_token(df: DataFrame, cols: Iterable[str], token: str = "NA") -> DataFrame:
-    return df.withColumns({c: null_if_token(F.col(c), token) for c in cols})
+from ..functions.numbers import is_missing
 
 
 def drop_sentinel_rows(df: DataFrame, cols: Iterable[str], token: str = "NA") -> DataFrame:
@@ -40,14 +18,6 @@ def drop_sentinel_rows(df: DataFrame, cols: Iterable[str], token: str = "NA") ->
     return df.where(cond)
 
 
-def drop_null_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.dropna(how="any", subset=list(cols))
-
-
-def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
-
-
 def fill_floor_mean(df: DataFrame, col: str, out: str | None = None, fallback: int = 10) -> DataFrame:
     """Nulls become ``floor(avg(col))`` over all rows, or ``fallback`` when every value is null.
 
@@ -57,7 +27,3 @@ def fill_floor_mean(df: DataFrame, col: str, out: str | None = None, fallback: i
     mean_floor = df.select(F.floor(F.avg(col)).cast("int")).scalar()
     fill = F.coalesce(mean_floor, F.lit(fallback))
     return df.withColumn(out or col, F.coalesce(F.col(col), fill).cast("int"))
-
-
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .stats import scalars
-
 PRICE_COLUMNS = ("open", "high", "low", "close", "adjusted")
 
 
@@ -17,16 +15,14 @@ def adjust_for_inflation(prices: DataFrame, index: DataFrame, cols: Sequence[str
     """Multiply ``cols`` by ``L / cpi(m)``: L is the latest index value, m the trade month capped at
     the latest index month. A month missing from the index gives null prices.
 
-    The index is one small table (one row per month): its latest month and value are read back
-    once as constants, and the monthly lookup is an equi-join on the capped month that the
-    planner broadcasts by size.
+    The index has one row per month, so it is read once and becomes a local table; the latest month
+    comes from the same rows.
     """
-    latest = scalars(index, month=F.max("month"), cpi=F.max_by("cpi", "month"))
-    m = F.least(F.trunc(F.col(date), "month"), latest["month"])
-    keyed = prices.withColumn("_m", m)
-    lookup = index.select(F.col("month").alias("_m"), F.col("cpi").alias("_cpi"))
-    joined = keyed.join(lookup, "_m", "left")
-    factor = latest["cpi"] / F.col("_cpi")
+    months = [(r["month"], r["cpi"]) for r in index.select("month", "cpi").where("month is not null").collect()]
+    last, latest = max(months, default=(None, None), key=lambda m: m[0])
+    keyed = prices.withColumn("_m", F.least(F.trunc(F.col(date), "month"), F.lit(last).cast("date")))
+    joined = keyed.join(prices.sparkSession.createDataFrame(months, "_m date, _cpi double"), "_m", "left")
+    factor = F.lit(latest).cast("double") / F.col("_cpi")
     return joined.withColumns({c: F.col(c) * factor for c in cols}).drop("_m", "_cpi")
 
 

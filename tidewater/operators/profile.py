@@ -77,9 +77,3 @@ def stage_counts(df: DataFrame, stages: Mapping[str, Column | None]) -> DataFram
     structs = [F.struct(F.lit(n).alias("stage"), F.col(f"rows__{i}").cast("bigint").alias("rows"))
                for i, n in enumerate(names)]
     return one.select(F.inline(F.array(*structs)))
-
-
-def column_range(df: DataFrame, col: str) -> DataFrame:
-    """Non-null count, min, mean and max of one column."""
-    return df.agg(F.count(col).alias("statuses"), F.min(col).alias("min"),
-                  F.avg(col).cast("double").alias("mean"), F.max(col).alias("max"))

@@ -158,7 +158,7 @@ def kde_bandwidths(counted: DataFrame, key: str, x: str = "x", c: str = "c") ->
         F.percentile(F.col(x), [0.25, 0.75], F.col(c)).alias("q"),
         (F.sum(F.col(x) * F.col(c)) / F.sum(c)).alias("mean"),
         F.sum(F.col(x) * F.col(x) * F.col(c)).alias("sxx"))
-    sd = F.sqrt(F.greatest((F.col("sxx") - F.col("n") * F.col("mean") * F.col("mean")) / (F.col("n") - 1), F.lit(0.0)))
+    sd = F.when(F.col("lo") == F.col("hi"), 0.0).otherwise(F.sqrt(F.greatest((F.col("sxx") - F.col("n") * F.col("mean") * F.col("mean")) / (F.col("n") - 1), F.lit(0.0))))
     iqr = F.col("q")[1] - F.col("q")[0]
     base = (F.when((iqr > 0) & (sd > 0), F.least(sd, iqr / 1.34))
             .when(sd > 0, sd).when(iqr > 0, iqr / 1.34).otherwise(F.lit(1.0)))

@@ -14,18 +14,14 @@ from pyspark.sql.types import StringType
 from ...functions.porter import stem
 from ...functions.text import strip_edge_punct, tokens
 from ...operators import stats, text
-from ...sources.statuses import captured_statuses, flatten_statuses, read_post_stream
+from ...sources.statuses import captured_statuses, read_post_stream
 from ...sources.tables import read_table
 
 ASCII_WORD = r"^[a-z]+$"
 
 
-def statuses(spark: SparkSession, base: str) -> DataFrame:
-    return captured_statuses(read_post_stream(spark, base))
-
-
 def flat(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_statuses(statuses(spark, base))
+    return captured_statuses(read_post_stream(spark, base))
 
 
 def _words(spark: SparkSession, base: str) -> DataFrame:
@@ -125,6 +121,15 @@ def stemmed_term_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return stemmed.groupBy("stem").agg(F.sum("freq").alias("freq"))
 
 
+def captured_clean_term_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Term counts per status after cleaning: no digits, punctuation, Spanish stop words or terms under three letters."""
+    words = _words(spark, base)
+    stop = text.word_list(words.where((F.col("category") == "stop_custom") | (F.col("lang") == "es")), ["stop", "stop_custom"])
+    terms = flat(spark, base).select("id", F.explode(text.stripped_tokens(F.col("text"))).alias("term"))
+    terms = terms.where(F.length("term") >= 3).groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return terms.join(stop, "term", "left_anti").select("id", "term", "tf")
+
+
 def joy_word_counts(spark: SparkSession, base: str) -> DataFrame:
     joy = text.word_list(_words(spark, base), ["joy"])
     words = _english(spark, base).select(F.explode(tokens(F.lower(F.col("text")))).alias("w"))
@@ -152,8 +157,7 @@ def friend_count_histogram(spark: SparkSession, base: str, bins: int = 30) -> Da
 
 
 def capture_time_histogram(spark: SparkSession, base: str, bins: int = 30) -> DataFrame:
-    ms = F.col("s").getField("timestamp_ms").try_cast("bigint")
-    return stats.centered_histogram(statuses(spark, base), ms, bins, lower="lower_ms", upper="upper_ms")
+    return stats.centered_histogram(flat(spark, base), F.unix_millis("created_at"), bins, lower="lower_ms", upper="upper_ms")
 
 
 def follower_density_curve(spark: SparkSession, base: str, points: int = 512) -> DataFrame:

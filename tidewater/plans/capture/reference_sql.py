@@ -32,7 +32,7 @@ flat AS (
          CAST(json_extract(body, '$.coordinates.coordinates[1]') AS DOUBLE) AS point_lat,
          body ->> '$.place.country_code' AS place_country_code,
          body ->> '$.place.place_type' AS place_type,
-         COALESCE(json_extract_string(body, '$.entities.hashtags[*].text'), []) AS hashtags,
+         CASE WHEN json_type(body, '$.entities.hashtags') = 'ARRAY' THEN json_extract_string(body, '$.entities.hashtags[*].text') END AS hashtags,
          CASE WHEN regexp_full_match(body ->> '$.timestamp_ms', '-?[0-9]+') THEN CAST(body ->> '$.timestamp_ms' AS BIGINT) END AS ms
   FROM statuses
 )"""
@@ -160,3 +160,9 @@ tags AS (
 )
 SELECT day, lang, tag, CAST(count(*) AS BIGINT) AS posts FROM tags GROUP BY day, lang, tag
 """
+
+CAPTURED_CLEAN_TERM_MATRIX = f"""WITH {STATUSES},
+t AS (SELECT id, unnest(regexp_split_to_array(regexp_replace(regexp_replace(lower(text), '{_DIGIT}', '', 'g'), '{_PUNCT}', '', 'g'), '{_WS}')) AS term
+      FROM flat WHERE text IS NOT NULL),
+s AS (SELECT DISTINCT lower(trim(term)) AS term FROM word_lists WHERE category = 'stop' AND lang = 'es' OR category = 'stop_custom')
+SELECT id, term, CAST(count(*) AS BIGINT) AS tf FROM t WHERE length(term) >= 3 AND term NOT IN (SELECT term FROM s) GROUP BY id, term"""

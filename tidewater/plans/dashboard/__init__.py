@@ -7,6 +7,7 @@ then aggregated. Word lists are data, joined by language, never shipped inside c
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ...functions.dates import combine_date_time, parse_iso_date
 from ...functions.text import extract_hashtags
 from ...operators import profile, spatial, text
 from ...session import run_folder
-from ...sources.posts import read_post_export, read_posts_csv, write_posts_csv
+from ...sources.posts import NULL_MARK, read_post_export, read_posts_csv, write_posts_csv
 from ...sources.tables import read_table
 
 # The dashboard's languages: code and name, in the dashboard's menu order.
@@ -71,8 +72,8 @@ def post_export_clean(spark: SparkSession, base: str) -> DataFrame:
 def post_export_csv_roundtrip(spark: SparkSession, base: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Write the cleaned posts as ISO-8859-1 CSV and load them back as the dashboard does."""
     path = run_folder(spark, "post_export_latin1")
-    write_posts_csv(clean_export(_posts(spark, base)), path, encoding=encoding)
-    return read_posts_csv(spark, path, encoding=encoding)
+    write_posts_csv(clean_export(_posts(spark, base)), path, encoding=encoding, null_value=NULL_MARK)
+    return read_posts_csv(spark, path, encoding=encoding, null_value=NULL_MARK)
 
 
 def post_export_missing_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -179,6 +180,22 @@ def hashtag_top_per_language_day(spark: SparkSession, base: str, k: int = 10) ->
     return ranked.select("lang", "day", "rank", "term", "freq")
 
 
+def language_day_digest(spark: SparkSession, base: str, languages: Sequence[str] | None = None) -> DataFrame:
+    """Per language, chosen by name, and day: posts, the busiest minute (the first of equals) and the leading hashtag.
+
+    ``languages`` are names as the dashboard shows them; by default all. Unknown names give no rows.
+    """
+    names = language_table(spark)
+    if languages is not None:
+        names = names.where(F.col("name").isin(list(languages)))
+    minutes = (timed_posts(_posts(spark, base).select("date", "hour", "lang")).where(F.col("post_date").isNotNull())
+               .groupBy("lang", F.col("post_date").alias("day"), "time").agg(F.count(F.lit(1)).alias("n")))
+    days = minutes.groupBy("lang", "day").agg(F.sum("n").alias("posts"), F.min(F.struct(-F.col("n"), "time")).alias("first"))
+    tags = hashtag_top_per_language_day(spark, base, k=1).select("lang", "day", F.col("term").alias("top_hashtag"), F.col("freq").alias("top_freq"))
+    return (days.join(names, F.col("lang") == F.col("code")).join(tags, ["lang", "day"], "left")
+            .select(F.col("name").alias("language"), "day", "posts", F.col("first.time").alias("busiest_minute"), "top_hashtag", "top_freq"))
+
+
 # ---------------------------------------------------------------- where
 
 def map_points(posts: DataFrame, lang: str = "All", start: str = FIRST_DAY, end: str = LAST_DAY,
@@ -186,6 +203,8 @@ def map_points(posts: DataFrame, lang: str = "All", start: str = FIRST_DAY, end:
     """Posts inside the study box, in the date range, of the language (``All``: any) and keyword."""
     pts = spatial.filter_bbox(posts, "lon", "lat", STUDY_LON, STUDY_LAT)
     d = parse_iso_date(F.col("date"))
+    # Text that parses sorts as its dates do, so the scan can skip by the raw text.
+    pts = pts.where(F.col("date").between(dt.date.fromisoformat(start).isoformat(), dt.date.fromisoformat(end).isoformat()))
     pts = pts.where(d.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     if lang != "All":
         pts = pts.where(F.col("lang") == lang)

@@ -175,3 +175,13 @@ k AS (SELECT * FROM d WHERE density >= 0.001),
 mm AS (SELECT min(density) AS lo, max(density) AS hi FROM k)
 SELECT ix, iy, x, y, density, CASE WHEN hi > lo THEN (density - lo) / (hi - lo) ELSE 0.0 END AS scaled FROM k, mm
 """
+
+LANGUAGE_DAY_DIGEST = f"""
+WITH names(name, code) AS (VALUES ('Spanish', 'es'), ('English', 'en'), ('Portuguese', 'pt'), ('Danish', 'da'), ('French', 'fr'), ('Italian', 'it'), ('German', 'de'), ('Turkish', 'tr'), ('Dutch', 'nl'), ('Hungarian', 'hu'), ('Finnish', 'fi'), ('Russian', 'ru'), ('Swedish', 'sv')),
+minutes AS ({POSTS_PER_MINUTE_BY_LANGUAGE}),
+days AS (SELECT lang, CAST(time AS DATE) AS day, CAST(sum(posts) AS BIGINT) AS posts, arg_min(time, (-posts, time)) AS busiest_minute
+         FROM minutes GROUP BY 1, 2),
+tags AS (SELECT * FROM ({HASHTAG_TOP_PER_LANGUAGE_DAY}) WHERE rank = 1)
+SELECT name AS language, days.day, posts, busiest_minute, term AS top_hashtag, freq AS top_freq
+FROM days JOIN names ON code = days.lang LEFT JOIN tags ON tags.lang = days.lang AND tags.day = days.day
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,6 @@ CORRELATION_FEATURES = (
     "crs_arr_time_cos", "day_of_week_sin",
 )
 
-FEATURE_COLUMNS = (
-    "record_id", "year", "unique_carrier", "flight_num", "tail_num", "crs_elapsed_time", "dep_delay",
-    "arr_delay", "origin", "dest", "distance", "taxi_out", "is_weekend", "date", "dep_time_sin",
-    "dep_time_cos", "crs_dep_time_sin", "crs_dep_time_cos", "crs_arr_time_sin", "crs_arr_time_cos",
-    "day_of_week_sin",
-)
 
 DEFAULT_TAXI_OUT = 15
 
@@ -151,6 +147,17 @@ def plane_age_fill(spark: SparkSession, base: str) -> DataFrame:
     return fill_floor_mean(ages, "plane_age", out="plane_age_filled", fallback=10)
 
 
+def flight_features_enriched(spark: SparkSession, base: str) -> DataFrame:
+    """The delay models' feature table with airport places, aircraft details and a filled aircraft age."""
+    planes = read_planes(spark, base)
+    ages = enrich_planes(_raw(spark, base).select("year", "tail_num"), planes)
+    mean = ages.select(F.floor(F.avg("plane_age")).cast("int")).scalar()
+    details = planes.select(F.col("tailnum").alias("_tail"), "manufacturer", "model", "aircraft_type")
+    out = enrich_airports(_features(spark, base), read_airports(spark, base))
+    out = enrich_planes(out.join(details, F.col("tail_num") == F.col("_tail"), "left"), planes)
+    return out.withColumn("plane_age", F.coalesce("plane_age", mean, F.lit(10))).drop("_tail", "build_year")
+
+
 def cleaning_counts(raw: DataFrame) -> DataFrame:
     return profile.stage_counts(raw, {"before_filtering": None,
                                       "before_training": is_integer_text(F.col("arr_delay"))})
@@ -228,26 +235,28 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-def _split_features(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def _fit_on_training(spark: SparkSession, base: str, pipeline: Pipeline) -> tuple[PipelineModel, DataFrame]:
+    """The pipeline's model and the held-out rows. Origins are indexed over the whole table, as in the feature vectors."""
     feats = _features(spark, base)
-    return models.train_test_split(feats, "record_id")
+    stages = pipeline.getStages()
+    n = sum(isinstance(s, StringIndexer | OneHotEncoder) for s in stages)
+    indexed = Pipeline(stages=stages[:n]).fit(feats).transform(feats)
+    train, test = models.train_test_split(indexed, "record_id")
+    return Pipeline(stages=stages[n:]).fit(train), test
 
 
 def linear_delay_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    train, _ = _split_features(spark, base)
-    model = models.linear_pipeline().fit(train)
+    model, _ = _fit_on_training(spark, base, models.linear_pipeline())
     return spark.createDataFrame(models.linear_coefficients(model), "feature string, value double")
 
 
 def linear_delay_predictions(spark: SparkSession, base: str) -> DataFrame:
-    train, test = _split_features(spark, base)
-    model = models.linear_pipeline().fit(train)
+    model, test = _fit_on_training(spark, base, models.linear_pipeline())
     return models.predictions(model, test)
 
 
 def forest_delay_predictions(spark: SparkSession, base: str) -> DataFrame:
-    train, test = _split_features(spark, base)
-    model = models.forest_pipeline().fit(train)
+    model, test = _fit_on_training(spark, base, models.forest_pipeline())
     return models.predictions(model, test)
 
 

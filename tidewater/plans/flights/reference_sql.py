@@ -208,3 +208,12 @@ SELECT CAST((SELECT count(*) FROM s) AS BIGINT) AS rows,
        CASE WHEN (SELECT sum((y - my) * (y - my)) FROM s, m) > 0
             THEN 1 - (SELECT sum((y - p) * (y - p)) FROM s) / (SELECT sum((y - my) * (y - my)) FROM s, m) END AS r2
 """
+
+FLIGHT_FEATURES_ENRICHED = f"""
+WITH f AS ({FLIGHT_FEATURE_BUILD}),
+b AS (SELECT tailnum, manufacturer, model, aircraft_type, CASE WHEN regexp_full_match(year, '[0-9]+') THEN CAST(year AS INTEGER) END AS built FROM planes),
+m AS (SELECT CAST(floor(avg(r.year - built)) AS INTEGER) AS age FROM flight_records r LEFT JOIN b ON b.tailnum = r.tail_num)
+SELECT f.*, o.city AS origin_city, o.state AS origin_state, d.city AS dest_city, d.state AS dest_state,
+       manufacturer, model, aircraft_type, CAST(COALESCE(f.year - built, (SELECT age FROM m), 10) AS INTEGER) AS plane_age
+FROM f LEFT JOIN airports o ON o.iata = f.origin LEFT JOIN airports d ON d.iata = f.dest LEFT JOIN b ON b.tailnum = f.tail_num
+"""

@@ -16,6 +16,10 @@ POST_EXPORT_SCHEMA = (
 CLEAN_POST_SCHEMA = "date string, hour string, text string, lat double, lon double, lang string"
 
 
+# Marks a null where a text may well be ``NA``: a control character that no post consists of.
+NULL_MARK = "\x1a"
+
+
 def read_post_export(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "post_export", POST_EXPORT_SCHEMA)
 
