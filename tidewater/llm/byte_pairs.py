@@ -30,8 +30,8 @@ LATE_UNICODE = re.compile("[^\0-ԯ]")
 #: A space inside a run of white space. Without one, the split pattern never joins what stands on the two sides of a space.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 SLICE_ROWS = 500
-REMEMBERED_TEXTS = 200_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_TEXTS = 150_000
+REMEMBERED_PAIRS = 250_000
 LITTLE = sys.byteorder == "little" and array("I").itemsize == 4
 NEVER = 1 << 40
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import run_folder
 
+_written: list[str] = []
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return the written table.
@@ -14,9 +16,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
+    _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Let the session hand Python this many rows at once: whole texts are long rows, and Spark counts rows."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def tables_written() -> list[str]:
+    """Folders of all intermediate tables that this process has written so far."""
+    return list(_written)
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete intermediate tables that :func:`stored` wrote in this process and that nothing reads any more."""
+    for path in paths:
+        if path in _written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            _written.remove(path)
