@@ -97,6 +97,25 @@ def test_urls_follow_rules_then_the_list(spark):
                    7: ("", "", None, "allow"), 8: ("x.org", "", None, "allow"), 9: ("x.net", "/bad", None, "allow")}
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
+def test_scores_follow_the_pair_counts_whatever_fits_the_filter(docs, filter_bytes):
+    texts = odd_texts()
+    tokens = {i: [None, *WORD.findall(re.sub("[A-Z]", lambda m: m.group().lower(), t or "")), None] for i, t in enumerate(texts)}
+    training = [tokens[r.doc_id] for r in docs.select("doc_id").collect() if r.doc_id % 5 != 1]
+    words = Counter(w for own in training for w in own[1:])
+    pairs = Counter(p for own in training for p in zip(own, own[1:]))
+    rounded = lambda n: 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0.0
+    space = words.total() + 0.5 * (len(words) + 1)
+    plain = lambda a, b: ((min(rounded(pairs[a, b]), rounded(words[a])) + ngram_scores.SMOOTHING * (rounded(words[b]) + 0.5) / space)
+                          / (rounded(words[a]) + ngram_scores.SMOOTHING))
+    got = {r.doc_id: r.score for r in ngram_scores.score_texts(docs, F.col("doc_id") % 5 == 1, filter_bytes=filter_bytes).collect()}
+    right = {i: sum(math.log10(plain(a, b)) for a, b in zip(own, own[1:])) for i, own in tokens.items()}
+    assert got.keys() == right.keys()
+    # The filter takes a few n-grams for others.
+    assert all(math.isclose(got[i], right[i], rel_tol=0.05) for i in right)
+    assert np.mean([math.isclose(got[i], right[i], rel_tol=1e-9) for i in right]) > 0.5
+
+
 def test_base_scores_equal_exact_counts(docs):
     texts = odd_texts()
     held = lambda i: i % 5 == 1
@@ -115,12 +134,13 @@ def test_filter_gives_every_count_its_level():
     rng = np.random.default_rng(1)
     grams = np.unique(rng.integers(0, 1 << 54, 5000, dtype=np.uint64))
     counts = rng.zipf(1.5, len(grams)).clip(1, 10**6)
-    words = ngram_scores.filter_slice(grams, counts, 1 << 20)
+    words = ngram_scores.filter_slice(grams, ngram_scores.levels_of(counts))
     begins = np.concatenate([[0], np.full(1 << ngram_scores.SLICE_BITS, len(words))])
-    found = ngram_scores.CountFilter(words, begins).counts(grams)
+    held = ngram_scores.CountFilter(words, begins, np.ones(len(begins), bool))
+    found = held.counts(grams)
     right = ngram_scores.LEVEL_COUNTS[ngram_scores.levels_of(counts)]
     assert (found >= right).all() and (found == right).mean() > 0.95
-    assert (ngram_scores.CountFilter(words, begins).counts(grams + np.uint64(1)) > 0).mean() < 0.05
+    assert (held.counts(grams + np.uint64(1)) > 0).mean() < 0.05
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):

@@ -5,6 +5,9 @@ n-gram of level q is put into the filter q times, once for each level up to its
 built in slices by the tasks that count, put together and broadcast. A lookup asks for level 1, 2,
 3... until one is missing, and the smoothed probabilities come from those levels.
 
+The filter's size is bounded. N-grams too rare to fit stay in a table on shared storage: tokens whose
+probability may depend on one of them are joined with it. So the scores do not depend on the bound.
+
 A text's tokens are its words with A-Z lower-cased and one end token, which also stands before the
 first word. Words are told apart by 64-bit hashes.
 """
@@ -29,8 +32,7 @@ _PAIR, _LEVEL = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 #: The filter is built in this many slices, chosen by an n-gram's top bits.
 SLICE_BITS = 10
 BITS_PER_ENTRY, PROBED_BITS = 12, 5
-#: Bound of the broadcast filter. While a corpus needs less, every n-gram is in it; beyond that each slice
-#: leaves out its rarest counts, whose n-grams then get the probability of unseen ones.
+#: Bound of the broadcast filter. The counts of n-grams that do not fit, the rarest of each slice, are joined.
 MAX_FILTER_BYTES = 128 << 20
 #: Bound of the broadcast table of exact counts; the counts of rarer words are joined.
 MAX_COMMON_WORDS = 1 << 20
@@ -75,13 +77,15 @@ def _entry(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> tup
     return ((mixed >> np.uint64(32)) * sizes) >> np.uint64(32), mask
 
 
-def filter_slice(grams: np.ndarray, counts: np.ndarray, most_words: int) -> np.ndarray:
-    """The filter's 64-bit words for distinct n-grams of one slice."""
-    levels = levels_of(counts)
+def lowest_level(levels: np.ndarray, most_words: int) -> int:
+    """The lowest level from which on all n-grams of a slice fit into that many words of filter."""
     entries = np.bincount(levels, minlength=2) * np.arange(max(2, levels.max(initial=0) + 1))
     fits = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= most_words * 64
-    kept = levels >= max(1, int(np.argmax(fits)) if fits.any() else len(fits))
-    grams, levels = grams[kept], levels[kept]
+    return max(1, int(np.argmax(fits)) if fits.any() else len(fits))
+
+
+def filter_slice(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The filter's 64-bit words for distinct n-grams of one slice."""
     words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         at, mask = _entry(grams[levels >= level], level, np.uint64(len(words)))
@@ -91,10 +95,11 @@ def filter_slice(grams: np.ndarray, counts: np.ndarray, most_words: int) -> np.n
 
 @dataclass
 class CountFilter:
-    """All slices behind each other, and where each begins."""
+    """All slices behind each other, where each begins, and which of them hold all their n-grams."""
 
     words: np.ndarray
     begins: np.ndarray
+    whole: np.ndarray
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Rounded counts by repeated lookups: up a level as long as the last one was found."""
@@ -110,6 +115,10 @@ class CountFilter:
             level += 1
         return LEVEL_COUNTS[levels]
 
+    def unsure(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Whether an n-gram that was not found may be one of those left out."""
+        return (counts == 0) & ~self.whole[(grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)]
+
 
 def _counted(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -134,9 +143,10 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return rows.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def count_filter(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> CountFilter:
-    """Log-frequency filter of the words and word pairs of a one-column table of texts."""
+def count_filter(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> tuple[CountFilter, DataFrame]:
+    """Log-frequency filter of the words and word pairs of a one-column table of texts, and the counts (``gram``, ``n``) left out."""
     most_words = max(1, max_bytes // 8 >> SLICE_BITS)
+    schema = pa.schema({"part": pa.int32(), "whole": pa.bool_(), "words": pa.binary(), "gram": pa.int64(), "n": pa.int64()})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [(b.column(0).to_numpy(zero_copy_only=False), b.column(1).to_numpy(zero_copy_only=False)) for b in batches]
@@ -151,18 +161,23 @@ def count_filter(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> CountFi
         grams, counts = grams[first], np.add.reduceat(counts, first) if len(first) else counts
         edges = np.flatnonzero(np.diff(grams >> np.uint64(64 - SLICE_BITS), prepend=np.uint64(1 << SLICE_BITS)))
         for a, b in zip(edges, [*edges[1:], len(grams)], strict=True):
-            words = filter_slice(grams[a:b], counts[a:b], most_words)
-            yield pa.RecordBatch.from_arrays([pa.array([int(grams[a]) >> (64 - SLICE_BITS)], pa.int32()),
-                                              pa.array([words.astype("<u8").tobytes()], pa.binary())], ["part", "words"])
+            levels = levels_of(counts[a:b])
+            held = levels >= lowest_level(levels, most_words)
+            words = filter_slice(grams[a:b][held], levels[held])
+            yield pa.RecordBatch.from_pylist([{"part": int(grams[a]) >> (64 - SLICE_BITS), "whole": bool(held.all()),
+                                               "words": words.astype("<u8").tobytes()}], schema)
+            left = _gram_rows(grams[a:b][~held], counts[a:b][~held])
+            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(left), f.type) for f in list(schema)[:3]), *left.columns], schema=schema)
 
     rows = texts.mapInArrow(lambda batches: _counted(batches, pairs=True), "gram long, n long")
-    parts = (rows.repartition(F.shiftrightunsigned("gram", 64 - SLICE_BITS))
-             .mapInArrow(build, "part int, words binary").toArrow())
-    slices = [np.zeros(0, np.uint64)] * (1 << SLICE_BITS)
-    for part, words in zip(parts.column("part").to_pylist(), parts.column("words"), strict=True):
-        slices[part] = np.frombuffer(words.as_buffer(), "<u8")
+    built = stored(rows.repartition(F.shiftrightunsigned("gram", 64 - SLICE_BITS))
+                   .mapInArrow(build, "part int, whole boolean, words binary, gram long, n long"), "pair-counts")
+    parts = built.where(F.col("part").isNotNull()).select("part", "whole", "words").toArrow()
+    slices, whole = [np.zeros(0, np.uint64)] * (1 << SLICE_BITS), np.ones(1 << SLICE_BITS, bool)
+    for part, all_held, words in zip(parts["part"].to_pylist(), parts["whole"].to_pylist(), parts["words"], strict=True):
+        slices[part], whole[part] = np.frombuffer(words.as_buffer(), "<u8"), all_held
     begins = np.concatenate([[0], np.cumsum([len(s) for s in slices])])
-    return CountFilter(np.concatenate(slices), begins)
+    return CountFilter(np.concatenate(slices), begins, whole), built.where(F.col("gram").isNotNull()).select("gram", "n")
 
 
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +195,28 @@ def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], table.column("n").to_numpy()[order]
 
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
+def smoothed(both, before, word, space: float, least=np.minimum):
+    """Probability of a word after another one, from the rounded counts of the pair and of the two words."""
+    return (least(both, before) + SMOOTHING * (word + 0.5) / space) / (before + SMOOTHING)
+
+
+def _late_scores(waiting: DataFrame, left_out: DataFrame, space: float) -> DataFrame:
+    """``late_score`` per ``row``: log10 probability of the tokens that wait for counts left out of the filter.
+
+    A word's hash is null if its count is known; the pair's then takes its place in the join, which spreads these rows.
+    """
+    found = left_out.select(F.col("gram").alias("_gram"), (1.5 * F.pow(F.lit(2.0), F.length(F.bin("n")) - 1) - 0.5).alias("_n"))
+    for gram in ("pair", "before", "word"):
+        count = f"{gram}_n"
+        waiting = (waiting.join(found, F.coalesce(gram, "pair") == F.col("_gram"), "left")
+                   .withColumn(count, F.when(F.col(gram).isNotNull() & (F.col(count) == 0), F.coalesce("_n", F.lit(0.0)))
+                               .otherwise(F.col(count))).drop("_gram", "_n"))
+    chance = smoothed(F.col("pair_n"), F.col("before_n"), F.col("word_n"), space, F.least)
+    return waiting.groupBy("row").agg(F.sum(F.log10(chance)).alias("late_score"))
+
+
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str = "doc_id",
+                filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Score every text with counts learned from the rows where ``held_out`` is false.
 
     Returns the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -193,7 +229,8 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
     training = rows.where(~F.col("held_out")).select("_text")
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = docs.sparkSession.sparkContext.broadcast((count_filter(training), *_common_words(counts)))
+    pair_filter, left_out = count_filter(training, filter_bytes)
+    model = docs.sparkSession.sparkContext.broadcast((pair_filter, *_common_words(counts)))
     space = total + 0.5 * (distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,34 +243,43 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
                 known = common[at] == words if len(common) else np.zeros(len(words), bool)
                 exact = np.where(known, common_counts[at], 0) if len(common) else np.zeros(len(words))
                 rough = grams.counts(words)
-                alone = (rough + 0.5) / space
-                history = grams.counts(np.array([END]))[0] * np.ones(len(tokens))
-                inner = np.ones(len(tokens), bool)
-                inner[first[:-1]] = False
-                history[inner] = rough[place[np.flatnonzero(inner) - 1]]
-                both = grams.counts(pairs_of(before, tokens))
-                chance = (np.minimum(both, history) + SMOOTHING * alone[place]) / (history + SMOOTHING)
+                previous = np.roll(place, 1)  # an end token, like the last one, stands before each first word
+                pairs = pairs_of(before, tokens)
+                both = grams.counts(pairs)
+                chance = smoothed(both, rough[previous], rough[place], space)
+                unsure = grams.unsure(words, rough)
+                waits = grams.unsure(pairs, both) | unsure[previous] | unsure[place]
+                at_before, at_word = previous[waits], place[waits]
+                waiting = pa.StructArray.from_arrays(
+                    [pa.array(pairs[waits].view(np.int64)), pa.array(words[at_before].view(np.int64), mask=~unsure[at_before]),
+                     pa.array(words[at_word].view(np.int64), mask=~unsure[at_word]),
+                     pa.array(both[waits]), pa.array(rough[at_before]), pa.array(rough[at_word])],
+                    ["pair", "before", "word", "pair_n", "before_n", "word_n"])
                 rare = ~known[place]
-                ends = np.concatenate([[0], np.cumsum(per_document(rare, first))]).astype(np.int32)
+                ends = lambda chosen: pa.array(np.concatenate([[0], np.cumsum(per_document(chosen, first))]).astype(np.int32))
                 n = len(bounds) - 1
                 yield pa.RecordBatch.from_arrays([
                     *(c.slice(row, n) for c in batch.columns[:2]), pa.array(np.diff(first)),
                     pa.array(per_document(known[place], first)),
                     pa.array(per_document(np.where(known, np.log10(exact + 0.5), 0.0)[place], first)),
-                    pa.array(per_document(np.log10(chance), first)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64)))], names)
+                    pa.array(per_document(np.where(waits, 0.0, np.log10(chance)), first)),
+                    pa.ListArray.from_arrays(ends(rare), pa.array(tokens[rare].view(np.int64))),
+                    pa.ListArray.from_arrays(ends(waits), waiting)], names)
 
-    names = [key, "held_out", "n_tokens", "known", "common_sum", "score", "rare"]
+    names = [key, "held_out", "n_tokens", "known", "common_sum", "score", "rare", "waiting"]
     schema = (f"`{key}` {rows.schema[0].dataType.simpleString()}, held_out boolean, n_tokens long, known long, "
-              "common_sum double, score double, rare array<long>")
+              "common_sum double, score double, rare array<long>, waiting array<struct<pair: long, before: long, word: long, "
+              "pair_n: double, before_n: double, word_n: double>>")
     scored = stored(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     looked_up = (scored.select("row", F.explode("rare").alias("gram")).groupBy("row", "gram").agg(F.count(F.lit(1)).alias("times"))
                  .join(counts, "gram", "left").withColumn("n", F.coalesce("n", F.lit(0))))
     rare = looked_up.groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
                                         F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("rare_sum"))
+    late = _late_scores(scored.select("row", F.inline("waiting")), left_out, float(space))
     zero = F.lit(0)
-    return (scored.drop("rare").join(rare, "row", "left")
+    return (scored.drop("rare", "waiting").join(rare, "row", "left").join(late, "row", "left")
             .select(key, "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", zero)).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0))
-                     - F.col("n_tokens") * F.log10(F.lit(float(space)))).alias("base_score"), "score"))
+                     - F.col("n_tokens") * F.log10(F.lit(float(space)))).alias("base_score"),
+                    (F.col("score") + F.coalesce("late_score", F.lit(0.0))).alias("score")))
