@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def scalars(df: DataFrame, **exprs: Column) -> dict[str, Column]:
@@ -71,9 +72,8 @@ def quartile_summary(df: DataFrame, cols: Mapping[str, str], approx: bool = Fals
                      accuracy: int = 10000) -> DataFrame:
     """min, q1, median, mean, q3 and max per named column; nulls ignored.
 
-    Exact quantiles interpolate linearly at position ``1 + (n - 1)p`` over (value, count) pairs
-    pre-aggregated map-side, so memory grows with distinct values, not rows. ``approx=True``
-    uses Spark's one-pass Greenwald-Khanna sketch with relative rank error ``1/accuracy``.
+    Exact quantiles interpolate linearly at position ``1 + (n - 1)p`` (:func:`weighted_quantiles`).
+    ``approx=True`` uses Spark's one-pass Greenwald-Khanna sketch with relative rank error ``1/accuracy``.
     """
     long = df.select(*[F.col(c).cast("double").alias(n) for n, c in cols.items()]).unpivot(
         ids=[], values=list(cols), variableColumnName="column", valueColumnName="v").where(F.col("v").isNotNull())
@@ -83,14 +83,38 @@ def quartile_summary(df: DataFrame, cols: Mapping[str, str], approx: bool = Fals
         agg = long.groupBy("column").agg(F.min("v").alias("min"), F.avg("v").alias("mean"),
                                          F.max("v").alias("max"), q.alias("q"))
     else:
-        counted = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
-        agg = counted.groupBy("column").agg(
-            F.min("v").alias("min"), (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
-            F.max("v").alias("max"), F.percentile("v", probs, F.col("n")).alias("q"))
+        counted = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+        means = counted.groupBy("column").agg(F.min("v").alias("min"), F.max("v").alias("max"),
+                                              (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"))
+        agg = means.join(weighted_quantiles(counted, "column", "v", "n", probs), "column")
     return agg.select("column", "min", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                       "mean", F.col("q")[2].alias("q3"), "max")
 
 
+def weighted_quantiles(counted: DataFrame, key: str, x: str, c: str, probs: Sequence[float]) -> DataFrame:
+    """``q``, the exact quantiles ``probs`` per ``key``, from distinct values ``x`` with their counts ``c``.
+
+    The values are sorted across the cluster. Each partition's counts, added up per key, tell how many values
+    come before it, so every value knows its ranks and no task holds all values of a key.
+    """
+    part = F.shiftright(F.monotonically_increasing_id(), 33)
+    ordered = counted.select(key, x, c).orderBy(key, x).withColumn("_part", part).checkpoint()
+    own = Window.partitionBy(key)
+    earlier = own.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(key, "_part").agg(F.sum(c).alias("_held")).select(
+        key, "_part", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"), F.sum("_held").over(own).alias("_all"))
+    running = F.sum(c).over(Window.partitionBy(key, "_part").orderBy(x).rowsBetween(Window.unboundedPreceding, 0))
+    ranked = ordered.withColumn("_end", running).join(F.broadcast(offsets), [key, "_part"])
+    end = F.col("_before") + F.col("_end")
+    ranks = {i: (F.col("_all") - 1) * F.lit(float(p)) for i, p in enumerate(probs)}
+    holds = lambda rank: (rank < end) & (rank >= end - F.col(c))
+    found = ranked.groupBy(key).agg(*[F.max(F.when(holds(side(rank)), F.col(x))).alias(f"_{name}{i}")
+                                      for i, rank in ranks.items() for name, side in (("low", F.floor), ("high", F.ceil))],
+                                    *[F.max(rank - F.floor(rank)).alias(f"_share{i}") for i, rank in ranks.items()])
+    between = [F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_share{i}") for i in ranks]
+    return found.select(key, F.array(*between).alias("q"))
+
+
 def equal_width_histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Right-closed equal-width bins from min to max; min falls in bin 1, max in the last bin.
 
@@ -107,16 +131,16 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     w = (hi - lo) / nb
     idx = F.when(hi > lo, F.least(F.greatest(F.ceil((F.col("x") - lo) / w), F.lit(1)), nb)).otherwise(F.lit(1))
     counted = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    return _fill_bins(counted, vals, nb, lo, w, hi)
+    return _fill_bins(counted, nb, lo, w, hi)
 
 
-def _fill_bins(counted: DataFrame, vals: DataFrame, nb: Column, e0: Column, w: Column, hi: Column,
+def _fill_bins(counted: DataFrame, nb: Column, e0: Column, w: Column, hi: Column,
                lower: str = "lower", upper: str = "upper") -> DataFrame:
     """Left-join counted bins onto every bin index so empty bins appear with count 0.
 
-    The bin list is generated from the (bounded) bin count and hash-joined on the bin index.
+    The bin list is generated from the (bounded) bin count and hash-joined on the bin index; no values, no bins.
     """
-    spine = vals.limit(1).select(F.explode(F.sequence(F.lit(1), nb.cast("int"))).alias("bin"))
+    spine = counted.sparkSession.range(1).where(hi.isNotNull()).select(F.explode(F.sequence(F.lit(1), nb.cast("int"))).alias("bin"))
     out = spine.join(counted, "bin", "left")
     single = nb == 1
     lower_v = F.when(single, e0).otherwise(e0 + (F.col("bin") - 1) * w)
@@ -140,25 +164,29 @@ def centered_histogram(df: DataFrame, value: Column, bins: int = 30, lower: str
     nb = F.when(hi > lo, F.greatest(F.ceil((hi - e0) / w), F.lit(1))).otherwise(F.lit(1)).cast("int")
     idx = F.when(hi > lo, F.least(F.greatest(F.ceil((F.col("x") - e0) / w), F.lit(1)), nb)).otherwise(F.lit(1))
     counted = vals.groupBy(idx.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    return _fill_bins(counted, vals, nb, e0, w, hi, lower, upper)
+    return _fill_bins(counted, nb, e0, w, hi, lower, upper)
 
 
 # Kernel reach in bandwidths beyond which a Gaussian term is below 1e-22 of its peak.
 KDE_REACH = 10.0
+# Width, in bandwidths, of the bins that values are gathered in before they are spread over a curve.
+KDE_BIN = 1e-3
 
 
 def kde_bandwidths(counted: DataFrame, key: str, x: str = "x", c: str = "c") -> DataFrame:
     """Per ``key``: rule-of-thumb bandwidth ``0.9 * min(sd, IQR/1.34) * n^(-1/5)``, n, min and max.
 
     ``counted`` holds distinct ``(key, x)`` with their count ``c``. Uses sd alone when the IQR is
-    0, and 1 when both are 0. Quartiles are exact (linear interpolation over the weighted values).
+    0, and 1 when both are 0. Quartiles are exact. Squares are taken of distances from the first
+    quartile, so a large mean costs no precision.
     """
-    stats = counted.groupBy(key).agg(
-        F.sum(c).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-        F.percentile(F.col(x), [0.25, 0.75], F.col(c)).alias("q"),
-        (F.sum(F.col(x) * F.col(c)) / F.sum(c)).alias("mean"),
-        F.sum(F.col(x) * F.col(x) * F.col(c)).alias("sxx"))
-    sd = F.when(F.col("lo") == F.col("hi"), 0.0).otherwise(F.sqrt(F.greatest((F.col("sxx") - F.col("n") * F.col("mean") * F.col("mean")) / (F.col("n") - 1), F.lit(0.0))))
+    quartiles = weighted_quantiles(counted, key, x, c, [0.25, 0.75])
+    off = F.col(x) - F.col("q")[0]
+    stats = counted.join(F.broadcast(quartiles), key).groupBy(key).agg(
+        F.sum(c).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), F.first("q").alias("q"),
+        F.sum(off * F.col(c)).alias("s1"), F.sum(off * off * F.col(c)).alias("s2"))
+    variance = (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1)
+    sd = F.when(F.col("lo") == F.col("hi"), 0.0).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0))))
     iqr = F.col("q")[1] - F.col("q")[0]
     base = (F.when((iqr > 0) & (sd > 0), F.least(sd, iqr / 1.34))
             .when(sd > 0, sd).when(iqr > 0, iqr / 1.34).otherwise(F.lit(1.0)))
@@ -170,21 +198,24 @@ def keyed_density_curves(long: DataFrame, key: str, points: int = 512) -> DataFr
     """Gaussian kernel density per ``key`` of ``long(key, x)`` at ``points`` equally spaced points
     from that key's min to max.
 
-    ``density(g) = sum(phi((g - x)/h)) / (n h)``. Each distinct value contributes only to the
-    grid points within ``KDE_REACH`` bandwidths, generated per value with ``sequence``, so the
-    work is bounded by distinct values times ``points`` and needs no cross join. The statistics
-    table has one row per key (a handful of curves), so it is broadcast to the value side.
+    ``density(g) = sum(phi((g - x)/h)) / (n h)``. Values within ``KDE_BIN`` bandwidths of each other first
+    become one value at their mean, which changes a density by less than a millionth of its peak. Each
+    contributes only to the grid points within ``KDE_REACH`` bandwidths, generated with ``sequence``, so
+    the work follows the number of bins. The statistics table has one row per key (a handful of curves), so it is
+    broadcast to the value side.
     """
     vals = long.where(F.col("x").isNotNull())
-    counted = vals.groupBy(key, "x").agg(F.count(F.lit(1)).alias("c"))
+    counted = vals.groupBy(key, "x").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     st = kde_bandwidths(counted, key)
     last = F.lit(points - 1)
     st = st.withColumn("step", (F.col("hi") - F.col("lo")) / last)
     h, lo, step = F.col("h"), F.col("lo"), F.col("step")
     k_lo = F.when(step > 0, F.greatest(F.ceil((F.col("x") - KDE_REACH * h - lo) / step), F.lit(0))).otherwise(F.lit(0))
     k_hi = F.when(step > 0, F.least(F.floor((F.col("x") + KDE_REACH * h - lo) / step), last)).otherwise(last)
-    with_st = counted.join(F.broadcast(st), key)
-    spread = with_st.where(k_lo <= k_hi).select(
+    fine = F.floor((F.col("x") - lo) / (h * KDE_BIN))
+    binned = counted.join(F.broadcast(st), key).groupBy(key, "h", "lo", "step", fine.alias("_bin")).agg(
+        (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("x"), F.sum("c").alias("c"))
+    spread = binned.where(k_lo <= k_hi).select(
         key, "x", "c", "h", "lo", "step", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("point"))
     z = (lo + F.col("point") * step - F.col("x")) / h
     term = F.col("c") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))

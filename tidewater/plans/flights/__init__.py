@@ -270,7 +270,8 @@ def flight_delay_report(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     for row in cleaning_counts(raw).collect():
         log.info("flight rows %s: %d", row["stage"], row["rows"])
-    feats = flight_features(raw).withColumn("split", models.split_side(F.col("record_id")))
+    measures = [c for c in models.LINEAR_FEATURES if c != "origin_index"]
+    feats = flight_features(raw).select("record_id", "origin", "arr_delay", *measures, models.split_side(F.col("record_id")).alias("split"))
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")

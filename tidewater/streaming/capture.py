@@ -92,18 +92,24 @@ def archive_batch(batch: DataFrame, archive: str) -> None:
     ``batch`` holds accepted statuses (:func:`accepted_statuses`); one without a readable creation
     time has a null date and a partition of its own. The dates in one batch are few
     (statuses arrive within hours of creation), so they are listed on the driver and used as a
-    partition filter on the archive.
+    partition filter on the archive. Copies share their creation time, so the batch's range of
+    times limits which parts of those partitions are read.
     """
     firsts = first_copies(batch, "id", "seq")
-    dates = [r["date"] for r in firsts.select("date").distinct().collect()]
+    spans = batch.groupBy("date").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last")).collect()
+    dates = [r["date"] for r in spans]
     if not dates:
         return
     spark = batch.sparkSession
     if _has_rows(spark, archive):
-        seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(F.col("date").alias("seen_date"), F.col("id").alias("seen_id"))
-        known = [d for d in dates if d is not None]
-        touched = F.col("seen_date").isin(known) if known else F.lit(False)
-        seen = seen.where(touched | F.col("seen_date").isNull() if None in dates else touched)
+        seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+        known = [r for r in spans if r["date"] is not None]
+        touched = F.lit(False)
+        if known:
+            touched = (F.col("date").isin([r["date"] for r in known])
+                       & F.col("created_at").between(min(r["first"] for r in known), max(r["last"] for r in known)))
+        seen = (seen.where(touched | F.col("date").isNull() if None in dates else touched)
+                .select(F.col("date").alias("seen_date"), F.col("id").alias("seen_id")))
         same = (F.col("id") == F.col("seen_id")) & F.col("date").eqNullSafe(F.col("seen_date"))
         firsts = firsts.join(seen, same, "left_anti")
     firsts.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("date").parquet(archive)
