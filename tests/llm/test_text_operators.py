@@ -202,6 +202,24 @@ def test_field_adds_tokens_and_leaves_ordinary_numbers(spark):
     assert clean == {0: "la mano token = \"<secret>\" de", 1: texts[1], 2: None, 3: ""}
 
 
+def test_long_chains_are_decoded_like_short_ones():
+    field = personal_data.train_field()
+    sentence = "card 4000 1234 5678 9010 and 7 x y z p q r s t, "  # made up; the number has a wrong check digit
+    numbers = "12 " * 30_000
+    (_, short), (_, mixed), (_, many) = personal_data.find_spans([sentence, numbers, sentence * 2000], field)
+    assert short and not mixed
+    assert many == [(k, a + i * len(sentence), b + i * len(sentence)) for i in range(2000) for k, a, b in short]
+    assert [len(g) for g in personal_data._like_lengths([3, personal_data.PADDED_WORDS + 1, 3])] == [2, 1]
+
+
+def test_notices_on_both_sides_of_the_likeliest_are_found():
+    text = ("Released under the MIT License. Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
+            "file except in compliance with the License. Licensed under CC BY 4.0.")
+    found = license_scan.scan_text(text, license_scan.TEMPLATES)
+    assert [f[0] for f in found] == ["MIT", "Apache-2.0", "CC-BY-4.0"]
+    assert license_scan.scan_text("", license_scan.TEMPLATES) == []
+
+
 def test_license_notices_and_their_wording(spark):
     rows = [(1, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (2, "we licensed the song to a film"), (3, None),
             (4, "Licensed under the Apache License, Version 1.1. Released under the MIT License.")]

@@ -103,18 +103,19 @@ def wording_difference(block: str, template: str) -> tuple[int, int, list[str]]
 def scan_text(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[str, int, int, float, list[str]]]:
     """All confirmed notices: license, start and end in code points, size saving and differences in wording."""
     found = []
-    for begin, end in candidate_blocks(text):
-        at = begin
-        while at < end:
-            block = text[at:end]
-            ranked = ((s, name, wording_difference(block, t)) for s, name, t in savings(block, templates) if s >= LEAST_SAVING)
-            best = next(((s, name, d) for s, name, d in ranked if d), None)
-            if not best:
-                break
+    blocks = candidate_blocks(text)
+    while blocks:
+        at, end = blocks.pop()
+        block = text[at:end]
+        if not _MENTION.search(block.lower()):
+            continue
+        ranked = ((s, name, wording_difference(block, t)) for s, name, t in savings(block, templates) if s >= LEAST_SAVING)
+        best = next(((s, name, d) for s, name, d in ranked if d), None)
+        if best:
             saving, name, (a, b, differences) = best
             found.append((name, at + a, at + b, round(saving, 4), differences))
-            at += b
-    return found
+            blocks += [(at, at + a), (at + b, end)]  # other notices may stand on both sides
+    return sorted(found, key=lambda f: f[1:3])
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -10,6 +10,7 @@ into short chains.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -222,6 +223,8 @@ def _logsum(values: np.ndarray, axis: int) -> np.ndarray:
 
 #: Words on each side of a word with a digit or ``@`` that belong to its chain.
 REACH = 2
+#: Chains are decoded together up to this many words, padding included; a longer chain is decoded alone.
+PADDED_WORDS = 1 << 14
 
 
 def evident_chains(text: str) -> list[list[re.Match]]:
@@ -239,23 +242,44 @@ def evident_chains(text: str) -> list[list[re.Match]]:
 
 
 def labelled_spans(chain: list[re.Match], labels: np.ndarray) -> list[Span]:
-    """Spans of equal labels, without punctuation at their ends. A word with 13 or more characters is a span of its own."""
+    """Spans of equal labels, without punctuation at their ends.
+
+    Cards and phone numbers may run over several words, up to one that completes a number: it has 7
+    digits or ends a list's item. A word with 13 or more characters is a span of its own. Runs
+    that have too few or too many digits for a number are ordinary.
+    """
     spans: list[Span] = []
-    last, last_long = 0, False
+    last, complete = 0, False
     for m, label in zip(chain, labels, strict=True):
         word = m.group()
         core = word.strip("\"'[]{}<>.,;:!?*#$%&|=" if LABELS[label] == "phone" else "\"'()[]{}<>.,;:!?*#$%&|=")
         if label and core:
             start = m.start() + word.index(core)
-            long = len(core) >= 13
-            if label == last and not long and not last_long and LABELS[label] in ("card", "phone"):
+            if label == last and not complete and len(core) < 13 and LABELS[label] in ("card", "phone"):
                 spans[-1] = (spans[-1][0], spans[-1][1], start + len(core))
             else:
                 spans.append((LABELS[label], start, start + len(core)))
-            last, last_long = label, long
+            last, complete = label, len(core) >= 13 or word[-1] in ",;" or _digits(core) >= 7
         else:
             last = 0
-    return [s for s in spans if _EVIDENCE.search(chain[0].string, s[1], s[2])]
+    text = chain[0].string
+    return [s for s in spans if (7 <= _digits(text[s[1]:s[2]]) <= 19 if s[0] in ("card", "phone") else _EVIDENCE.search(text, s[1], s[2]))]
+
+
+def _digits(text: str) -> int:
+    return len(re.findall("[0-9]", text))
+
+
+def _like_lengths(lengths: list[int]) -> Iterator[list[int]]:
+    """Numbers of all chains in groups of like length, which bounds the words of a group padded to its longest chain."""
+    group: list[int] = []
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if group and (len(group) + 1) * lengths[i] > PADDED_WORDS:
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
 
 
 def find_spans(texts: list[str], field: ChainField) -> list[tuple[list[Span], list[Span]]]:
@@ -268,13 +292,14 @@ def find_spans(texts: list[str], field: ChainField) -> list[tuple[list[Span], li
             chains += found
             owner += [i] * len(found)
     everything = [list(b) for b in base]
-    order = sorted(range(len(chains)), key=lambda i: len(chains[i]))  # chains of like length are decoded together
-    for at in range(0, len(order), 512):
-        chosen = order[at:at + 512]
+    starts, ends = ([sorted(s[side] for s in b) for b in base] for side in (1, 2))
+    for chosen in _like_lengths([len(c) for c in chains]):
         labels = field.decode([[m.group() for m in chains[i]] for i in chosen])
         for i, label in zip(chosen, labels, strict=True):
-            taken = base[owner[i]]
-            everything[owner[i]] += [s for s in labelled_spans(chains[i], label) if not any(s[1] < e and s[2] > b for _, b, e in taken)]
+            own = owner[i]
+            # A span is free if as many patterns end before it as begin before its end.
+            everything[own] += [s for s in labelled_spans(chains[i], label)
+                                if bisect_left(starts[own], s[2]) == bisect_right(ends[own], s[1])]
     rank = {k: n for n, k in enumerate(KINDS)}
     return [(b, sorted(e, key=lambda s: (rank[s[0]], s[1]))) for b, e in zip(base, everything, strict=True)]
 
