@@ -115,8 +115,19 @@ def test_split_depends_on_key_only(spark):
     assert abs(share - 0.7) < 0.01
 
 
-def test_models_beat_the_mean(spark, small_base):
+@pytest.mark.parametrize("most,broadcast", [(100, True), (1, False)])
+def test_category_index_is_broadcast_only_if_short(spark, monkeypatch, most, broadcast):
+    monkeypatch.setattr(models, "MOST_BROADCAST_CATEGORIES", most)
+    rows = spark.createDataFrame([(1, "b"), (2, "b"), (3, "a"), (4, None), (5, "c")], "id int, origin string")
+    indexed = models.with_category_index(rows, "origin", "place")
+    assert {tuple(r) for r in indexed.collect()} == {(1, "b", 0.0), (2, "b", 0.0), (3, "a", 1.0), (5, "c", 2.0)}
+    assert ("strategy=broadcast" in indexed._jdf.queryExecution().analyzed().toString()) == broadcast
+
+
+def test_models_beat_the_mean(spark, small_base, capsys):
     report = {r.model: r for r in flights.flight_delay_report(spark, small_base).collect()}
+    totals = capsys.readouterr().err
+    assert "flight rows before_filtering: " in totals and "flight rows before_training: " in totals
     assert set(report) == {"linear", "forest"}
     for r in report.values():
         assert r.r2 > 0 and math.isclose(r.rmse ** 2, r.mse, rel_tol=1e-9)

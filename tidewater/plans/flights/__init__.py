@@ -7,7 +7,7 @@ date becomes Unix seconds. All of it is one projection over one filter, with no
 
 from __future__ import annotations
 
-import logging
+import sys
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,8 +23,6 @@ from ...operators.joins import enrich_airports, enrich_origin_state, enrich_plan
 from ...session import run_folder
 from ...sources.flights import FLIGHT_CODE_COLUMNS, read_airports, read_flight_records, read_planes
 
-log = logging.getLogger(__name__)
-
 # Columns the original cleaning required to be present (neither null nor the text NA).
 COMPLETE_ROW_COLUMNS = (
     "year", "month", "day_of_month", "day_of_week", "dep_time", "crs_dep_time", "crs_arr_time",
@@ -93,8 +91,7 @@ def flight_features(raw: DataFrame, taxi_out_default: int = DEFAULT_TAXI_OUT) ->
 
 def feature_vectors(features: DataFrame) -> DataFrame:
     """``(record_id, features, label)`` with the whole-table origin index; incomplete rows dropped."""
-    index = models.frequency_index(features, "origin").select("origin", F.col("index").alias("origin_index"))
-    joined = features.join(index, "origin", "inner")
+    joined = models.with_category_index(features, "origin", "origin_index")
     vec = models.feature_array(models.LINEAR_FEATURES)
     out = joined.select("record_id", vec.alias("features"), F.col("arr_delay").alias("label"))
     return out.where(models.complete_features(F.col("features")))
@@ -265,20 +262,21 @@ def flight_delay_report(spark: SparkSession, base: str) -> DataFrame:
 
     The split is persisted (memory, spilling to disk) and shared by both fits; a lost executor
     recomputes its blocks from lineage. Row totals before filtering and before training are
-    logged as the job's first step.
+    printed to standard error as the job's first step.
     """
     raw = _raw(spark, base)
     for row in cleaning_counts(raw).collect():
-        log.info("flight rows %s: %d", row["stage"], row["rows"])
+        print(f"flight rows {row['stage']}: {row['rows']}", file=sys.stderr)
     measures = [c for c in models.LINEAR_FEATURES if c != "origin_index"]
     feats = flight_features(raw).select("record_id", "origin", "arr_delay", *measures, models.split_side(F.col("record_id")).alias("split"))
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     train = feats.where(F.col("split") == "train")
     test = feats.where(F.col("split") == "test")
     test_rows = test.select(F.count(F.lit(1))).scalar()
+    origins = models.origin_indexer().fit(train)
     reports = []
     for name, pipeline in (("linear", models.linear_pipeline()), ("forest", models.forest_pipeline())):
-        fitted = pipeline.fit(train)
+        fitted = Pipeline(stages=[origins, *pipeline.getStages()[1:]]).fit(train)
         m = stats.regression_metrics(models.predictions(fitted, test))
         reports.append(m.select(F.lit(name).alias("model"), F.col("rows").alias("rows_scored"),
                                 (test_rows - F.col("rows")).cast("bigint").alias("rows_skipped"),
