@@ -170,6 +170,21 @@ def test_quality_counts_equal_a_plain_count(docs):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_copies_of_one_text_leave_the_band_of_the_others(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(400)]
+    texts = [" ".join(rng.choice(words) for _ in range(150)) for _ in range(80)]
+    rows = [(i, t, "en", None, "x") for i, t in enumerate([*texts, *texts[:1] * 120])]  # 60 % are the first text
+    docs = spark.createDataFrame(rows, DOCS)
+    assert sorted(r.text for r in quality_rules.distinct_texts(docs.select("text")).collect()) == sorted(texts)
+    judged = quality_rules.judge_quality(docs).collect()
+    alone = {r.doc_id: r for r in quality_rules.judge_quality(docs.where("doc_id < 80")).collect()}
+    assert len(judged) == 200 and sum(r.kept for r in judged) >= 195
+    for r in judged:
+        same = alone[r.doc_id if r.doc_id < 80 else 0]
+        assert r.kept == same.kept and math.isclose(r.log2_perplexity, same.log2_perplexity, rel_tol=1e-9)
+
+
 def test_model_probabilities_add_up_to_one():
     rng = np.random.default_rng(2)
     model = quality_rules.KneserNey(*np.unique(rng.integers(0, 1 << 24, 20000) & 0o03070307, return_counts=True))

@@ -4,7 +4,8 @@ The language model is a modified Kneser-Ney model of character 4-grams. Characte
 to 64 symbols, so that there are at most 2**24 n-grams whatever the corpus: Spark counts them over
 all texts, and the probabilities fit into a few sorted arrays that are broadcast. A text is rejected
 if its perplexity lies outside the band of its language, which the median and the spread over
-all of that language's texts set.
+all of that language's texts set. Copies of a text count once in the model and in the bands, so that
+a text that stands in the corpus many times does not decide what is usual.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ BAND_SPREADS = 7.0
 LEAST_BAND = 0.1
 SHORT_CHARS = 1000
 
+#: Words of 64 bits in the filter that tells which texts may have copies.
+COPY_WORDS = 1 << 18
+
 
 def _symbols() -> np.ndarray:
     """Symbol of each byte: 0 white space, then letters, a digit, punctuation, and the bytes of other characters."""
@@ -70,6 +74,23 @@ def symbol_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return grams[whole], np.concatenate([[0], np.cumsum(whole)])[np.clip(bounds, 0, n)]
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Every text of a one-column table once.
+
+    Only texts that may have copies are shuffled: a small filter, made from the hashes that occur
+    again, is broadcast and tells the others apart where they are read.
+    """
+    text = texts.columns[0]
+    word = F.pmod("_hash", F.lit(COPY_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("_hash", 58).cast("int"))
+    hashed = texts.withColumn("_hash", F.xxhash64(text))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    marks = stored(again.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "quality")
+    probed = hashed.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(marks), "_word", "left")
+    copied = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
+    return probed.where(~copied).select(text).unionByName(probed.where(copied).select(text).distinct())
+
+
 def gram_counts(texts: DataFrame) -> DataFrame:
     """Counts (``gram``, ``n``) of the symbol n-grams of a one-column table of texts."""
 
@@ -192,9 +213,10 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", keep:
     four bytes), ``base_failed`` (too few words or too many in repeated windows) and ``kept``: false if
     the base failed or the perplexity is outside the language's band. A null text has no words and
     fails; rows with a null language are a group of their own; repeated rows stay and are judged
-    alike; an empty table gives an empty table.
+    alike, but a text counts once in the model and once in its language's band; an empty table gives
+    an empty table.
     """
-    counted = gram_counts(docs.select(F.col(text))).toArrow()
+    counted = gram_counts(distinct_texts(docs.select(F.col(text)))).toArrow()
     model = docs.sparkSession.sparkContext.broadcast(
         KneserNey(counted.column("gram").to_numpy(), counted.column("n").to_numpy()))
 
@@ -207,18 +229,19 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", keep:
                 n = np.diff(first)
                 mean = per_document(bits, first) / np.maximum(n, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, len(n)) for c in batch.columns[:len(keep) + 1]),
+                    [*(c.slice(row, len(n)) for c in batch.columns[:len(keep) + 2]),
                      *(pa.array(m.astype(np.int64)) for m in text_measures(data, bounds)), pa.array(mean, mask=n == 0)], names)
 
-    rows = docs.select(*keep, F.col(lang).alias("_lang"), *([] if text in keep else [F.col(text).alias("_text")]))
-    place_of_text = keep.index(text) if text in keep else len(keep) + 1
-    names = [*keep, "_lang", *MEASURES, "log2_perplexity"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(keep) + 1]),
+    rows = docs.select(*keep, F.col(lang).alias("_lang"), F.xxhash64(text).alias("_hash"), *([] if text in keep else [F.col(text).alias("_text")]))
+    place_of_text = keep.index(text) if text in keep else len(keep) + 2
+    names = [*keep, "_lang", "_hash", *MEASURES, "log2_perplexity"]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:len(keep) + 2]),
                         *(f"{m} long" for m in MEASURES), "log2_perplexity double"])
     measured = rows.mapInArrow(measure, schema)
     repeated = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     measured = stored(measured.withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | repeated), "quality")
-    sound = measured.where("not base_failed and log2_perplexity is not null")
+    sound = (measured.where("not base_failed and log2_perplexity is not null").groupBy("_lang", "_hash")
+             .agg(F.min("log2_perplexity").alias("log2_perplexity"), F.min("word_chars").alias("word_chars")))
     middle = stored(sound.groupBy("_lang").agg(F.percentile_approx("log2_perplexity", 0.5).alias("middle")), "quality")
     away = F.abs(F.col("log2_perplexity") - F.col("middle")) / F.sqrt(1 + SHORT_CHARS / F.greatest(F.col("word_chars"), F.lit(1)))
     # Written, so that the planner sees the size of the table of languages before it moves any text.
