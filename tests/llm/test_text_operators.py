@@ -97,6 +97,16 @@ def test_urls_follow_rules_then_the_list(spark):
                    7: ("", "", None, "allow"), 8: ("x.org", "", None, "allow"), 9: ("x.net", "/bad", None, "allow")}
 
 
+def test_pages_are_listed_by_the_document_they_hold(spark, tmp_path):
+    from tidewater.llm import queries
+    urls = ["http://a.net/en/900.html?page=2", "http://a.net/en/1/#top", "http://a.net/en/5", "http://a.net/about", None, "http://a.net/en/3/"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    labels = [(900, 1, 1), (1, 0, 0), (2, 1, 1), (3, 0, 1), (5, 1, None), (0, 1, 0)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r.page_id: r.verdict for r in queries.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {0: "block", 1: "allow", 2: "allow", 3: "allow", 4: "allow", 5: "block"}
+
+
 @pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
 def test_scores_follow_the_pair_counts_whatever_fits_the_filter(docs, filter_bytes):
     texts = odd_texts()

@@ -51,10 +51,15 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page; listed are the URLs of pages whose document is labelled toxic."""
+    """Allow or block every page; listed are the URLs of pages whose document is labelled toxic.
+
+    A page holds the document whose id ends its URL's path; ``page_id`` numbers the pages themselves.
+    """
     pages = table(spark, folder, "pages").select("page_id", "url")
-    toxic = table(spark, folder, "labels").where("toxic = 1").select(F.col("doc_id").alias("page_id"))
-    return url_filter.judge_urls(pages, pages.join(toxic, "page_id", "left_semi").select("url"), URL_RULES)
+    toxic = table(spark, folder, "labels").where("toxic = 1").select("doc_id")
+    document = F.regexp_extract(url_filter.url_path(F.col("url")), r"/([0-9]+)(?:\.html)?/?$", 1).try_cast("long")
+    holding = pages.select("url", document.alias("doc_id"))
+    return url_filter.judge_urls(pages, holding.join(toxic, "doc_id", "left_semi").select("url"), URL_RULES)
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
