@@ -245,6 +245,17 @@ def test_notices_on_both_sides_of_the_likeliest_are_found():
     assert license_scan.scan_text("", license_scan.TEMPLATES) == []
 
 
+def test_short_notices_are_found_in_long_lines():
+    rng = random.Random(9)
+    prose = lambda: " ".join("".join(rng.choice("etaoinshrdlu") for _ in range(rng.randrange(2, 9))) for _ in range(90))
+    notices = {"CC-BY-4.0": "Licensed under CC BY 4.0.", "MIT": "Released under the MIT License.",
+               "Apache-2.0": "Licensed under the Apache License,\n# Version 2.0."}
+    for name, notice in notices.items():
+        text = f"{prose()} {notice} {prose()}"
+        (found,) = license_scan.scan_text(text, license_scan.TEMPLATES)
+        assert found[0] == name and text[found[1]:found[2]] == notice[:-1] and found[3] > 0.3
+
+
 def test_license_notices_and_their_wording(spark):
     rows = [(1, "text\nLicensed under the Apache License, Version 2.0.\nmore"), (2, "we licensed the song to a film"), (3, None),
             (4, "Licensed under the Apache License, Version 1.1. Released under the MIT License.")]

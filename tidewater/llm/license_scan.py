@@ -1,16 +1,16 @@
 """License notices by conditional compression.
 
-A block of text that mentions licensing is compressed with each template as raw zstandard dictionary.
-The template that saves most against compressing the block alone is the likeliest one; it is
-confirmed by comparing the wording: all of the template's words must stand in the block in order,
-except for numbers, years and names, which may differ.
+A notice is a passage with all words of a template in order, whatever punctuation, line breaks or
+comment marks stand between them; numbers may differ. Where several templates fit overlapping
+passages, these are compressed with each template as raw zstandard dictionary, and the one that
+saves most against compressing the passage alone is taken. Only the passage counts, not the
+text around it, so a short notice is found in a paragraph of any length.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
 
 import pyarrow as pa
@@ -38,31 +38,25 @@ TEMPLATES = {
                      "that the following conditions are met"),
 }
 MENTIONS = ("licens", "licenc", "copyright", "redistribut", "hereby granted")
-#: Longer lines are looked at in windows of this many characters around each mention.
-BLOCK_CHARS = 1200
-#: Templates saving less than this share of the block's own compressed size are not compared.
-LEAST_SAVING = 0.1
-_FREE = re.compile(r"[0-9][0-9.]*|\(c\)|©")
-_TOKEN = re.compile(r"\w+(?:[.-]\w+)*")
-_MENTION = re.compile("|".join(MENTIONS))
-
-
-def candidate_blocks(text: str) -> list[tuple[int, int]]:
-    """Spans of text around mentions of licensing: neighbouring lines together, long lines cut around the mention."""
-    blocks: list[list[int]] = []
-    lowered = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]", lambda m: m.group().lower(), text)
-    for m in _MENTION.finditer(lowered):
-        begin = max(text.rfind("\n", 0, m.start()) + 1, m.start() - BLOCK_CHARS // 2)
-        stop = text.find("\n", m.end())
-        end = min(len(text) if stop < 0 else stop, m.end() + BLOCK_CHARS // 2)
-        if blocks and begin <= blocks[-1][1] + 1 and end - blocks[-1][0] <= 4 * BLOCK_CHARS:
-            blocks[-1][1] = max(end, blocks[-1][1])
-        else:
-            blocks.append([begin, end])
-    return [(a, b) for a, b in blocks]
+_NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
+_PART = re.compile(rf"{_NUMBER}|[^\W0-9]+")
+
 
+@lru_cache(maxsize=8)
+def _wordings(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[re.Pattern, list[tuple[str, str, list[str]]]]]:
+    """Expressions for lower-cased texts, each with the (license, template, numbers) that are worded so."""
+    found: dict[str, list[tuple[str, str, list[str]]]] = {}
+    for name, texts in templates:
+        for template in texts:
+            parts = _PART.findall(template.lower())
+            numeric = [p[0].isdecimal() for p in parts]
+            worded = "".join((r"\W*" if i and numeric[i] != numeric[i - 1] else r"\W+" if i else "") + (f"({_NUMBER})" if numeric[i] else re.escape(p))
+                             for i, p in enumerate(parts))
+            found.setdefault(worded, []).append((name, template, [p for p, n in zip(parts, numeric, strict=True) if n]))
+    return [(re.compile(rf"{worded}(?!-?\w)"), own) for worded, own in found.items()]
 
-@lru_cache(maxsize=256)
+
+@lru_cache(maxsize=1024)
 def _compressor(template: str | None) -> zstandard.ZstdCompressor:
     if template is None:
         return zstandard.ZstdCompressor(level=9)
@@ -70,51 +64,43 @@ def _compressor(template: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=9, dict_data=raw)
 
 
-def savings(block: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[float, str, str]]:
-    """Share of the block's compressed size that each template saves, largest first: (share, license, template)."""
-    raw = block.encode()
-    alone = len(_compressor(None).compress(raw))
-    found = [(1 - len(_compressor(t).compress(raw)) / alone, name, t) for name, texts in templates.items() for t in texts]
-    return sorted(found, key=lambda f: (-f[0], f[1], f[2]))
-
-
-def wording_difference(block: str, template: str) -> tuple[int, int, list[str]] | None:
-    """Where the template's wording stands in the block and what differs in it; None if more than free words do."""
-    spans = list(_TOKEN.finditer(block))
-    words, wanted = [m.group().lower() for m in spans], [m.group().lower() for m in _TOKEN.finditer(template)]
-    matches = [m for m in SequenceMatcher(None, words, wanted, autojunk=False).get_matching_blocks() if m.size]
-    if not matches:
-        return None
-    differences, at_block, at_template = [], matches[0].a - matches[0].b, 0
-    for m in [*matches, None]:
-        got = words[max(0, at_block):m.a] if m else words[max(0, at_block):at_block + len(wanted) - at_template]
-        missing = wanted[at_template:m.b] if m else wanted[at_template:]
-        if missing or (m and got and at_template):
-            if len(got) != len(missing) or not all(_FREE.fullmatch(w) for w in [*got, *missing]):
-                return None
-            differences += [f"{a} -> {b}" for a, b in zip(missing, got, strict=True)]
-        if m:
-            at_block, at_template = m.a + m.size, m.b + m.size
-    first = matches[0].a - matches[0].b
-    last = matches[-1].a + matches[-1].size - 1 + len(wanted) - at_template
-    return spans[first].start(), spans[last].end(), differences
+def saving(passage: str, template: str) -> float:
+    """Share of the passage's compressed size that the template saves."""
+    raw = passage.encode()
+    return 1 - len(_compressor(template).compress(raw)) / len(_compressor(None).compress(raw))
 
 
-def scan_text(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[str, int, int, float, list[str]]]:
-    """All confirmed notices: license, start and end in code points, size saving and differences in wording."""
+def _differences(wanted: list[str], got: tuple[str, ...]) -> list[str]:
+    return [f"{a} -> {b}" for a, b in zip(wanted, got, strict=True) if a != b]
+
+
+def worded_notices(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[int, int, str, str, list[str]]]:
+    """Every place with a template's wording, in order: start, end, license, template and differing numbers."""
+    lowered = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]", lambda m: m.group().lower(), text)
     found = []
-    blocks = candidate_blocks(text)
-    while blocks:
-        at, end = blocks.pop()
-        block = text[at:end]
-        if not _MENTION.search(block.lower()):
-            continue
-        ranked = ((s, name, wording_difference(block, t)) for s, name, t in savings(block, templates) if s >= LEAST_SAVING)
-        best = next(((s, name, d) for s, name, d in ranked if d), None)
-        if best:
-            saving, name, (a, b, differences) = best
-            found.append((name, at + a, at + b, round(saving, 4), differences))
-            blocks += [(at, at + a), (at + b, end)]  # other notices may stand on both sides
+    for wording, own in _wordings(tuple(templates.items())):
+        for m in wording.finditer(lowered):
+            if not (m.start() and lowered[m.start() - 1].isalnum()):
+                name, template, numbers = min(own, key=lambda o: len(_differences(o[2], m.groups())))
+                found.append((*m.span(), name, template, _differences(numbers, m.groups())))
+    return sorted(found)
+
+
+def scan_text(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[str, int, int, float, list[str]]]:
+    """All notices: license, start and end in code points, size saving and differences in wording."""
+    found, passages = [], []
+    for notice in worded_notices(text, templates):
+        if passages and notice[0] < passages[-1][0]:
+            passages[-1] = (max(passages[-1][0], notice[1]), [*passages[-1][1], notice])
+        else:
+            passages.append((notice[1], [notice]))
+    for end, notices in passages:
+        passage = text[notices[0][0]:end]
+        taken: list[tuple[int, int]] = []
+        for share, a, b, name, differences in sorted((-saving(passage, t), a, b, name, d) for a, b, name, t, d in notices):
+            if all(b <= x or y <= a for x, y in taken):
+                taken.append((a, b))
+                found.append((name, a, b, round(-share, 4), differences))
     return sorted(found, key=lambda f: f[1:3])
 
 
