@@ -261,7 +261,22 @@ def test_license_notices_and_their_wording(spark):
             (4, "Licensed under the Apache License, Version 1.1. Released under the MIT License.")]
     got = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license, r.differences) for r in got) == [
-        (1, "Apache-2.0", []), (4, "Apache-2.0", ["2.0 -> 1.1"]), (4, "MIT", [])]
+        (1, "Apache-2.0", []), (4, "Apache-1.1", []), (4, "MIT", [])]
+
+
+@pytest.mark.parametrize(("notice", "license"), [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("Licensed under the GNU GPL v3.", "GPL-3.0"),
+    ("Licensed under the GNU General Public License, version 7.", "GPL"), ("Released under the GNU General Public License.", "GPL"),
+    ("distributed under the terms of the GNU Lesser General Public License, version 2.1", "LGPL-2.1"), ("under the AGPLv3", "AGPL-3.0"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"), ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"),
+    ("Released under CC0 1.0.", "CC0-1.0"), ("Released under the ISC License.", "ISC"), ("under the BSD 2-Clause License", "BSD-2-Clause"),
+    ("under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"), ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+    (license_scan._BSD + ".", "BSD"), (license_scan._BSD_CONDITIONS.replace("<...>", "\n1.") + "\nTHIS SOFTWARE IS PROVIDED", "BSD-2-Clause"),
+    (license_scan._BSD_CONDITIONS.replace("<...>", "*") + " 3. Neither the name of the copyright holder nor the names of its contributors "
+     "may be used to endorse or promote products derived from this software", "BSD-3-Clause")])
+def test_licenses_and_versions_are_told_apart(spark, notice, license):
+    docs = spark.createDataFrame([(1, f"Some words. {notice} More words.")], "doc_id long, text string")
+    assert [r.license for r in license_scan.scan_licenses(docs).collect()] == [license]
 
 
 def test_languages_of_held_out_texts(spark):

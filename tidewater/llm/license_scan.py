@@ -1,7 +1,7 @@
 """License notices by conditional compression.
 
 A notice is a passage with all words of a template in order, whatever punctuation, line breaks or
-comment marks stand between them; numbers may differ. Where several templates fit overlapping
+comment marks stand between them. The same wording with another version is another license. Where several templates fit overlapping
 passages, these are compressed with each template as raw zstandard dictionary, and the one that
 saves most against compressing the passage alone is taken. Only the passage counts, not the
 text around it, so a short notice is found in a paragraph of any length.
@@ -18,42 +18,100 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices of common licenses, by SPDX identifier.
-TEMPLATES = {
-    "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License."),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "BSD-3-Clause": ("Released under the BSD 3-Clause License.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met")
+_BSD_CONDITIONS = (f"{_BSD}: <...> Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                   "following disclaimer. <...> Redistributions in binary form must reproduce the above copyright notice, this list of "
+                   "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_GNU = ("free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by "
+        "the Free Software Foundation, either version {{}} of the License",
+        "free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by "
+        "the Free Software Foundation, version {{}}")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+#: Licenses by SPDX identifier, without a version where they have several: versions, names, and wording of their own.
+#: ``{}`` stands for the version, ``<...>`` for up to thirty words of any kind.
+LICENSES = {
+    "MIT": ((), ("MIT License", "MIT"), (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction",)),
+    "ISC": ((), ("ISC License", "ISC"), (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted")),
+    "BSD": ((), ("BSD License",), (_BSD,)),
+    "BSD-2-Clause": ((), ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "BSD 2-Clause"),
+                     (f"{_BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED",)),
+    "BSD-3-Clause": ((), ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "BSD 3-Clause"),
+                     (f"{_BSD_CONDITIONS} <...> may be used to endorse or promote products derived from this software",)),
+    "BSD-4-Clause": ((), ("BSD 4-Clause License", "4-Clause BSD License", "Original BSD License", "BSD 4-Clause"),
+                     (f"{_BSD_CONDITIONS} <...> All advertising materials mentioning features or use of this software",)),
+    "Apache": (("1.0", "1.1", "2.0"), ("Apache License", "Apache"), (
+        "Licensed under the Apache License, Version {} (the \"License\"); you may not use this file except in compliance with the License.",)),
+    "GPL": (("1.0", "2.0", "3.0"), ("GNU General Public License", "GNU GPL", "GPL"), tuple(t.format("") for t in _GNU)),
+    "LGPL": (("2.0", "2.1", "3.0"), ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL"),
+             tuple(t.format(kind) for t in _GNU for kind in ("Lesser", "Library"))),
+    "AGPL": (("1.0", "3.0"), ("GNU Affero General Public License", "GNU AGPL", "AGPL"), tuple(t.format("Affero") for t in _GNU)),
+    "MPL": (("1.0", "1.1", "2.0"), ("Mozilla Public License", "MPL"), (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. {}",
+        "subject to the terms of the Mozilla Public License, v. {}", "subject to the Mozilla Public License Version {}")),
+    "EPL": (("1.0", "2.0"), ("Eclipse Public License", "EPL"), ()),
+    "CC0": (("1.0",), ("CC0", "Creative Commons Zero", "Creative Commons CC0"), ("CC0 {} Universal",)),
+    **{short: (_CC_VERSIONS, (short.replace("-", " ", 1), f"Creative Commons {name}"),
+               (f"This work is licensed under a Creative Commons {name} {{}} International License",))
+       for short, name in (("CC-BY", "Attribution"), ("CC-BY-SA", "Attribution-ShareAlike"), ("CC-BY-ND", "Attribution-NoDerivatives"),
+                           ("CC-BY-NC", "Attribution-NonCommercial"), ("CC-BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                           ("CC-BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))},
 }
-MENTIONS = ("licens", "licenc", "copyright", "redistribut", "hereby granted")
+
+
+def _templates() -> dict[str, tuple[str, ...]]:
+    """The notices of every license and version, by SPDX identifier."""
+    made = {}
+    starts = ("under", "under the terms of", "Licensed under", "Released under", "This work is licensed under")
+    for family, (versions, names, own) in LICENSES.items():
+        for version in ("", *versions):
+            name = f"{family}-{version}" if version else family
+            called = [n + form for n in names for form in ((f" {version}", f", version {version}", f" v{version}") if version else ("",))]
+            called += [f"{n}v{version}" for n in names if version and n[-2:].isupper()]
+            tags = [f"SPDX-License-Identifier: {name}{end}" for end in (("", "-only", "-or-later") if version and "GPL" in family else ("",))]
+            worded = [t.format(version) for t in own if version or not versions]
+            made[name] = (*(f"{start} {c}" for start in starts for c in called), *tags, *worded)
+    return made
+
+
+TEMPLATES = _templates()
+#: Texts without any of these have no notice.
+MENTIONS = ("licens", "licenc", "copyright", "redistribut", "hereby granted", "gpl", r"cc\W+by", "cc0", "creative commons",
+            r"under\W+(?:the\W+)?(?:terms of\W+)?(?:the\W+)?(?:mit|isc|apache|mpl|epl|bsd)\b")
 _NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
-_PART = re.compile(rf"{_NUMBER}|[^\W0-9]+")
+_PART = re.compile(rf"{_NUMBER}|[^\W0-9]+|<\.\.\.>")
+_ARTICLES = ("the", "a", "an")
+
+
+def _wording(parts: list[str]) -> str:
+    """Expression for a template's parts in order; articles may be added or missing."""
+    out, before = "", None
+    for part in parts:
+        number = part[0].isdecimal()
+        if part == "<...>":
+            out += r"\W+(?:\w+\W+){0,30}?"
+        else:
+            if before and before != "<...>":
+                out += r"\W*" if number != before[0].isdecimal() else r"\W+(?:(?:the|an?)\W+)?"
+            out += f"({_NUMBER})" if number else re.escape(part)
+        before = part
+    return rf"{out}(?!-?\w)"
 
 
 @lru_cache(maxsize=8)
-def _wordings(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[re.Pattern, list[tuple[str, str, list[str]]]]]:
-    """Expressions for lower-cased texts, each with the (license, template, numbers) that are worded so."""
-    found: dict[str, list[tuple[str, str, list[str]]]] = {}
+def _wordings(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[frozenset[str], re.Pattern, list[tuple[str, str, list[str]]]]]:
+    """The words of each wording, its expression for lower-cased texts, and the (license, template, numbers) that are worded so."""
+    found: dict[str, tuple[frozenset[str], list[tuple[str, str, list[str]]]]] = {}
     for name, texts in templates:
         for template in texts:
-            parts = _PART.findall(template.lower())
-            numeric = [p[0].isdecimal() for p in parts]
-            worded = "".join((r"\W*" if i and numeric[i] != numeric[i - 1] else r"\W+" if i else "") + (f"({_NUMBER})" if numeric[i] else re.escape(p))
-                             for i, p in enumerate(parts))
-            found.setdefault(worded, []).append((name, template, [p for p, n in zip(parts, numeric, strict=True) if n]))
-    return [(re.compile(rf"{worded}(?!-?\w)"), own) for worded, own in found.items()]
+            parts = [p for p in _PART.findall(template.lower()) if p not in _ARTICLES]
+            words = frozenset(p for p in parts if p[0] != "<" and not p[0].isdecimal())
+            found.setdefault(_wording(parts), (words, []))[1].append((name, template, [p for p in parts if p[0].isdecimal()]))
+    return [(words, re.compile(worded), own) for worded, (words, own) in found.items()]
 
 
 @lru_cache(maxsize=1024)
@@ -71,19 +129,29 @@ def saving(passage: str, template: str) -> float:
 
 
 def _differences(wanted: list[str], got: tuple[str, ...]) -> list[str]:
-    return [f"{a} -> {b}" for a, b in zip(wanted, got, strict=True) if a != b]
+    return [f"{a} -> {b}" for a, b in zip(wanted, got, strict=True) if re.sub(r"(\.0+)+$", "", a) != re.sub(r"(\.0+)+$", "", b)]
 
 
 def worded_notices(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[int, int, str, str, list[str]]]:
-    """Every place with a template's wording, in order: start, end, license, template and differing numbers."""
+    """Every place with a template's wording, in order: start, end, license, template and differing numbers.
+
+    A notice whose numbers are no template's has the license's name without version. One that is part
+    of a longer notice is left out.
+    """
     lowered = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]", lambda m: m.group().lower(), text)
-    found = []
-    for wording, own in _wordings(tuple(templates.items())):
-        for m in wording.finditer(lowered):
+    found, present = [], set(_PART.findall(lowered))
+    for words, wording, own in _wordings(tuple(templates.items())):
+        for m in wording.finditer(lowered) if words <= present else ():
             if not (m.start() and lowered[m.start() - 1].isalnum()):
                 name, template, numbers = min(own, key=lambda o: len(_differences(o[2], m.groups())))
-                found.append((*m.span(), name, template, _differences(numbers, m.groups())))
-    return sorted(found)
+                differences = _differences(numbers, m.groups())
+                found.append((*m.span(), re.split("-[0-9]", name)[0] if differences else name, template, differences))
+    whole, reached = [], 0
+    for notice in sorted(found, key=lambda f: (f[0], -f[1], *f[2:])):
+        if notice[1] > reached or notice[:2] == whole[-1][:2]:
+            whole.append(notice)
+            reached = notice[1]
+    return whole
 
 
 def scan_text(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[str, int, int, float, list[str]]]:
