@@ -33,3 +33,18 @@ def test_few_and_no_vectors(spark):
     got = nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 0.5)]
     assert nearest(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_repeated_rows_and_keys_with_several_vectors(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(100, 8))
+    rows = [(i % 90, [float(x) for x in v]) for i, v in enumerate(vectors)]  # keys 0 to 9 have two vectors
+    table = spark.createDataFrame([*rows, *rows, *rows[:1] * 30], "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect()
+    scores = vectors @ vectors.T
+    keys = np.arange(100) % 90
+    right = []
+    for query in range(0, 90, 20):
+        best = {key: scores[np.ix_(keys == query, keys == key)].max() for key in range(90) if key != query}
+        right += [(query, rank, key) for rank, key in enumerate(sorted(best, key=lambda key: (-best[key], key))[:20], 1)]
+    assert [(r.query_id, r["rank"], r.vec_id) for r in got] == right

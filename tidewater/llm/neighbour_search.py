@@ -137,10 +137,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
     Scores are exact, in double precision; ties go to the smaller key and a row is no neighbour of its
     own key. Null, zero and non-finite vectors and those not of the sample's commonest length take no
     part, nor do null keys. Equal vectors beyond the ``k + 1`` smallest keys cannot be among the
-    nearest and are not compared; each is still a query. Fewer candidates give fewer rows.
+    nearest and are not compared; each is still a query. Fewer candidates give fewer rows. Repeated
+    rows count once. A key with different vectors is one query and one neighbour: its score with
+    another key is the largest over the vectors of both.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
+    rows = stored(rows.groupBy("id", "vector").agg(F.max("asks").alias("asks")), "vectors")
     sample = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow().column("vector")
     lengths = pc.list_value_length(sample).to_numpy()
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 0
@@ -167,30 +170,36 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, key: str = "vec_id
             .join(F.broadcast(tiles), "part").select("query_id", "query", "part", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "block"))
 
     def rank(asking: pa.Table, held_here: pa.Table) -> pa.Table:
-        ids, first = np.unique(held_here.column("id").to_numpy(), return_index=True)
+        ids = held_here.column("id").to_numpy()
+        order = np.argsort(ids, kind="stable")
         found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         if len(ids) and asking.num_rows:
             own, asks = asking.column("query_id").to_numpy(), _matrix(asking.column("query")).astype(np.float64)
-            found = _tile_best(own, asks, ids, _matrix(held_here.column("vector"))[first].astype(np.float64), k)
+            found = _tile_best(own, asks, ids[order], _matrix(held_here.column("vector"))[order].astype(np.float64), k)
         return pa.table({"query_id": found[0], "id": found[1], "score": found[2]})
 
     tile = ["part", "tile", "block"]
     best = sent.groupBy(*tile).cogroup(held.groupBy(*tile)).applyInArrow(rank, "query_id long, id long, score double")
+    best = best.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
 
 
 def _tile_best(own: np.ndarray, asks: np.ndarray, ids: np.ndarray, held: np.ndarray, k: int) -> list[np.ndarray]:
-    """Each query's ``k`` best in one tile. Candidates come from one matrix product; their scores are then summed alike for all."""
+    """Each query's ``k`` best keys in one tile, whose sorted ``ids`` may repeat. Candidates come from one matrix product; their scores are then summed alike for all."""
     out = []
+    keys, first, key_of = np.unique(ids, return_index=True, return_inverse=True)
     for at in range(0, len(own), 256):
         rough = asks[at:at + 256] @ held.T
         rough[own[at:at + 256, None] == ids] = -np.inf
-        least = np.partition(rough, max(0, len(ids) - k), axis=1)[:, max(0, len(ids) - k)]
+        by_key = rough if len(keys) == len(ids) else np.maximum.reduceat(rough, first, axis=1)
+        least = np.partition(by_key, max(0, len(keys) - k), axis=1)[:, max(0, len(keys) - k)]
         slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(least), least, 0.0)))
         query, other = np.nonzero((rough >= (least - slack)[:, None]) & np.isfinite(rough))
         score = np.einsum("ij,ij->i", asks[at + query], held[other])
         order = np.lexsort((ids[other], -score, query))
+        if len(keys) < len(ids):  # of a key's vectors, the best one
+            order = order[np.sort(np.unique((query * len(keys) + key_of[other])[order], return_index=True)[1])]
         query, other, score = query[order], other[order], score[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
         keep = place < k
