@@ -237,6 +237,15 @@ def test_long_chains_are_decoded_like_short_ones():
     assert [len(g) for g in personal_data._like_lengths([3, personal_data.PADDED_WORDS + 1, 3])] == [2, 1]
 
 
+def test_secrets_in_long_runs_are_found_alone():
+    # Made up for the test; the token opens nothing.
+    token = "0c497b5014f705c0be648d68b816f88c209136eb"
+    text = "https://example.org/find?" + "&".join(f"name=some-{w}" for w in ("value", "thing", "other") * 10) + f"&token={token}&kind=plain"
+    ((_, spans),) = personal_data.find_spans([text], personal_data.train_field())
+    assert len(text) > 400 and [(s[0], text[s[1]:s[2]]) for s in spans] == [("secret", token)]
+    assert personal_data.word_shape("." * 300 + "7") == "." * 300 + "9"
+
+
 def test_notices_on_both_sides_of_the_likeliest_are_found():
     text = ("Released under the MIT License. Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
             "file except in compliance with the License. Licensed under CC BY 4.0.")

@@ -31,6 +31,9 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _EVIDENCE = re.compile(r"[0-9@]")
+#: Longer runs without white space, such as minified JSON, are cut at punctuation into words of their own.
+LONG_RUN = 200
+_PIECE = re.compile(r"=|[^\x20\x09-\x0D\"'(){}\[\]<>,;:&=?]+[,;]?")
 
 #: Invented sentences for training: ``[[kind:text]]`` marks personal data, the rest is ordinary.
 MARKED_SENTENCES = (
@@ -112,7 +115,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 def word_shape(word: str) -> str:
     """Letters as ``a`` or ``A``, digits as ``9``, runs as one; other characters stay."""
-    shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_a-z]+(?<![0-9])", "A", re.sub(r"[a-zß-öø-ÿ]+", "a", word[:200])))
+    shape = re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_a-z]+(?<![0-9])", "A", re.sub(r"[a-zß-öø-ÿ]+", "a", word)))
     return re.sub(r"(?:[aA]?9[aA]?){3,}", "mixed", shape)
 
 
@@ -227,9 +230,18 @@ REACH = 2
 PADDED_WORDS = 1 << 14
 
 
+def text_words(text: str) -> Iterator[re.Match]:
+    """The words of a text, and the pieces of long runs."""
+    for m in _WORD.finditer(text):
+        if m.end() - m.start() > LONG_RUN:
+            yield from _PIECE.finditer(text, m.start(), m.end())
+        else:
+            yield m
+
+
 def evident_chains(text: str) -> list[list[re.Match]]:
     """Runs of words around those that have a digit or ``@``."""
-    words = list(_WORD.finditer(text))
+    words = list(text_words(text))
     near = [i for i, m in enumerate(words) if _EVIDENCE.search(m.group())]
     runs: list[list[int]] = []
     for i in near:
