@@ -14,6 +14,7 @@ from tidewater.llm import (
     neighbour_search,
     ngram_scores,
     personal_data,
+    phrase_index,
     quality_rules,
     simhash,
     source_mix,
@@ -99,3 +100,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the labels of three quarters of them."""
     return language_id.identify_languages(table(spark, folder, "documents"), _remainder(4) == 2)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of ten benchmark words in every document: how many words they cover, and a digest of the items."""
+    found = phrase_index.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
