@@ -16,6 +16,7 @@ from tidewater.streaming import capture
 
 ORACLE_CASES = [
     (stream.stream_capture_archive, ref.STREAM_CAPTURE_ARCHIVE),
+    (stream.stream_archive_deletions, ref.STREAM_ARCHIVE_DELETIONS),
     (stream.stream_geofence, ref.STREAM_GEOFENCE),
     (stream.stream_corrupt_quarantine, ref.STREAM_CORRUPT_QUARANTINE),
     (stream.stream_posts_per_minute, ref.STREAM_POSTS_PER_MINUTE),
@@ -107,3 +108,42 @@ def test_late_and_undated_statuses_are_kept(spark, tmp_path):
     assert sorted(archived) == [1, 2, 3] and archived[3] is None
     assert capture.read_archive(spark, run).count() == 3
     assert [r["posts"] for r in capture.read_count_log(spark, run.counts("minute"), "time timestamp").collect()] == [1, 1]
+
+
+def _captured(spark, tmp_path, batches: list[list[str]], deletions: bool = False) -> list[int]:
+    """Capture made-up messages batch by batch, each in a run of its own; ids in the stored archive."""
+    landing, run, seq = str(tmp_path / "landing"), capture.CaptureRun(str(tmp_path / "run"), deletions), 0
+    for bodies in batches:
+        rows = [(seq + i, None, body) for i, body in enumerate(bodies)]
+        seq += len(rows)
+        spark.createDataFrame(rows, capture.POST_STREAM_SCHEMA).write.mode("append").parquet(landing)
+        capture.run_capture(capture.read_stream(spark, landing), run)
+    return sorted(r["id"] for r in capture.read_archive(spark, run).collect())
+
+
+def _status(number: int, lon: float = -3.7, ms: int = 1579392000000) -> str:
+    return f'{{"id": {number}, "timestamp_ms": "{ms}", "coordinates": {{"type": "Point", "coordinates": [{lon}, 40.4]}}}}'
+
+
+def test_the_first_copy_decides(spark, tmp_path):
+    """Later copies with another time or place, in the same batch or a later one, change nothing."""
+    batches = [[_status(1), _status(2, lon=80), _status(2)], [_status(1, ms=1579592000000), _status(2), _status(3)], [_status(3, lon=80)]]
+    assert _captured(spark, tmp_path, batches) == [1, 3]
+
+
+def test_deleted_posts_leave_the_stored_archive(spark, tmp_path):
+    delete = lambda number: f'{{"delete": {{"status": {{"id": {number}}}}}}}'
+    batches = [[_status(1), _status(2), delete(4), _status(6, ms=1579592000000)], [delete(2), delete(2), _status(4), _status(5)],
+               [_status(2), delete(99), delete(6), '{"delete": {"status": {"id": "5"}}}'], [_status(4), _status(6)]]
+    assert _captured(spark, tmp_path, batches, deletions=True) == [1, 5]
+
+
+def test_a_stopped_cleaning_is_ended_by_the_next_run(spark, tmp_path):
+    delete = '{"delete": {"status": {"id": 2}}}'
+    assert _captured(spark, tmp_path, [[_status(1), _status(2)], [delete]], deletions=True) == [1]
+    run = capture.CaptureRun(str(tmp_path / "run"), deletions=True)
+    # As if the run had stopped while it replaced the partition: the step is not marked as done and its rows are gone.
+    spark.createDataFrame([], capture.ARCHIVE_SCHEMA).drop("date").write.mode("overwrite").parquet(f"{run.archive}/date=2020-01-19")
+    (tmp_path / "run/cleaning/done/step=1/_SUCCESS").unlink()
+    capture.remove_deleted(spark, run)
+    assert [r["id"] for r in capture.read_archive(spark, run).collect()] == [1]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-CLOCK_TEXT = r"^([0-9]{1,2}):([0-9]{2})$"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+CLOCK_TEXT = r"\A([0-9]{1,2}):([0-9]{2})\z"
 
 
 def parse_iso_date(text: Column) -> Column:

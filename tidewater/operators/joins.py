@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUILD_YEAR_TEXT = r"^[0-9]+$"
+BUILD_YEAR_TEXT = r"\A[0-9]+\z"
 
 
 def enrich_airports(flights: DataFrame, airports: DataFrame, origin: str = "origin", dest: str = "dest") -> DataFrame:

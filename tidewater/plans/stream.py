@@ -13,8 +13,8 @@ from ..session import run_folder
 from ..streaming import capture
 
 
-def _capture(spark: SparkSession, base: str) -> capture.CaptureRun:
-    run = capture.CaptureRun(run_folder(spark, "post_capture"))
+def _capture(spark: SparkSession, base: str, deletions: bool = False) -> capture.CaptureRun:
+    run = capture.CaptureRun(run_folder(spark, "post_capture"), deletions)
     messages = capture.read_stream(spark, base, glob="post_stream.parquet", files_per_batch=1)
     capture.run_capture(messages, run)
     return run
@@ -25,6 +25,12 @@ def stream_capture_archive(spark: SparkSession, base: str) -> DataFrame:
     return capture.read_archive(spark, run).select("id", "seq", "created_at", "date", "body")
 
 
+def stream_archive_deletions(spark: SparkSession, base: str) -> DataFrame:
+    """The archive without the posts that the feed's delete notices name, before or after the post itself."""
+    run = _capture(spark, base, deletions=True)
+    return capture.read_archive(spark, run).select("id", "seq", "created_at", "date", "body")
+
+
 def stream_corrupt_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return capture.read_quarantine(spark, _capture(spark, base))
 

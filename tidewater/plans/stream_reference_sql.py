@@ -38,6 +38,16 @@ STREAM_GEOFENCE = f"WITH {GEOFENCED} SELECT id, seq, lon, lat, by_point FROM kep
 STREAM_CAPTURE_ARCHIVE = f"""WITH {GEOFENCED}
 SELECT id, seq, epoch_ms(ms) AS created_at, CAST(epoch_ms(ms) AS DATE) AS date, body FROM kept"""
 
+STREAM_ARCHIVE_DELETIONS = f"""WITH {GEOFENCED},
+deleted AS (
+  SELECT DISTINCT CAST(json_extract(body, '$.delete.status.id') AS BIGINT) AS id FROM post_stream
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+             AND NOT COALESCE(json_type(body, '$.id') IN ('BIGINT', 'UBIGINT'), false)
+             AND json_type(body, '$.delete.status.id') IN ('BIGINT', 'UBIGINT') END
+)
+SELECT id, seq, epoch_ms(ms) AS created_at, CAST(epoch_ms(ms) AS DATE) AS date, body FROM kept
+WHERE id NOT IN (SELECT id FROM deleted)"""
+
 STREAM_CORRUPT_QUARANTINE = """
 WITH k AS (
   SELECT seq, body,

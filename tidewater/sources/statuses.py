@@ -48,15 +48,50 @@ def read_json_docs(spark: SparkSession, folder: str, glob: str = "*.txt") -> Dat
     return ordered.select(F.monotonically_increasing_id().alias("seq"), "received_at", "body")
 
 
+def read_saved_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Text files named by a number, such as ``126530.txt``: ``file_no`` and their whole ``content``."""
+    files = spark.read.option("pathGlobFilter", "*.txt").text(folder, wholetext=True)
+    number = F.regexp_extract(F.col("_metadata.file_name"), r"\A([0-9]+)\.txt\z", 1).try_cast("bigint")
+    return files.select(number.alias("file_no"), F.col("value").alias("content")).where("file_no is not null")
+
+
+def saved_statuses(files: DataFrame) -> DataFrame:
+    """The wide table of statuses in saved files (``file_no``, ``content``), each id once, from its first place.
+
+    A file may hold several statuses, since a restarted capture appends to it. Files that do not wholly
+    consist of JSON objects give none. ``file_no`` takes the place of ``seq``.
+    """
+    objects = files.select("file_no", F.posexplode(json_objects(F.col("content"))).alias("place", "body"))
+    stream = objects.select(F.struct("file_no", "place").alias("seq"), F.lit(None).cast("timestamp").alias("received_at"), "body")
+    return captured_statuses(stream).withColumn("seq", F.col("seq.file_no")).withColumnRenamed("seq", "file_no")
+
+
 def is_one_json_value(body: Column) -> Column:
-    """Whether the body is exactly one JSON value.
+    """Whether the body is exactly one JSON value, by the strict grammar.
 
     The body is read as the first item of an array with a marker behind it: the marker is the second
     item only if the body is one whole value with nothing but white space around it.
     """
     marker = "end-of-message-7f3a"
-    item = F.get_json_object(F.concat(F.lit("["), body, F.lit(f',"{marker}"]')), "$[1]")
-    return F.coalesce(item == marker, F.lit(False))
+    items = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{marker}"]')))
+    return F.coalesce(F.try_variant_get(items, "$[1]", "string") == marker, F.lit(False))
+
+
+# Stands for a place between two objects; the grammar allows it nowhere unescaped.
+CUT = "\x1e"
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def json_objects(text: Column) -> Column:
+    """The JSON objects that ``text`` consists of, one after another, with or without white space between.
+
+    Null unless the whole text is at least one such object: a text cut off in its last one has none.
+    Strings are matched as units, so braces inside them do not cut; every piece is then parsed.
+    """
+    marked = F.regexp_replace(text, rf"({JSON_STRING})|(\}})[ \t\r\n]*(?=\{{)", f"$1$2{CUT}")
+    pieces = F.transform(F.split(marked, rf"(?<=\}}){CUT}"), lambda piece: F.replace(piece, F.lit(CUT), F.lit("")))
+    whole = F.forall(pieces, lambda piece: F.ltrim(piece, F.lit(" \t\r\n")).startswith("{") & is_one_json_value(piece))
+    return F.when(~text.contains(CUT) & whole, pieces)
 
 
 def parse_body(body: Column) -> Column:

@@ -1,11 +1,12 @@
 """Live capture of the geofenced post stream, as Structured Streaming queries.
 
-* The **capture** query reads raw messages, keeps usable statuses inside the capture box and
-  archives each status id once (its lowest arrival number), partitioned by UTC date. Each
-  micro-batch keeps its lowest-seq copy per id (a partial ``min_by`` aggregate, shuffled by id)
-  and drops ids the archive already holds by an anti-join on ``(date, id)``: copies of a status
-  share its creation time, so only the batch's own date partitions are read, and only their
-  ``id`` column. Everything stays in the JVM; a replayed batch finds its own rows and adds nothing.
+* The **capture** query reads raw messages and archives, partitioned by UTC date, each status id once:
+  its lowest arrival number, if that copy lies inside the capture box. Each micro-batch reduces its
+  copies per id and drops ids that an earlier batch has seen, accepted or not, by a join with the
+  stored table of seen ids. Ids rise with time, so the batch's range of ids limits what is read of
+  that table. Everything stays in the JVM; a replayed batch finds its own rows and adds nothing.
+* With ``deletions`` the ids that the feed's delete notices name are stored too. Such posts are
+  no longer archived, and :func:`remove_deleted` rewrites the parts of the archive that hold one.
 * Unusable messages are set aside in the same micro-batch with a reason (one JSON parse serves
   both outputs); nothing stops the capture.
 * The **minute counts** read the archive itself as a stream (each id is already there once). Each
@@ -67,19 +68,25 @@ def geofence_columns(s: Column, box=CAPTURE_BOX) -> tuple[Column, Column, Column
 
 
 def accepted_statuses(messages: DataFrame, box=CAPTURE_BOX) -> DataFrame:
-    """Usable statuses inside the box, with creation time and geofence columns (stateless)."""
-    return accepted_from(classify(messages), box)
+    """Statuses whose first copy lies inside the box, with creation time and geofence columns."""
+    return first_statuses(classify(messages), box).where("inside").drop("inside")
 
 
-def accepted_from(classified: DataFrame, box=CAPTURE_BOX) -> DataFrame:
-    """:func:`accepted_statuses` over messages already run through ``classify``."""
+def first_statuses(classified: DataFrame, box=CAPTURE_BOX) -> DataFrame:
+    """The lowest-seq copy of each status among messages run through ``classify``; ``inside`` tells if it lies in the box."""
     c = classified.where(F.col("kind") == "status")
     keep, lon, lat, by_point = geofence_columns(F.col("s"), box)
     ms = F.col("s").getField("timestamp_ms").try_cast("bigint")
-    out = c.select(F.col("s").getField("id").alias("id"), "seq", F.timestamp_millis(ms).alias("created_at"),
-                   "body", lon.alias("lon"), lat.alias("lat"), by_point.alias("by_point"), ms.alias("ms"),
-                   utc_date_of_millis(ms).alias("date"), keep.alias("_keep"))
-    return out.where(F.col("_keep")).drop("_keep")
+    return first_copies(c.select(
+        F.col("s").getField("id").alias("id"), "seq", F.timestamp_millis(ms).alias("created_at"), "body", lon.alias("lon"),
+        lat.alias("lat"), by_point.alias("by_point"), ms.alias("ms"), utc_date_of_millis(ms).alias("date"), keep.alias("inside")))
+
+
+def deleted_ids(classified: DataFrame) -> DataFrame:
+    """Ids of the posts that delete notices name."""
+    notice = F.from_json("body", "delete struct<status: struct<id: bigint>>")
+    ids = classified.where("kind = 'notice'").select(notice.getField("delete").getField("status").getField("id").alias("id"))
+    return ids.where("id is not null").distinct()
 
 
 def utc_date_of_millis(ms: Column) -> Column:
@@ -87,15 +94,14 @@ def utc_date_of_millis(ms: Column) -> Column:
 
 
 def archive_batch(batch: DataFrame, archive: str) -> None:
-    """Append the batch's new statuses to the archive: lowest seq per id, ids not yet archived.
+    """Append accepted statuses (:func:`accepted_statuses`) to the archive, unless an earlier try of the batch did.
 
-    ``batch`` holds accepted statuses (:func:`accepted_statuses`); one without a readable creation
+    One without a readable creation
     time has a null date and a partition of its own. The dates in one batch are few
     (statuses arrive within hours of creation), so they are listed on the driver and used as a
     partition filter on the archive. Copies share their creation time, so the batch's range of
     times limits which parts of those partitions are read.
     """
-    firsts = first_copies(batch, "id", "seq")
     spans = batch.groupBy("date").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last")).collect()
     dates = [r["date"] for r in spans]
     if not dates:
@@ -111,8 +117,8 @@ def archive_batch(batch: DataFrame, archive: str) -> None:
         seen = (seen.where(touched | F.col("date").isNull() if None in dates else touched)
                 .select(F.col("date").alias("seen_date"), F.col("id").alias("seen_id")))
         same = (F.col("id") == F.col("seen_id")) & F.col("date").eqNullSafe(F.col("seen_date"))
-        firsts = firsts.join(seen, same, "left_anti")
-    firsts.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("date").parquet(archive)
+        batch = batch.join(seen, same, "left_anti")
+    batch.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("date").parquet(archive)
 
 
 def _has_rows(spark: SparkSession, folder: str) -> bool:
@@ -123,6 +129,56 @@ def _has_rows(spark: SparkSession, folder: str) -> bool:
     return fs.exists(path)
 
 
+def unseen_statuses(firsts: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """Those of a batch's first copies whose id no earlier batch has had, in the box or not."""
+    lowest, highest = firsts.agg(F.min("id"), F.max("id")).first()
+    if lowest is None or not _has_rows(firsts.sparkSession, seen):
+        return firsts
+    earlier = firsts.sparkSession.read.schema("id bigint, batch bigint").parquet(seen)
+    earlier = earlier.where((F.col("batch") < batch_id) & F.col("id").between(lowest, highest)).select("id")
+    again = earlier.join(firsts.select("id"), "id", "left_semi")  # few, so neither side's rows need to move for them
+    return firsts.join(again, "id", "left_anti")
+
+
+def remove_deleted(spark: SparkSession, run: CaptureRun) -> None:
+    """Take posts that delete notices name out of the stored archive.
+
+    Only date partitions that hold such a post are rewritten. Their remaining rows are first written
+    aside; if the run stops while partitions are replaced, the next call ends the work from there.
+    """
+    done = _numbers(spark, f"{run.cleaning}/done")
+    for step in _numbers(spark, f"{run.cleaning}/kept") - done:
+        _replace_dates(spark, run, step)
+    if not (_has_rows(spark, run.deleted) and _has_rows(spark, run.archive)):
+        return
+    deleted = spark.read.schema("id bigint").parquet(f"{run.deleted}/batch=*").distinct()
+    archive = read_archive(spark, run)
+    dates = archive.join(deleted, "id", "left_semi").select("date").distinct()
+    step = 1 + max(done | _numbers(spark, f"{run.cleaning}/kept"), default=0)
+    dates = [r["date"] for r in dates.collect()]  # one for each day with a deletion
+    if dates:
+        touched = F.col("date").isin([d for d in dates if d]) | (F.col("date").isNull() if None in dates else F.lit(False))
+        spark.createDataFrame([(d,) for d in dates], "date date").coalesce(1).write.mode("overwrite").parquet(f"{run.cleaning}/dates/step={step}")
+        archive.where(touched).join(deleted, "id", "left_anti").write.mode("overwrite").parquet(f"{run.cleaning}/kept/step={step}")
+        _replace_dates(spark, run, step)
+
+
+def _replace_dates(spark: SparkSession, run: CaptureRun, step: int) -> None:
+    """Write the rows kept in a cleaning step over their date partitions."""
+    kept = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{run.cleaning}/kept/step={step}")
+    for row in spark.read.schema("date date").parquet(f"{run.cleaning}/dates/step={step}").collect():
+        partition = f"{run.archive}/date={row['date'] or '__HIVE_DEFAULT_PARTITION__'}"
+        kept.where(F.col("date").eqNullSafe(F.lit(row["date"]))).drop("date").write.mode("overwrite").parquet(partition)
+    spark.range(1).write.mode("overwrite").parquet(f"{run.cleaning}/done/step={step}")
+
+
+def _numbers(spark: SparkSession, folder: str) -> set[int]:
+    """Numbers of the complete ``step=N`` folders."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/step=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return {int(f.getPath().getParent().getName().removeprefix("step=")) for f in found}
+
+
 def quarantine_stream(messages: DataFrame) -> DataFrame:
     """Messages that are not usable statuses: 'blank', 'malformed' or 'notice'."""
     return quarantined_from(classify(messages))
@@ -135,23 +191,39 @@ def quarantined_from(classified: DataFrame) -> DataFrame:
 def capture_batch(batch: DataFrame, batch_id: int, run: CaptureRun) -> None:
     """One micro-batch: classify once, set aside unusable messages, archive new statuses.
 
-    The classified batch is persisted (spilling to disk) so both outputs share one JSON parse.
-    The quarantine of batch N overwrites ``quarantine/batch=N`` and the archive skips ids it
-    holds, so a replayed batch repeats nothing.
+    The classified batch is persisted (spilling to disk) so all outputs share one JSON parse. What
+    batch N sets aside, the ids it has seen and the deletions it announces overwrite its own folders,
+    and the archive skips rows it holds, so a replayed batch repeats nothing.
     """
     classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = first_statuses(classified).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = batch.sparkSession
     try:
         quarantined_from(classified).write.mode("overwrite").parquet(f"{run.quarantine}/batch={batch_id}")
-        archive_batch(accepted_from(classified), run.archive)
+        accepted = unseen_statuses(firsts, run.seen, batch_id).where("inside").drop("inside")
+        if run.deletions:
+            deleted_ids(classified).write.mode("overwrite").parquet(f"{run.deleted}/batch={batch_id}")
+            accepted = accepted.join(spark.read.schema("id bigint").parquet(f"{run.deleted}/batch=*"), "id", "left_anti")
+        archive_batch(accepted, run.archive)
+        firsts.select("id").sortWithinPartitions("id").write.mode("overwrite").parquet(f"{run.seen}/batch={batch_id}")
     finally:
+        firsts.unpersist()
         classified.unpersist()
 
 
 class CaptureRun:
-    """Locations of one capture: archive, quarantine, minute-count logs and their checkpoints."""
+    """Locations of one capture: archive, quarantine, seen and deleted ids, count logs and checkpoints.
 
-    def __init__(self, root: str):
+    With ``deletions`` posts named by delete notices leave the archive. Counts that follow the archive as a
+    stream need a capture without, since rewritten files would count again.
+    """
+
+    def __init__(self, root: str, deletions: bool = False):
         self.root = root.rstrip("/")
+        self.deletions = deletions
+        self.seen = f"{self.root}/seen"
+        self.deleted = f"{self.root}/deleted"
+        self.cleaning = f"{self.root}/cleaning"
         self.archive = f"{self.root}/archive"
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoints = f"{self.root}/checkpoints"
@@ -161,7 +233,10 @@ class CaptureRun:
 
 
 def run_capture(messages: DataFrame, run: CaptureRun, available_now: bool = True):
-    """Start (or resume) the capture query; with ``available_now`` wait until it has caught up."""
+    """Start (or resume) the capture query; with ``available_now`` wait until it has caught up.
+
+    A capture that runs on calls :func:`remove_deleted` itself, between two runs.
+    """
     q = (messages.writeStream.foreachBatch(lambda batch, batch_id: capture_batch(batch, batch_id, run))
          .option("checkpointLocation", f"{run.checkpoints}/capture"))
     if available_now:
@@ -171,6 +246,8 @@ def run_capture(messages: DataFrame, run: CaptureRun, available_now: bool = True
         started.awaitTermination()
         if started.exception() is not None:
             raise started.exception()
+        if run.deletions:
+            remove_deleted(messages.sparkSession, run)
     return started
 
 
