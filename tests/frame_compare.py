@@ -10,7 +10,7 @@ import pandas as pd
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float | np.floating):
         if math.isnan(v):
@@ -30,8 +30,6 @@ def _norm(v, digits):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None

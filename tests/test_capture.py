@@ -174,3 +174,44 @@ def test_global_row_numbers_match_a_single_sort(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = {r["term"]: r["rank"] for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_saved_files_with_several_statuses(spark, tmp_path):
+    """Made-up files: appended, indented, cut off and empty ones, and braces and quotes inside strings."""
+    from tidewater.sources.statuses import read_saved_files, saved_statuses
+
+    files = {10: '{"id": 1, "text": "uno } { \\" } {"}{"id": 2, "text": "dos"}', 9: '{"id": 3,\n "user": {"id": 5}}\n\n{"id": 1, "text": "first"}\n',
+             8: '{"id": 4}{"id": 6, "te', 7: "", 6: '{"id": 7} x', 5: '[{"id": 8}]', 4: '{"id": 9}, {"id": 10}', 3: "{'id': 11}",
+             2: '{"limit": {"track": 1}} {"id": 12}{"id": 12, "text": "again"}', 1: '{"id": 13, "text": "a\nb"}', 12: '{"id": 1, "text": "later"}'}
+    for number, content in files.items():
+        (tmp_path / f"{number}.txt").write_text(content)
+    (tmp_path / "notes.txt").write_text('{"id": 99}')
+    got = {(r.id, r.file_no, r.text, r.user_id) for r in saved_statuses(read_saved_files(spark, str(tmp_path))).collect()}
+    assert got == {(1, 9, "first", None), (2, 10, "dos", None), (3, 9, None, 5), (12, 2, None, None)}
+
+
+def test_only_strict_json_is_a_status(spark):
+    rows = [(1, "{'id': 1}"), (2, '{"id": 2, "text": "a\nb"}'), (3, '{"id": 3, }'), (4, '{id: 4}'), (5, '{"id": 5}\n')]
+    assert {r.seq: r.kind for r in classify(_bodies(spark, rows)).collect()} == {
+        1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "status"}
+
+
+def test_word_search_equals_looking_through_every_status(spark, base):
+    matrix = {}
+    for r in capture.captured_clean_term_matrix(spark, base).collect():
+        matrix.setdefault(r.id, {})[r.term] = r.tf
+    common = max((t for own in matrix.values() for t in own), key=lambda t: (sum(t in own for own in matrix.values()), t))
+    rare = next(t for own in matrix.values() if common in own and len(own) > 1 for t in own if t != common)
+    searches = {common: [common], f"{rare.upper()} {common}, {common} 20": [rare, common], "la": [], "": [], "no such words": ["such", "words"]}
+    got = sorted(tuple(r) for r in capture.captured_word_search(spark, base, list(searches) * 2).collect())
+    assert got == sorted((s, i, sum(own[w] for w in words)) for s, words in searches.items() if words
+                         for i, own in matrix.items() if all(w in own for w in words))
+    assert any(r[0] == common for r in got) and any(rare.upper() in r[0] for r in got)
+
+
+def test_a_search_reads_only_its_terms_lists(spark, small_base, tmp_path):
+    path = str(tmp_path / "index")
+    text.write_term_index(capture.captured_clean_term_matrix(spark, small_base), path)
+    searches = spark.createDataFrame([("gala", "gala")], "search string, term string")
+    plan = text.search_terms(spark.read.parquet(path), searches)._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(term), EqualTo(term,gala)]" in plan or "In(term, [gala])" in plan

@@ -18,6 +18,7 @@ from tidewater.plans.dashboard import reference_sql as ref
 ORACLE_CASES = [
     (dashboard.post_export_clean, ref.POST_EXPORT_CLEAN),
     (dashboard.language_day_digest, ref.LANGUAGE_DAY_DIGEST),
+    (dashboard.dashboard_posts_unified, ref.DASHBOARD_POSTS_UNIFIED),
     (dashboard.post_export_csv_roundtrip, ref.POST_EXPORT_CSV_ROUNDTRIP),
     (dashboard.post_export_missing_profile, ref.POST_EXPORT_MISSING_PROFILE),
     (dashboard.post_head_tail_sample, ref.POST_HEAD_TAIL_SAMPLE),
@@ -138,3 +139,15 @@ def test_minute_series_ignores_session_time_zone(spark, small_base):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc and utc == shifted
+
+
+def test_exported_rows_do_not_depend_on_the_stream(spark, small_base):
+    from tidewater.sources.posts import read_post_export
+    from tidewater.sources.statuses import read_post_stream
+
+    export, stream = read_post_export(spark, small_base), read_post_stream(spark, small_base)
+    first = export.where("lat is not null and lon is not null").select("post_id").limit(1).first()[0]
+    # A made-up captured copy of an exported post.
+    copy = spark.createDataFrame([(0, None, f'{{"id": {first}, "timestamp_ms": "1579392000000", "coordinates": {{"coordinates": [1.0, 2.0]}}}}')], stream.schema)
+    exported = [dashboard.unified_posts(export, s).where("source = 'export'").count() for s in (stream, stream.limit(0), stream.union(copy))]
+    assert exported[0] == exported[1] == exported[2] > 0

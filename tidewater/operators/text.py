@@ -186,3 +186,26 @@ def lexicon_scores(docs: DataFrame, doc: str, text: str, positive: DataFrame, ne
                       F.when(t > 0, F.col("p") / t).alias("positivity"),
                       F.when(t > 0, F.col("n") / t).alias("negativity"),
                       F.when(t > 0, (F.col("p") - F.col("n")) / t).alias("sentiment"))
+
+
+def write_term_index(matrix: DataFrame, path: str, doc: str = "id") -> None:
+    """Store term counts per document (``doc``, ``term``, ``tf``) as an index from terms to documents.
+
+    Rows are sorted by term and document over all files, so a lookup of some terms reads only the row groups
+    and pages with them. Document ids are stored as gaps: Parquet's delta encoding, in place of a dictionary.
+    """
+    (matrix.repartitionByRange("term", doc).sortWithinPartitions("term", doc).write
+     .option("parquet.writer.version", "PARQUET_2_0").option(f"parquet.enable.dictionary#{doc}", "false").parquet(path))
+
+
+def search_terms(index: DataFrame, searches: DataFrame, doc: str = "id") -> DataFrame:
+    """Documents that have all words of a search: ``search``, the document and ``occurrences`` of those words in it.
+
+    ``searches`` has a row per ``search`` and distinct ``term`` of it. There are as many as a user asks for; their
+    terms go to the scan of the index as a filter.
+    """
+    terms = [r["term"] for r in searches.select("term").distinct().collect()]
+    wanted = searches.join(searches.groupBy("search").agg(F.count(F.lit(1)).alias("words")), "search")
+    found = index.where(F.col("term").isin(terms)).join(wanted, "term").groupBy("search", doc, "words").agg(
+        F.count(F.lit(1)).alias("found"), F.sum("tf").alias("occurrences"))
+    return found.where("found = words").select("search", doc, "occurrences")

@@ -6,6 +6,8 @@ numeric id, each id once from its lowest arrival number, parsed under a declared
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from pyspark.sql.types import StringType
 from ...functions.porter import stem
 from ...functions.text import strip_edge_punct, tokens
 from ...operators import stats, text
-from ...sources.statuses import captured_statuses, read_post_stream
+from ...session import run_folder
+from ...sources.statuses import captured_statuses, read_post_stream, read_saved_files, saved_statuses
 from ...sources.tables import read_table
 
 ASCII_WORD = r"^[a-z]+$"
@@ -37,6 +40,11 @@ def captured_posts_flatten(spark: SparkSession, base: str) -> DataFrame:
     return flat(spark, base)
 
 
+def saved_file_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Statuses of an older capture that was saved as text files, in the same columns."""
+    return saved_statuses(read_saved_files(spark, folder))
+
+
 def captured_language_counts(spark: SparkSession, base: str) -> DataFrame:
     counts = flat(spark, base).groupBy("lang").agg(F.count(F.lit(1)).alias("posts"))
     return counts.orderBy(F.desc("posts"), F.asc_nulls_first("lang"))
@@ -121,13 +129,35 @@ def stemmed_term_frequencies(spark: SparkSession, base: str) -> DataFrame:
     return stemmed.groupBy("stem").agg(F.sum("freq").alias("freq"))
 
 
+def clean_terms(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Explode ``text`` into ``term``: no digits, punctuation, Spanish stop words or terms under three letters."""
+    stop = text.word_list(words.where((F.col("category") == "stop_custom") | (F.col("lang") == "es")), ["stop", "stop_custom"])
+    others = [c for c in texts.columns if c != "text"]
+    terms = texts.select(*others, F.explode(text.stripped_tokens(F.col("text"))).alias("term")).where(F.length("term") >= 3)
+    return terms.groupBy(*others, "term").agg(F.count(F.lit(1)).alias("tf")).join(stop, "term", "left_anti").select(*others, "term", "tf")
+
+
 def captured_clean_term_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """Term counts per status after cleaning: no digits, punctuation, Spanish stop words or terms under three letters."""
+    """Term counts per status after cleaning."""
+    return clean_terms(flat(spark, base).select("id", "text"), _words(spark, base))
+
+
+SEARCHES = ("gala", "#FiestaVerdeña GALA", "la")
+
+
+def captured_word_search(spark: SparkSession, base: str, searches: Sequence[str] | None = None) -> DataFrame:
+    """Statuses that have all words of a search, from a stored index of the cleaned terms.
+
+    ``searches`` are texts, cleaned like the statuses; by default three examples and the joy words. One left
+    without words finds nothing.
+    """
     words = _words(spark, base)
-    stop = text.word_list(words.where((F.col("category") == "stop_custom") | (F.col("lang") == "es")), ["stop", "stop_custom"])
-    terms = flat(spark, base).select("id", F.explode(text.stripped_tokens(F.col("text"))).alias("term"))
-    terms = terms.where(F.length("term") >= 3).groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    return terms.join(stop, "term", "left_anti").select("id", "term", "tf")
+    if searches is None:
+        searches = [*SEARCHES, *(r["term"] for r in words.where("category = 'joy'").select("term").distinct().collect())]
+    asked = spark.createDataFrame([(s, s) for s in dict.fromkeys(searches)], "search string, text string")
+    path = run_folder(spark, "term_index")
+    text.write_term_index(captured_clean_term_matrix(spark, base), path)
+    return text.search_terms(spark.read.schema("id bigint, term string, tf bigint").parquet(path), clean_terms(asked, words).drop("tf"))
 
 
 def joy_word_counts(spark: SparkSession, base: str) -> DataFrame:

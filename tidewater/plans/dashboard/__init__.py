@@ -17,6 +17,7 @@ from ...functions.text import extract_hashtags
 from ...operators import profile, spatial, text
 from ...session import run_folder
 from ...sources.posts import NULL_MARK, read_post_export, read_posts_csv, write_posts_csv
+from ...sources.statuses import located_statuses, read_post_stream
 from ...sources.tables import read_table
 
 # The dashboard's languages: code and name, in the dashboard's menu order.
@@ -253,3 +254,28 @@ def density_contour_segments(spark: SparkSession, base: str, levels: int = 10) -
 def density_contour_rings(spark: SparkSession, base: str, levels: int = 10) -> DataFrame:
     """Segments chained into closed rings or open lines, one id per chain within its level."""
     return spatial.contour_rings(density_contour_segments(spark, base, levels))
+
+
+# ---------------------------------------------------------------- exported and captured posts together
+
+def unified_posts(export: DataFrame, stream: DataFrame) -> DataFrame:
+    """Exported and captured posts with a place and a time, one row per post id; the export's row stands.
+
+    ``source`` is ``export`` or ``capture``, ``time`` the UTC minute and ``date`` its date.
+    """
+    exported = timed_posts(export.where("lat is not null and lon is not null"))
+    exported = distinct_posts(exported, ["post_id", "time", "text", "lang", "lon", "lat"]).withColumn("source", F.lit("export"))
+    captured = located_statuses(stream).where("created_at is not null").select(
+        F.col("id").alias("post_id"), F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 60) * 60).alias("time"),
+        "text", "lang", "lon", "lat", F.lit("capture").alias("source"))
+    both = exported.unionByName(captured.join(exported.select("post_id"), "post_id", "left_anti"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("time") / 86400).cast("int"))
+    return both.select("post_id", "source", "time", day.alias("date"), "text", "lang", "lon", "lat")
+
+
+def dashboard_posts_unified(spark: SparkSession, base: str) -> DataFrame:
+    """Write the unified posts by date; days of any size are cut into files of even size."""
+    posts = unified_posts(_posts(spark, base), read_post_stream(spark, base))
+    path = run_folder(spark, "unified_posts")
+    posts.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+    return spark.read.schema(posts.schema).parquet(path).select(*posts.columns)

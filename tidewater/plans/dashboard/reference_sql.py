@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each post-export job returns."""
 
+from ..capture.reference_sql import STATUSES
+
 # Unicode white space as Java's Unicode \s defines it.
 _WS = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
 _HASHTAG = r"#[\p{L}\p{Nd}_]+"
@@ -185,3 +187,25 @@ tags AS (SELECT * FROM ({HASHTAG_TOP_PER_LANGUAGE_DAY}) WHERE rank = 1)
 SELECT name AS language, days.day, posts, busiest_minute, term AS top_hashtag, freq AS top_freq
 FROM days JOIN names ON code = days.lang LEFT JOIN tags ON tags.lang = days.lang AND tags.day = days.day
 """
+
+DASHBOARD_POSTS_UNIFIED = f"""WITH {STATUSES},
+exported AS (
+  SELECT DISTINCT post_id, try_strptime(date || ' ' || hour, '%Y-%m-%d %H:%M') AS time, text, lang, lon, lat FROM post_export
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND regexp_full_match(hour, '[0-9]{{1,2}}:[0-9]{{2}}') AND try_strptime(date || ' ' || hour, '%Y-%m-%d %H:%M') IS NOT NULL
+),
+boxes AS (
+  SELECT id, list_transform(flatten(CAST(json_extract(body, '$.place.bounding_box.coordinates') AS DOUBLE[][][])), lambda p: p[1]) AS lons,
+         list_transform(flatten(CAST(json_extract(body, '$.place.bounding_box.coordinates') AS DOUBLE[][][])), lambda p: p[2]) AS lats
+  FROM statuses
+),
+captured AS (
+  SELECT id AS post_id, time_bucket(INTERVAL 1 minute, created_at) AS time, text, lang,
+         CASE WHEN point_lon IS NOT NULL AND point_lat IS NOT NULL THEN point_lon ELSE (list_min(lons) + list_max(lons)) / 2 END AS lon,
+         CASE WHEN point_lon IS NOT NULL AND point_lat IS NOT NULL THEN point_lat ELSE (list_min(lats) + list_max(lats)) / 2 END AS lat
+  FROM flat JOIN boxes USING (id) WHERE created_at IS NOT NULL
+)
+SELECT post_id, 'export' AS source, time, CAST(time AS DATE) AS date, text, lang, lon, lat FROM exported
+UNION ALL
+SELECT post_id, 'capture', time, CAST(time AS DATE), text, lang, lon, lat FROM captured
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND post_id NOT IN (SELECT post_id FROM exported)"""

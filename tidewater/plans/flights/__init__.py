@@ -12,7 +12,7 @@ import sys
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ...functions.clock import DAYS_PER_WEEK, MINUTES_PER_DAY, cyclic_cos, cyclic_sin, epoch_midnight, is_weekend, minute_of_day
@@ -66,7 +66,11 @@ def type_flight_records(raw: DataFrame) -> DataFrame:
 
 def flight_features(raw: DataFrame, taxi_out_default: int = DEFAULT_TAXI_OUT) -> DataFrame:
     """The delay models' feature table: rows with a numeric arrival delay, typed and derived."""
-    kept = raw.where(is_integer_text(F.col("arr_delay")))
+    return feature_columns(raw.where(is_integer_text(F.col("arr_delay"))), taxi_out_default)
+
+
+def feature_columns(flights: DataFrame, taxi_out_default: int = DEFAULT_TAXI_OUT) -> DataFrame:
+    """The feature table's columns for all given flights, with or without an arrival delay."""
     dep = strict_int(F.col("dep_time"))
     clocks = {"dep_time": dep, "crs_dep_time": F.col("crs_dep_time"), "crs_arr_time": F.col("crs_arr_time")}
     derived = {}
@@ -74,7 +78,7 @@ def flight_features(raw: DataFrame, taxi_out_default: int = DEFAULT_TAXI_OUT) ->
         m = minute_of_day(v)
         derived[f"{name}_sin"] = cyclic_sin(m, MINUTES_PER_DAY)
         derived[f"{name}_cos"] = cyclic_cos(m, MINUTES_PER_DAY)
-    return kept.select(
+    return flights.select(
         "record_id", "year", "unique_carrier", "flight_num", "tail_num",
         strict_int(F.col("crs_elapsed_time")).alias("crs_elapsed_time"),
         strict_int(F.col("dep_delay")).alias("dep_delay"),
@@ -139,6 +143,37 @@ def flight_plane_age(spark: SparkSession, base: str) -> DataFrame:
     return out.select("record_id", "tail_num", "build_year", "plane_age")
 
 
+# Tail numbers that name no aircraft: missing, or only zeros.
+NO_AIRCRAFT = r"\A(NA|0*)\z"
+
+
+def inbound_flights(flights: DataFrame) -> DataFrame:
+    """For each flight the one that brought its aircraft: the latest scheduled departure before its own, not cancelled.
+
+    Returns ``record_id``, ``inbound_id``, ``inbound_date``, ``inbound_arr_delay`` and ``connects`` (whether it
+    ended where this flight begins); all null without an inbound flight. Of flights scheduled at the same
+    time the highest ``record_id`` counts. Flights without an aircraft are spread by their own ids.
+    """
+    named = F.col("tail_num").isNotNull() & ~F.col("tail_num").rlike(NO_AIRCRAFT)
+    departure = ((F.col("year").cast("long") * 100 + F.col("month")) * 100 + F.col("day_of_month")) * 10_000 + F.col("crs_dep_time")
+    own = flights.select(
+        "record_id", "origin", departure.alias("departure"), F.when(named, F.col("tail_num")).alias("aircraft"),
+        F.when(named, F.lit(0)).otherwise(F.col("record_id")).alias("alone"),
+        F.when(named & ~F.col("cancelled").eqNullSafe(1), F.struct(
+            "record_id", F.date_from_unix_date((epoch_midnight(F.col("year"), F.col("month"), F.col("day_of_month")) / 86400).cast("int")).alias("date"),
+            strict_double(F.col("arr_delay")).alias("arr_delay"), "dest")).alias("flown"))
+    before = Window.partitionBy("aircraft", "alone").orderBy("departure").rangeBetween(Window.unboundedPreceding, -1)
+    place = F.when(F.col("flown").isNotNull(), F.struct("departure", "record_id"))
+    inbound = own.withColumn("inbound", F.max_by("flown", place).over(before))
+    return inbound.select("record_id", F.col("inbound.record_id").alias("inbound_id"), F.col("inbound.date").alias("inbound_date"),
+                          F.col("inbound.arr_delay").alias("inbound_arr_delay"), (F.col("inbound.dest") == F.col("origin")).alias("connects"))
+
+
+def flight_inbound_delay(spark: SparkSession, base: str) -> DataFrame:
+    """How late each flight's aircraft arrived from its flight before."""
+    return inbound_flights(_raw(spark, base))
+
+
 def plane_age_fill(spark: SparkSession, base: str) -> DataFrame:
     ages = flight_plane_age(spark, base).select("record_id", "plane_age")
     return fill_floor_mean(ages, "plane_age", out="plane_age_filled", fallback=10)
@@ -233,13 +268,16 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _fit_on_training(spark: SparkSession, base: str, pipeline: Pipeline) -> tuple[PipelineModel, DataFrame]:
-    """The pipeline's model and the held-out rows. Origins are indexed over the whole table, as in the feature vectors."""
+    """The pipeline's model and the held-out rows whose origin the training rows have.
+
+    Origins are indexed over the whole table, as in the feature vectors.
+    """
     feats = _features(spark, base)
     stages = pipeline.getStages()
     n = sum(isinstance(s, StringIndexer | OneHotEncoder) for s in stages)
     indexed = Pipeline(stages=stages[:n]).fit(feats).transform(feats)
     train, test = models.train_test_split(indexed, "record_id")
-    return Pipeline(stages=stages[n:]).fit(train), test
+    return Pipeline(stages=stages[n:]).fit(train), test.join(train.select("origin").distinct(), "origin", "left_semi")
 
 
 def linear_delay_coefficients(spark: SparkSession, base: str) -> DataFrame:

@@ -217,3 +217,43 @@ SELECT f.*, o.city AS origin_city, o.state AS origin_state, d.city AS dest_city,
        manufacturer, model, aircraft_type, CAST(COALESCE(f.year - built, (SELECT age FROM m), 10) AS INTEGER) AS plane_age
 FROM f LEFT JOIN airports o ON o.iata = f.origin LEFT JOIN airports d ON d.iata = f.dest LEFT JOIN b ON b.tailnum = f.tail_num
 """
+
+FLIGHT_INBOUND_DELAY = f"""
+WITH f AS (
+  SELECT *, CASE WHEN tail_num <> 'NA' AND NOT regexp_full_match(tail_num, '0*') THEN tail_num END AS aircraft,
+         [year, month, day_of_month, crs_dep_time] AS departure
+  FROM flight_records
+),
+flown AS (
+  SELECT aircraft, departure, max(record_id) AS inbound_id FROM f WHERE aircraft IS NOT NULL AND cancelled IS DISTINCT FROM 1 GROUP BY ALL
+),
+times AS (
+  SELECT aircraft, departure, last_value(inbound_id IGNORE NULLS) OVER
+         (PARTITION BY aircraft ORDER BY departure ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS inbound_id
+  FROM (SELECT DISTINCT aircraft, departure FROM f WHERE aircraft IS NOT NULL) LEFT JOIN flown USING (aircraft, departure)
+),
+records AS (SELECT DISTINCT record_id, year, month, day_of_month, arr_delay, dest FROM flight_records)
+SELECT f.record_id, r.record_id AS inbound_id,
+       CAST(try_strptime(r.year || '-' || r.month || '-' || r.day_of_month, '%Y-%m-%d') AS DATE) AS inbound_date,
+       CASE WHEN regexp_full_match(r.arr_delay, '-?[0-9]+') THEN CAST(r.arr_delay AS DOUBLE) END AS inbound_arr_delay,
+       r.dest = f.origin AS connects
+FROM f LEFT JOIN times t ON t.aircraft = f.aircraft AND t.departure = f.departure
+LEFT JOIN records r ON r.record_id = t.inbound_id
+"""
+
+_ENCODED = {"carrier_mean": "unique_carrier", "dest_mean": "dest", "origin_city_mean": "origin_city",
+            "origin_state_mean": "origin_state", "dest_city_mean": "dest_city", "dest_state_mean": "dest_state"}
+
+FLIGHT_CATEGORY_MEANS = f"""
+WITH f AS (
+  SELECT b.*, o.city AS origin_city, o.state AS origin_state, d.city AS dest_city, d.state AS dest_state, b.record_id % 5 AS fold
+  FROM ({FLIGHT_FEATURE_BUILD}) b LEFT JOIN airports o ON o.iata = b.origin LEFT JOIN airports d ON d.iata = b.dest
+),
+usual AS (SELECT fold, (SELECT avg(arr_delay) FROM f g WHERE g.fold <> k.fold) AS mean FROM (SELECT DISTINCT fold FROM f) k),
+{", ".join(f'''{out} AS (
+  SELECT a.v, k.fold, avg(a.arr_delay) AS mean FROM (SELECT {c} AS v, fold, arr_delay FROM f WHERE {c} IS NOT NULL) a, (SELECT DISTINCT fold FROM f) k
+  WHERE a.fold <> k.fold GROUP BY ALL)''' for out, c in _ENCODED.items())}
+SELECT f.record_id, {", ".join(f"COALESCE({out}.mean, usual.mean) AS {out}" for out in _ENCODED)}
+FROM f JOIN usual USING (fold)
+{" ".join(f"LEFT JOIN {out} ON {out}.v = f.{c} AND {out}.fold = f.fold" for out, c in _ENCODED.items())}
+"""

@@ -141,6 +141,22 @@ FLAT_COLUMNS = ("id", "seq", "created_at", "text", "lang", "possibly_sensitive",
                 "place_type", "hashtags")
 
 
+def located_statuses(stream: DataFrame) -> DataFrame:
+    """``id, created_at, text, lang, lon, lat`` of the statuses with a place, each id from its lowest seq.
+
+    The place is the point in ``coordinates`` or else the middle of the place's bounding box.
+    """
+    s = F.col("s")
+    point = s.getField("coordinates").getField("coordinates")
+    corners = F.flatten(s.getField("place").getField("bounding_box").getField("coordinates"))
+    middle = lambda i: (F.array_min(F.transform(corners, lambda p: F.get(p, i))) + F.array_max(F.transform(corners, lambda p: F.get(p, i)))) / 2
+    has_point = F.get(point, 0).isNotNull() & F.get(point, 1).isNotNull()
+    place = [F.when(has_point, F.get(point, i)).otherwise(middle(i)).alias(c) for i, c in enumerate(("lon", "lat"))]
+    usable = classify(stream).where(F.col("kind") == "status").select(*status_columns(s), *place)
+    fields = [F.min_by(c, "seq").alias(c) for c in ("created_at", "text", "lang", "lon", "lat")]
+    return usable.groupBy("id").agg(*fields).where("lon is not null and lat is not null")
+
+
 def first_copies(statuses: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
     """One row per ``key``: the row with the lowest ``order``.
 
