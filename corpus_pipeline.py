@@ -4,10 +4,15 @@ Each stage takes a session, the documents so far and the folder of the other tab
 the documents it keeps, with their columns; the last returns their tokens. ``run`` writes every
 stage's result to the shared folder and reads it again for the next one. A stage is called once the
 result of the one before it has been written: it then removes that one's intermediate tables.
+
+``doc_id``, ``text``, ``lang`` and ``source`` are needed; other columns may have any name. A null text counts as
+empty. Texts of fewer than twenty words, empty ones too, fail the quality rules; a null language or source
+is one of its own. Of repeated rows one stays. Without documents there are no tokens.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import wraps
 
@@ -20,7 +25,8 @@ from tidewater.llm.work_tables import remove_tables, small_batches, stored, tabl
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_last_stage_tables: list[str] = []
+#: The intermediate tables of the stage that a thread ran last; runs in other threads have their own.
+_last = threading.local()
 
 
 def stage(work: Stage) -> Stage:
@@ -29,10 +35,10 @@ def stage(work: Stage) -> Stage:
     @wraps(work)
     def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         small_batches(spark)
-        remove_tables(spark, _last_stage_tables)
+        remove_tables(spark, getattr(_last, "tables", []))
         before = set(tables_written())
         kept = work(spark, docs, folder)
-        _last_stage_tables[:] = [t for t in tables_written() if t not in before]
+        _last.tables = [t for t in tables_written() if t not in before]
         return kept
 
     return run_stage

@@ -2,9 +2,10 @@
 
 The patterns find emails, IP addresses, payment cards and phone numbers. The field sees what they
 leave: numbers of a card's length with a wrong check digit, numbers without a country code, access
-tokens. It is trained on a small table of marked sentences and decoded by the Viterbi algorithm
-for many chains at once. Words far from any digit or ``@`` can only be ordinary, which splits a text
-into short chains.
+tokens and passwords, numbers of people and accounts, names and street addresses. It is trained on a small
+table of marked sentences and decoded by the Viterbi algorithm for many chains at once. Words far from
+any digit, ``@`` or telling word, such as a title or "password", can only be ordinary, which splits a
+text into short chains.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "secret")
+KINDS = ("email", "ip", "card", "phone", "secret", "id", "name", "address")
 BASE_KINDS = KINDS[:4]
 LABELS = ("", *KINDS)
 Span = tuple[str, int, int]
@@ -29,11 +30,13 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_EVIDENCE = re.compile(r"[0-9@]")
-#: Longer runs without white space, such as minified JSON, are cut at punctuation into words of their own.
-LONG_RUN = 200
-_PIECE = re.compile(r"=|[^\x20\x09-\x0D\"'(){}\[\]<>,;:&=?]+[,;]?")
+#: Words that tell of personal data near them.
+TELLING = ("mr", "mrs", "ms", "dr", "prof", "name", "named", "signed", "regards", "sincerely", "passenger", "patient", "password",
+           "passwd", "passphrase", "pwd", "secret")
+_EVIDENCE = re.compile("[0-9@]")
+_TELLING = re.compile(rf"(?:{'|'.join(f'{w}|{w.title()}|{w.upper()}' for w in TELLING)})(?![^\W_])")
+#: Words end at white space and at the punctuation of URLs, JSON and assignments; ``=`` is a word of its own.
+_WORD = re.compile(r"=|[^\x20\x09-\x0D\"'{}\[\]<>,;:&=?]+[,;]?")
 
 #: Invented sentences for training: ``[[kind:text]]`` marks personal data, the rest is ordinary.
 MARKED_SENTENCES = (
@@ -58,6 +61,44 @@ MARKED_SENTENCES = (
     "api_key: [[secret:sk-9f86d081884c7d659a2feaa0c55ad015]] leaked",
     "password = [[secret:Tr0ub4dor3xKq81]] was posted",
     "TOKEN = \"[[secret:9233A8ECF7C5B09FE5949719B6B82BC439E9329B]]\"!! AND MORE",
+    "{\"id\": 7, \"api_key\": \"[[secret:b7e2f09c55d14a6c8f3e1d2a90b4c6d8]]\", \"mode\": \"fast\"}",
+    "{\"secret\":\"[[secret:Zx81kQpL0vN3mT7r]]\",\"user\":\"guest\"}",
+    "open https://files.example.org/get?key=[[secret:5f2d8c7be01a49d3a6c4]]&view=full",
+    "{\"auth\":{\"session\":\"[[secret:3ce81b7f20d94a65bb01]]\"}}",
+    "password: [[secret:open-sesame]] for the wiki",
+    "the password is [[secret:correcthorse]] until monday",
+    "login guest, pwd = [[secret:blue_kettle]]",
+    "PASSWORD=[[secret:summer!rain]] HOST=db",
+    "your password must have eight letters",
+    "please change the password every month",
+    "he forgot his password and the secret of the lake",
+    "a secret door behind the shelf",
+    "social security number [[id:219-09-9999]] on the form",
+    "ssn [[id:457-55-5462]] was sent by mistake",
+    "her insurance number is [[id:123-45-6789]] she said",
+    "pay to [[id:GB82WEST12345698765432]] by friday",
+    "iban: [[id:FR1420041010050500013M02606]], thank you",
+    "transfer to [[id:NL91ABNA0417164300]] or in cash",
+    "passport [[id:X4820193]] expires soon",
+    "my name is [[name:Clara Voss]] and i live here",
+    "Dear Mr. [[name:Okafor]], we have your letter",
+    "ask Dr. [[name:Helen Brandt]] about the results",
+    "Mrs [[name:Ivana Petrov]] called twice",
+    "Kind regards, [[name:Tomas Lindqvist]]",
+    "signed [[name:Maria del Campo]] in march",
+    "patient [[name:Jon Aldous]] was sent home",
+    "the name of the river is old",
+    "a product name and a file name",
+    "What is the name of this town",
+    "Name the three largest lakes",
+    "she lives at [[address:14 Alder Street]] near the park",
+    "send it to [[address:221 Kingsway Road]], please",
+    "our office: [[address:7 Harbour Lane]]",
+    "moved from [[address:1650 Pine Avenue]] last year",
+    "deliver to [[address:39 Queens Square]] before noon",
+    "in 14 days the street opens",
+    "all 7 roads were closed",
+    "the road was 12 miles long",
     "in 1998 the town had 12000 people",
     "version 2.0 replaced version 1.4.2 last year",
     "licensed under the apache license, version 2.0.",
@@ -100,7 +141,8 @@ def pattern_spans(text: str) -> list[Span]:
                 spans.append(("email", start, end))
             at = _AT.search(text, max(end, at.start() + 1))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        parts = [p.lstrip("0") or "0" for p in m.group().split(".")]  # a part may have any number of zeros in front
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m.group())
@@ -119,15 +161,21 @@ def word_shape(word: str) -> str:
     return re.sub(r"(?:[aA]?9[aA]?){3,}", "mixed", shape)
 
 
+_LINKS = ("=", "is")
+_STREETS = ("street", "road", "lane", "avenue", "square", "drive", "boulevard")
+
+
 def features(words: list[str], i: int) -> list[str]:
     """Shape, size and neighbours of one word."""
     word = words[i].strip("\"'()[]{}<>.,;:!?*#$%&|")
     digits = sum(c.isdigit() for c in word)
     shape = word_shape(word)
-    before = words[i - 1].lower().strip("\"'().,;:!?*#$%&|") if i else "<"
+    before, earlier = (words[i - n].lower().strip("\"'().,;:!?*#$%&|") if i >= n else "<" for n in (1, 2))
+    after = words[i + 1].lower().strip("\"'().,;:!?*#$%&|") if i + 1 < len(words) else ">"
     size = f"{min(digits, 20)}/{'long' if len(word) >= 14 else 'short'}"
     return ["bias", f"shape={shape}", f"digits={size}", f"shape,digits={shape},{size}", f"before={before if len(before) < 12 else ''}",
-            f"before_shape={word_shape(before)}", f"has_at={'@' in word and '.' in word}",
+            f"before_shape={word_shape(before)}", f"earlier,before={earlier if earlier in TELLING else ''},{before if before in _LINKS else ''}",
+            f"told,shape={before in TELLING},{shape}", f"street={word.lower() in _STREETS},{after in _STREETS},{before in _STREETS}", f"has_at={'@' in word and '.' in word}",
             f"plain={digits == 0 and '@' not in word}", f"dots={min(word.count('.'), 4)}"]
 
 
@@ -224,27 +272,20 @@ def _logsum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(values - top).sum(axis=axis))
 
 
-#: Words on each side of a word with a digit or ``@`` that belong to its chain.
-REACH = 2
+#: Words on each side of a word with a digit, ``@`` or telling word that belong to its chain.
+REACH = 3
 #: Chains are decoded together up to this many words, padding included; a longer chain is decoded alone.
 PADDED_WORDS = 1 << 14
 
 
-def text_words(text: str) -> Iterator[re.Match]:
-    """The words of a text, and the pieces of long runs."""
-    for m in _WORD.finditer(text):
-        if m.end() - m.start() > LONG_RUN:
-            yield from _PIECE.finditer(text, m.start(), m.end())
-        else:
-            yield m
-
-
 def evident_chains(text: str) -> list[list[re.Match]]:
-    """Runs of words around those that have a digit or ``@``."""
-    words = list(text_words(text))
-    near = [i for i, m in enumerate(words) if _EVIDENCE.search(m.group())]
+    """Runs of words around those that have a digit, an ``@`` or a telling word."""
+    places = [m.start() for m in _EVIDENCE.finditer(text)]
+    places += [m.start() for m in _TELLING.finditer(text) if not (m.start() and text[m.start() - 1].isalnum())]
+    words = list(_WORD.finditer(text)) if places else []
+    ends = [m.end() for m in words]
     runs: list[list[int]] = []
-    for i in near:
+    for i in sorted({bisect_right(ends, at) for at in places}):
         begin, end = max(0, i - REACH), min(len(words), i + REACH + 1)
         if runs and begin <= runs[-1][1]:
             runs[-1][1] = end
@@ -257,17 +298,23 @@ def labelled_spans(chain: list[re.Match], labels: np.ndarray) -> list[Span]:
     """Spans of equal labels, without punctuation at their ends.
 
     Cards and phone numbers may run over several words, up to one that completes a number: it has 7
-    digits or ends a list's item. A word with 13 or more characters is a span of its own. Runs
-    that have too few or too many digits for a number are ordinary.
+    digits or ends a list's item. A word with 13 or more characters is a span of its own. Names and
+    addresses run on up to punctuation. Runs that have too few or too many digits for a number are ordinary,
+    and so are names without a capital letter or a telling word before them, and anything without a number
+    but names and passwords.
     """
     spans: list[Span] = []
-    last, complete = 0, False
-    for m, label in zip(chain, labels, strict=True):
+    last, complete, told = 0, False, -REACH - 1
+    for i, (m, label) in enumerate(zip(chain, labels, strict=True)):
         word = m.group()
+        if word.strip(".,;:!?").lower() in TELLING:
+            told = i
+        if LABELS[label] == "name" and last != label and i - told > REACH:
+            label = 0
         core = word.strip("\"'[]{}<>.,;:!?*#$%&|=" if LABELS[label] == "phone" else "\"'()[]{}<>.,;:!?*#$%&|=")
         if label and core:
             start = m.start() + word.index(core)
-            if label == last and not complete and len(core) < 13 and LABELS[label] in ("card", "phone"):
+            if label == last and not complete and len(core) < 13 and LABELS[label] in ("card", "phone", "name", "address"):
                 spans[-1] = (spans[-1][0], spans[-1][1], start + len(core))
             else:
                 spans.append((LABELS[label], start, start + len(core)))
@@ -275,7 +322,16 @@ def labelled_spans(chain: list[re.Match], labels: np.ndarray) -> list[Span]:
         else:
             last = 0
     text = chain[0].string
-    return [s for s in spans if (7 <= _digits(text[s[1]:s[2]]) <= 19 if s[0] in ("card", "phone") else _EVIDENCE.search(text, s[1], s[2]))]
+    return [s for s in spans if _possible(s[0], text[s[1]:s[2]])]
+
+
+def _possible(kind: str, found: str) -> bool:
+    digits = _digits(found)
+    if kind in ("card", "phone"):
+        return 7 <= digits <= 19
+    if kind == "secret":
+        return digits > 0 or len(found) >= 6
+    return found[0].isupper() and not digits if kind == "name" else digits > 0 or "@" in found
 
 
 def _digits(text: str) -> int:
@@ -299,10 +355,9 @@ def find_spans(texts: list[str], field: ChainField) -> list[tuple[list[Span], li
     base = [pattern_spans(t) if _EVIDENCE.search(t) else [] for t in texts]
     chains, owner = [], []
     for i, text in enumerate(texts):
-        if _EVIDENCE.search(text):
-            found = evident_chains(text)
-            chains += found
-            owner += [i] * len(found)
+        found = evident_chains(text)
+        chains += found
+        owner += [i] * len(found)
     everything = [list(b) for b in base]
     starts, ends = ([sorted(s[side] for s in b) for b in base] for side in (1, 2))
     for chosen in _like_lengths([len(c) for c in chains]):

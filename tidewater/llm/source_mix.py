@@ -1,11 +1,11 @@
 """Mixing sources to target weights: blocks of words drawn per output shard.
 
-Each source's texts are packed behind each other into blocks of a fixed number of words. Every output
-shard draws how many blocks it takes from each source; the draw is systematic (a multinomial's
-expected counts, with one random phase per source instead of independent draws), so a source ends
-within a block of its target. The drawn slots are numbered per source, a pseudorandom permutation of
-the source's block numbers turns them into blocks, and a join by block number fetches those. A source
-that gives more than it has begins the same permutation again. Everything is a DataFrame expression.
+Each source's texts are packed behind each other into blocks of a fixed number of words. A source's
+target gives its number of slots in the mix; every slot falls into one of the output shards at random,
+so a shard's counts per source are multinomial while each source still ends within a block of its target.
+A pseudorandom permutation of the source's block numbers turns slots into blocks, and a join by block
+number fetches those. A source that gives more than it has begins the same permutation again.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ SHARD_SLOTS = 1 << 14
 GROUP_ROWS = 4_000
 #: About this many slots are numbered by one task.
 TASK_SLOTS = 1 << 20
-#: Steps of the block permutations; the first that does not divide a source's number of blocks is used.
-STEPS = (1_000_003, 1_000_033, 1_000_037)
+#: Rounds of the permutation of block numbers.
+ROUNDS = 12
 
 
 def word_count(text: Column) -> Column:
@@ -57,37 +57,48 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return ranked.select("source", "rank", "source_size", target.alias("target"))
 
 
-def drawn_blocks(sources: DataFrame, block_words: int, most: int, seed: int) -> DataFrame:
-    """How often each block is drawn: ``rank`` of the source, ``block``, ``times``."""
+def permuted(number: Column, size: Column, *keys: Column) -> Column:
+    """The image of ``number`` (from 0, below ``size``) under a permutation of those numbers, one for each ``keys``.
+
+    Every round pairs each number with its mirror image about a random point and swaps about half of the
+    pairs; both numbers of a pair toss the same coin, so no round merges two.
+    """
+    def swapped(n: Column, point: Column) -> Column:
+        mirror = F.pmod(point - n, size)
+        return F.when(F.xxhash64(*keys, point, F.greatest(n, mirror)) % 2 == 0, mirror).otherwise(n)
+
+    points = F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda turn: F.pmod(F.xxhash64(*keys, turn), size))
+    return F.aggregate(points, number, swapped)
+
+
+def drawn_slots(sources: DataFrame, block_words: int, most: int, seed: int) -> DataFrame:
+    """The mix as slots: ``rank`` of the source, ``shard`` of the output, and the ``block`` to put there."""
     blocks = F.ceil(F.col("source_size") / block_words).cast("long")
-    wanted = sources.where("source_size > 0 and target > 0").select(
-        "rank", blocks.alias("blocks"), (F.col("target") * blocks / F.col("source_size")).alias("slots"))
-    total = wanted.agg(F.sum("slots")).first()[0] or 0.0
-    shards = max(1, int(total // SHARD_SLOTS))
-    phase = F.pmod(F.xxhash64("rank", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    drawn = wanted.select("*", phase.alias("phase"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    upto = lambda shard: F.least(F.floor(F.col("slots") * shard / shards + F.col("phase")), most * F.col("blocks"))
-    drawn = drawn.select("rank", "blocks", "shard", upto(F.col("shard")).alias("begin"), upto(F.col("shard") + 1).alias("end"))
-    slots = (drawn.where("end > begin").repartition(max(1, int(total // TASK_SLOTS)), "rank", "shard")
-             .select("rank", "blocks", F.explode(F.sequence("begin", F.col("end") - 1)).alias("slot")))
-    step = F.coalesce(*(F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STEPS))
-    shift = F.pmod(F.xxhash64("rank", F.lit(seed + 1)), F.col("blocks"))
-    block = (F.col("slot") % F.col("blocks") * step + shift) % F.col("blocks")
-    return slots.select("rank", block.alias("block")).groupBy("rank", "block").agg(F.count(F.lit(1)).alias("times"))
+    phase = F.pmod(F.xxhash64("rank", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)  # rounds up or down at random
+    slots = F.least(F.floor(F.col("target") * blocks / F.col("source_size") + phase), most * blocks)
+    wanted = stored(sources.where("source_size > 0 and target > 0").select("rank", blocks.alias("blocks"), slots.alias("slots")), "slots")
+    total = wanted.agg(F.sum("slots")).first()[0] or 0
+    begins = wanted.where("slots > 0").select("rank", "blocks", "slots", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(TASK_SLOTS))).alias("begin"))
+    last = F.least(F.col("slots"), F.col("begin") + TASK_SLOTS) - 1
+    each = begins.repartition(1 + int(total) // TASK_SLOTS, "rank", "begin").select("rank", "blocks", F.explode(F.sequence("begin", last)).alias("slot"))
+    shard = F.pmod(F.xxhash64("rank", "slot", F.lit(seed + 1)), F.lit(1 + int(total) // SHARD_SLOTS))
+    block = permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.col("rank"), F.lit(seed + 2))
+    return each.select("rank", shard.alias("shard"), block.alias("block"))
 
 
 def packed_pieces(sizes: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
     """Pieces of the texts by block: ``row``, ``rank``, ``block``, ``piece_start`` (word in the text) and ``words``.
 
+    Texts are packed in the order of ``place``, which depends on their content and not on how they were read.
     A text without words is one piece of no words in a block of its own.
     """
     groups = 1 + sizes.count() // GROUP_ROWS
     placed = (sizes.join(sources.select("source", "rank"), sizes["source"].eqNullSafe(sources["source"]))
-              .select("row", "size", "rank", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group")))
+              .select("row", "place", "size", "rank", F.pmod("place", F.lit(groups)).alias("group")))
     before = Window.partitionBy("rank").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     begins = (placed.groupBy("rank", "group").agg(F.sum("size").alias("words"))
               .select("rank", "group", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("begin")))
-    inner = Window.partitionBy("rank", "group").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("rank", "group").orderBy("place", "row").rowsBetween(Window.unboundedPreceding, 0)
     start = F.col("begin") + F.sum("size").over(inner) - F.col("size")
     placed = placed.join(begins, ["rank", "group"]).select("row", "rank", "size", start.alias("start"))
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
@@ -101,9 +112,9 @@ def packed_pieces(sizes: DataFrame, sources: DataFrame, block_words: int) -> Dat
 
 
 def _drawn_pieces(rows: DataFrame, weights, share, most, block_words, seed) -> tuple[DataFrame, DataFrame]:
-    sizes = rows.select("row", "source", "size")
+    sizes = rows.select("row", "place", "source", "size")
     sources = stored(source_targets(sizes, weights, share, most), "sources")
-    times = drawn_blocks(sources, block_words, most, seed)
+    times = drawn_slots(sources, block_words, most, seed).groupBy("rank", "block").agg(F.count(F.lit(1)).alias("times"))
     # The planner takes the drawn blocks for as small as the table of sources that they are made from.
     pieces = packed_pieces(sizes, sources, block_words).hint("merge").join(times, ["rank", "block"], "left")
     return sources, pieces.withColumn("times", F.coalesce("times", F.lit(0)))
@@ -115,9 +126,9 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` and ``taken``, which is at
     most ``most`` times the size. A null text has no words; rows with a null source are a source of
-    their own, the last; repeated rows count each. The same table gives the same mix.
+    their own, the last; repeated rows count each. The same table gives the same mix, however it is read.
     """
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("place"),
                               F.monotonically_increasing_id().alias("row")), "mix")
     sources, pieces = _drawn_pieces(rows, weights, share, most, block_words, seed)
     taken = pieces.groupBy("row").agg(F.sum(F.col("words") * F.col("times")).cast("long").alias("taken"))
@@ -133,25 +144,29 @@ def mix_texts(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: floa
     white space, one drawn twice follows itself after a line break, and one of which nothing is
     drawn leaves the mix. Texts without words cannot be drawn and stay as they are.
     """
-    columns = docs.columns
-    rows = stored(docs.select("*", word_count(F.col("text")).alias("_size"), F.monotonically_increasing_id().alias("_row")), "mix")
-    _, pieces = _drawn_pieces(rows.select(F.col("_row").alias("row"), "source", F.col("_size").alias("size")),
-                              weights, share, most, block_words, seed)
+    names = docs.columns
+    columns = [f"column_{i}" for i in range(len(names))]  # no column can clash with those made here
+    of = dict(zip(names, columns, strict=True))
+    content, source = (F.col(of[c]) for c in ("text", "source"))
+    key = content if "doc_id" not in of else F.struct(of["doc_id"], of["text"])
+    rows = stored(docs.toDF(*columns).select("*", word_count(content).alias("size"), F.xxhash64(key).alias("place"),
+                                             F.monotonically_increasing_id().alias("row")), "mix")
+    _, pieces = _drawn_pieces(rows.select("row", "place", source.alias("source"), "size"), weights, share, most, block_words, seed)
     piece = F.struct("piece_start", "words", "times")
     drawn = pieces.groupBy("row").agg(F.min("times").alias("least"), F.max("times").alias("most"),
                                       F.sort_array(F.collect_list(piece)).alias("pieces"))
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    joined = rows.join(drawn, F.col("_row") == F.col("row")).withColumn(
-        "_words", F.when(F.col("least") != F.col("most"), words))
+    words = F.regexp_extract_all(content, F.lit(rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    joined = rows.join(drawn, "row").withColumn(
+        "words", F.when(F.col("least") != F.col("most"), words))
 
     def passed(n: int) -> Column:
         chosen = F.filter("pieces", lambda p: p["times"] >= n)
         parts = F.transform(chosen, lambda p: F.array_join(
-            F.slice("_words", (p["piece_start"] + 1).cast("int"), p["words"].cast("int")), ""))
-        return F.when(F.col("least") >= n, F.col("text")).when(F.col("most") >= n, F.array_join(parts, ""))
-
-    text = F.when(F.col("_size") == 0, F.col("text")).otherwise(F.concat_ws("\n", *(passed(n + 1) for n in range(most))))
-    mixed = joined.where("_size = 0 or most > 0").withColumn("text", text)
-    if "n_chars" in columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*columns)
+            F.slice("words", (p["piece_start"] + 1).cast("int"), p["words"].cast("int")), ""))
+        return F.when(F.col("least") >= n, content).when(F.col("most") >= n, F.array_join(parts, ""))
+
+    text = F.when(F.col("size") == 0, content).otherwise(F.concat_ws("\n", *(passed(n + 1) for n in range(most))))
+    mixed = joined.where("size = 0 or most > 0").withColumn(of["text"], text)
+    if "n_chars" in names:
+        mixed = mixed.withColumn(of["n_chars"], F.length(of["text"]).cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*columns).toDF(*names)

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import run_folder
 
-_written: list[str] = []
+#: Each thread keeps its own list, so that jobs side by side never take each other's tables for theirs.
+_own = threading.local()
+
+
+def _tables() -> list[str]:
+    if not hasattr(_own, "written"):
+        _own.written = []
+    return _own.written
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -16,7 +25,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
-    _written.append(path)
+    _tables().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -26,14 +35,14 @@ def small_batches(spark: SparkSession, rows: int = 1000) -> None:
 
 
 def tables_written() -> list[str]:
-    """Folders of all intermediate tables that this process has written so far."""
-    return list(_written)
+    """Folders of all intermediate tables that this thread has written so far."""
+    return list(_tables())
 
 
 def remove_tables(spark: SparkSession, paths: list[str]) -> None:
-    """Delete intermediate tables that :func:`stored` wrote in this process and that nothing reads any more."""
+    """Delete intermediate tables that :func:`stored` wrote in this thread and that nothing reads any more."""
     for path in paths:
-        if path in _written:
+        if path in _tables():
             folder = spark._jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-            _written.remove(path)
+            _tables().remove(path)
