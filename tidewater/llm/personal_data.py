@@ -30,9 +30,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Words that tell of personal data near them.
-TELLING = ("mr", "mrs", "ms", "dr", "prof", "name", "named", "signed", "regards", "sincerely", "passenger", "patient", "password",
-           "passwd", "passphrase", "pwd", "secret")
+#: Words that tell of a password or of a name near them.
+PASSWORD_WORDS = ("password", "passwd", "passphrase", "pwd", "secret")
+TELLING = ("mr", "mrs", "ms", "dr", "prof", "name", "named", "signed", "regards", "sincerely", "passenger", "patient", *PASSWORD_WORDS)
 _EVIDENCE = re.compile("[0-9@]")
 _TELLING = re.compile(rf"(?:{'|'.join(f'{w}|{w.title()}|{w.upper()}' for w in TELLING)})(?![^\W_])")
 #: Words end at white space and at the punctuation of URLs, JSON and assignments; ``=`` is a word of its own.
@@ -300,17 +300,19 @@ def labelled_spans(chain: list[re.Match], labels: np.ndarray) -> list[Span]:
     Cards and phone numbers may run over several words, up to one that completes a number: it has 7
     digits or ends a list's item. A word with 13 or more characters is a span of its own. Names and
     addresses run on up to punctuation. Runs that have too few or too many digits for a number are ordinary,
-    and so are names without a capital letter or a telling word before them, and anything without a number
-    but names and passwords.
+    and so are names without a capital letter or a telling word before them, addresses without a letter, and
+    anything without a number but names and passwords.
     """
     spans: list[Span] = []
-    last, complete, told = 0, False, -REACH - 1
+    last, complete, told, telling = 0, False, -REACH - 1, ""
     for i, (m, label) in enumerate(zip(chain, labels, strict=True)):
         word = m.group()
-        if word.strip(".,;:!?").lower() in TELLING:
-            told = i
+        if (plain := word.strip(".,;:!?").lower()) in TELLING:
+            told, telling = i, plain
         if LABELS[label] == "name" and last != label and i - told > REACH:
             label = 0
+        if LABELS[label] == "secret" and not _digits(word) and (i - told > REACH or telling not in PASSWORD_WORDS):
+            label = 0
         core = word.strip("\"'[]{}<>.,;:!?*#$%&|=" if LABELS[label] == "phone" else "\"'()[]{}<>.,;:!?*#$%&|=")
         if label and core:
             start = m.start() + word.index(core)
@@ -329,6 +331,8 @@ def _possible(kind: str, found: str) -> bool:
     digits = _digits(found)
     if kind in ("card", "phone"):
         return 7 <= digits <= 19
+    if kind == "address":
+        return 0 < digits <= 10 and any(c.isalpha() for c in found)
     if kind == "secret":
         return digits > 0 or len(found) >= 6
     return found[0].isupper() and not digits if kind == "name" else digits > 0 or "@" in found
