@@ -288,6 +288,34 @@ def test_licenses_and_versions_are_told_apart(spark, notice, license):
     assert [r.license for r in license_scan.scan_licenses(docs).collect()] == [license]
 
 
+@pytest.mark.parametrize(("wanted", "changed", "differences"), [
+    ("any person", "anyone", ["any ->", "person -> anyone"]), ("hereby ", "", ["hereby ->"]), ("copy of", "full copy of", ["-> full"]), ("", "", [])])
+def test_changed_words_of_a_license_are_listed(wanted, changed, differences):
+    wording = license_scan.LICENSES["MIT"][2][0]
+    text = f"some words before it. {wording.replace(wanted, changed, 1)}, and some behind"
+    ((license, start, end, _, found),) = license_scan.scan_text(text)
+    assert (license, found) == ("MIT", differences) and text[start:end].startswith("Permission is") and text[start:end].endswith("restriction")
+
+
+@pytest.mark.parametrize(("text", "licenses"), [
+    ("License: MIT", ["MIT"]), ("  Apache License\n  Version 2.0, January 2004\n", ["Apache-2.0"]), ("MIT License\n\nCopyright (c) 2020", ["MIT"]),
+    ("Licensed under CC BY 4.0. " * 40, ["CC-BY-4.0"] * 40), ("we licensed the song and lost the city license to mit students", []),
+    ("under an MIT-style license", []), ("permission is granted to enter the park free of charge", []), (license_scan.LICENSES["MIT"][2][0].replace("Software", "film") * 2, ["MIT"] * 2)])
+def test_headings_labels_and_prose(text, licenses):
+    assert [found[0] for found in license_scan.scan_text(text)] == licenses
+
+
+def test_alignment_needs_the_fewest_changes():
+    rng = random.Random(3)
+    for _ in range(300):
+        wording, words = (tuple(rng.choice("abc") for _ in range(rng.randrange(1, 6))) for _ in range(2))
+        begin, end, differences = license_scan.aligned(wording, list(words), frozenset())
+        distance = lambda a, b: len(a) + len(b) if not a or not b else min(
+            distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+        assert len(differences) == distance(wording, words[begin:end])
+        assert len(differences) == min(distance(wording, words[i:j]) for i in range(len(words) + 1) for j in range(i, len(words) + 1))
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": "the house and water with thing other", "de": "das haus und wasser mit nicht andere", "fr": "la maison avec eau chose autre été"}
     rng = random.Random(4)

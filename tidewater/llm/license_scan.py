@@ -1,10 +1,11 @@
 """License notices by conditional compression.
 
-A notice is a passage with all words of a template in order, whatever punctuation, line breaks or
-comment marks stand between them. The same wording with another version is another license. Where several templates fit overlapping
-passages, these are compressed with each template as raw zstandard dictionary, and the one that
-saves most against compressing the passage alone is taken. Only the passage counts, not the
-text around it, so a short notice is found in a paragraph of any length.
+Around every mention of licensing a block of words is compressed, once alone and once with each license's
+template as raw zstandard dictionary. The templates are ranked by how much they save. A license's own text
+is compared word by word if it saves enough: a few words may be changed, missing or added, which is
+reported, but not in its name. Short notices save only some bytes; they are confirmed by the exact name
+after words such as "licensed under", after "License:" or on a line of its own. Of several that are confirmed the one
+with most agreeing words wins, then the one that saves most. The same wording with another version is another license.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -28,7 +31,7 @@ _GNU = ("free software: you can redistribute it and/or modify it under the terms
         "free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by "
         "the Free Software Foundation, version {{}}")
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
-#: Licenses by SPDX identifier, without a version where they have several: versions, names, and wording of their own.
+#: Licenses by SPDX identifier, without a version where they have several: versions, names, and longer wording of their own.
 #: ``{}`` stands for the version, ``<...>`` for up to thirty words of any kind.
 LICENSES = {
     "MIT": ((), ("MIT License", "MIT"), (
@@ -63,55 +66,79 @@ LICENSES = {
 }
 
 
-def _templates() -> dict[str, tuple[str, ...]]:
-    """The notices of every license and version, by SPDX identifier."""
-    made = {}
-    starts = ("under", "under the terms of", "Licensed under", "Released under", "This work is licensed under")
-    for family, (versions, names, own) in LICENSES.items():
-        for version in ("", *versions):
-            name = f"{family}-{version}" if version else family
-            called = [n + form for n in names for form in ((f" {version}", f", version {version}", f" v{version}") if version else ("",))]
-            called += [f"{n}v{version}" for n in names if version and n[-2:].isupper()]
-            tags = [f"SPDX-License-Identifier: {name}{end}" for end in (("", "-only", "-or-later") if version and "GPL" in family else ("",))]
-            worded = [t.format(version) for t in own if version or not versions]
-            made[name] = (*(f"{start} {c}" for start in starts for c in called), *tags, *worded)
-    return made
+class Template(NamedTuple):
+    """What the notices of a license look like: its usual short ones, or one longer wording of its own."""
 
+    license: str
+    versions: tuple[str, ...]
+    names: tuple[tuple[str, ...], ...]
+    wording: tuple[str, ...]
+    raw: str
 
-TEMPLATES = _templates()
+
+class Words(NamedTuple):
+    """The words of a text that count for its wording, with their places; ``None`` once they belong to a notice."""
+
+    text: str
+    words: list[str | None]
+    starts: list[int]
+    ends: list[int]
+
+
+GAP, VERSION = "<...>", "{}"
 #: Texts without any of these have no notice.
-MENTIONS = ("licens", "licenc", "copyright", "redistribut", "hereby granted", "gpl", r"cc\W+by", "cc0", "creative commons",
+MENTIONS = ("licens", "licenc", "copyright", "redistribut", r"permission (?:is|to use)\b", "deal in the software", "gpl", r"cc\W+by", "cc0", "creative commons",
             r"under\W+(?:the\W+)?(?:terms of\W+)?(?:the\W+)?(?:mit|isc|apache|mpl|epl|bsd)\b")
-_NUMBER = r"[0-9]++(?:\.[0-9]++)*+"
-_PART = re.compile(rf"{_NUMBER}|[^\W0-9]+|<\.\.\.>")
-_ARTICLES = ("the", "a", "an")
-
-
-def _wording(parts: list[str]) -> str:
-    """Expression for a template's parts in order; articles may be added or missing."""
-    out, before = "", None
-    for part in parts:
-        number = part[0].isdecimal()
-        if part == "<...>":
-            out += r"\W+(?:\w+\W+){0,30}?"
-        else:
-            if before and before != "<...>":
-                out += r"\W*" if number != before[0].isdecimal() else r"\W+(?:(?:the|an?)\W+)?"
-            out += f"({_NUMBER})" if number else re.escape(part)
-        before = part
-    return rf"{out}(?!-?\w)"
+_MENTION = re.compile("|".join(MENTIONS))
+_PART = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W0-9_]+|<\.\.\.>|\{\}")
+_ALIKE = {"licence": "license", "licenced": "licensed"}
+_IGNORED = ("the", "a", "an", "version", "v")
+#: What leads up to a license's name in a short notice.
+_INTRODUCED = re.compile(
+    r"(?:(?:this work is\W+)?(?:licen[sc]ed|released|distributed|published|available|provided|covered)\W+)?\bunder\W+(?:the\W+)?"
+    r"(?:terms(?: and conditions)? of\W+)?(?:(?:the|an?)\W+)?$|(?:\bspdx-)?\blicen[sc]e(?:-identifier)?[\"']?\s*[:=]\W*(?:the\W+)?$")
+_HEADING = re.compile(r"(?:^|\n)[^\w\n]*(?:the\s+)?$")
+_NUMBERED = re.compile(r"[\s,(#*/;-]*(?:(?:version|v)\b\.?\s*|v)?([0-9]+(?:\.[0-9]+)*)(?![0-9])")
+_LINE_END = re.compile(r"[^\w\n]*(?:\n|$)|,\s+[a-z0-9 ]+(?:\n|$)")
+
+#: Words on each side of a mention that are compressed with it, for short notices and for longer wording.
+SHORT_REACH, LONG_REACH = 12, 120
+#: Share of its own size that a longer wording has to save before it is compared word by word.
+LEAST_SAVING = 0.3
+#: One word in so many may differ from a longer wording.
+WORDS_A_DIFFERENCE = 8
+#: Words that a ``<...>`` in a wording may stand for.
+GAP_WORDS = 30
+
+
+def words_of(text: str) -> Words:
+    """Lower-cased words and numbers; articles and the word "version" do not count, "2" and "2.0" are the same."""
+    lowered = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]", lambda m: m.group().lower(), text)
+    out = Words(lowered, [], [], [])
+    for m in _PART.finditer(lowered):
+        word = m.group()
+        if word not in _IGNORED:
+            if word[0].isdecimal():
+                word = re.sub(r"(?:\.0+)+$", "", word)
+            elif word[-1] == "v" and lowered[m.end():m.end() + 1].isdecimal():
+                word = word[:-1]  # as in GPLv3
+            out.words.append(_ALIKE.get(word, word))
+            out.starts.append(m.start())
+            out.ends.append(m.end())
+    return out
+
+
+def _templates() -> tuple[Template, ...]:
+    made = []
+    for license, (versions, names, own) in LICENSES.items():
+        called = tuple(sorted((tuple(words_of(n).words) for n in names), key=len, reverse=True))
+        usual = " ".join(f"{lead} {' '.join(n)}" for n in called for lead in ("license", "spdx license identifier", "licensed under", "released under", "under terms of"))
+        made.append(Template(license, versions, called, (), usual))
+        made += [Template(license, versions, called, tuple(w), " ".join(x for x in w if x not in (GAP, VERSION))) for w in (words_of(t).words for t in own)]
+    return tuple(made)
 
 
-@lru_cache(maxsize=8)
-def _wordings(templates: tuple[tuple[str, tuple[str, ...]], ...]) -> list[tuple[frozenset[str], re.Pattern, list[tuple[str, str, list[str]]]]]:
-    """The words of each wording, its expression for lower-cased texts, and the (license, template, numbers) that are worded so."""
-    found: dict[str, tuple[frozenset[str], list[tuple[str, str, list[str]]]]] = {}
-    for name, texts in templates:
-        for template in texts:
-            parts = [p for p in _PART.findall(template.lower()) if p not in _ARTICLES]
-            words = frozenset(p for p in parts if p[0] != "<" and not p[0].isdecimal())
-            found.setdefault(_wording(parts), (words, []))[1].append((name, template, [p for p in parts if p[0].isdecimal()]))
-    return [(words, re.compile(worded), own) for worded, (words, own) in found.items()]
+TEMPLATES = _templates()
 
 
 @lru_cache(maxsize=1024)
@@ -119,60 +146,164 @@ def _compressor(template: str | None) -> zstandard.ZstdCompressor:
     if template is None:
         return zstandard.ZstdCompressor(level=9)
     raw = zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(level=9)
     return zstandard.ZstdCompressor(level=9, dict_data=raw)
 
 
-def saving(passage: str, template: str) -> float:
-    """Share of the passage's compressed size that the template saves."""
-    raw = passage.encode()
-    return 1 - len(_compressor(template).compress(raw)) / len(_compressor(None).compress(raw))
+@lru_cache(maxsize=1024)
+def _own_size(template: str) -> int:
+    return len(_compressor(None).compress(template.encode()))
 
 
-def _differences(wanted: list[str], got: tuple[str, ...]) -> list[str]:
-    return [f"{a} -> {b}" for a, b in zip(wanted, got, strict=True) if re.sub(r"(\.0+)+$", "", a) != re.sub(r"(\.0+)+$", "", b)]
+def ranked_templates(block: str, templates: tuple[Template, ...]) -> list[tuple[int, Template]]:
+    """The templates by the bytes that each saves in the block's compressed size, best first."""
+    raw = block.encode()
+    alone = len(_compressor(None).compress(raw))
+    return sorted(((alone - len(_compressor(t.raw).compress(raw)), t) for t in templates), key=lambda s: -s[0])
 
 
-def worded_notices(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[int, int, str, str, list[str]]]:
-    """Every place with a template's wording, in order: start, end, license, template and differing numbers.
+def aligned(wording: tuple[str, ...], words: list[str | None], fixed: frozenset[str]) -> tuple[int, int, list[tuple[str, str]]]:
+    """Where ``wording`` fits ``words`` with the fewest changes: begin, end and the pairs (wanted, found) that differ.
 
-    A notice whose numbers are no template's has the license's name without version. One that is part
-    of a longer notice is left out.
+    A changed ``fixed`` word counts a hundredfold. The version's place takes any number and is in the list too.
     """
-    lowered = text.lower() if len(text.lower()) == len(text) else re.sub("[A-Z]", lambda m: m.group().lower(), text)
-    found, present = [], set(_PART.findall(lowered))
-    for words, wording, own in _wordings(tuple(templates.items())):
-        for m in wording.finditer(lowered) if words <= present else ():
-            if not (m.start() and lowered[m.start() - 1].isalnum()):
-                name, template, numbers = min(own, key=lambda o: len(_differences(o[2], m.groups())))
-                differences = _differences(numbers, m.groups())
-                found.append((*m.span(), re.split("-[0-9]", name)[0] if differences else name, template, differences))
-    whole, reached = [], 0
-    for notice in sorted(found, key=lambda f: (f[0], -f[1], *f[2:])):
-        if notice[1] > reached or notice[:2] == whole[-1][:2]:
-            whole.append(notice)
-            reached = notice[1]
-    return whole
-
-
-def scan_text(text: str, templates: dict[str, tuple[str, ...]]) -> list[tuple[str, int, int, float, list[str]]]:
-    """All notices: license, start and end in code points, size saving and differences in wording."""
-    found, passages = [], []
-    for notice in worded_notices(text, templates):
-        if passages and notice[0] < passages[-1][0]:
-            passages[-1] = (max(passages[-1][0], notice[1]), [*passages[-1][1], notice])
+    n = len(words)
+    place = np.arange(n + 1)
+    found = np.array([w or "" for w in words], object)
+    number = np.array([w[:1].isdecimal() for w in found], bool)
+    cost = [np.zeros(n + 1, np.int64)]
+    for word in wording:
+        above = cost[-1]
+        if word == GAP:
+            row = above.copy()
+            for k in range(1, min(GAP_WORDS, n) + 1):
+                np.minimum(row[k:], above[:n + 1 - k], out=row[k:])
         else:
-            passages.append((notice[1], [notice]))
-    for end, notices in passages:
-        passage = text[notices[0][0]:end]
-        taken: list[tuple[int, int]] = []
-        for share, a, b, name, differences in sorted((-saving(passage, t), a, b, name, d) for a, b, name, t, d in notices):
-            if all(b <= x or y <= a for x, y in taken):
-                taken.append((a, b))
-                found.append((name, a, b, round(-share, 4), differences))
-    return sorted(found, key=lambda f: f[1:3])
-
-
-def scan_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, text: str = "text", key: str = "doc_id") -> DataFrame:
+            change = 100 if word in fixed or word == VERSION else 1
+            row = above + change
+            np.minimum(row[1:], above[:-1] + np.where(number if word == VERSION else found == word, 0, change), out=row[1:])
+            row = np.minimum.accumulate(row - place) + place
+        cost.append(row)
+    j = end = int(cost[-1].argmin())
+    differences = []
+    for i in range(len(wording), 0, -1):
+        word, above = wording[i - 1], cost[i - 1]
+        if word == GAP:
+            j -= next(k for k in range(j + 1) if above[j - k] == cost[i][j])
+            continue
+        change = 100 if word in fixed or word == VERSION else 1
+        while True:
+            same = j > 0 and (number[j - 1] if word == VERSION else found[j - 1] == word)
+            if j and cost[i][j] == above[j - 1] + (0 if same else change):
+                j -= 1
+                if not same or word == VERSION:
+                    differences.append((word, found[j]))
+                break
+            if cost[i][j] == above[j] + change:
+                differences.append((word, ""))
+                break
+            j -= 1
+            differences.append(("", found[j]))
+    return j, end, differences[::-1]
+
+
+class Notice(NamedTuple):
+    license: str
+    first: int
+    last: int
+    start: int
+    end: int
+    differences: list[str]
+    template: Template
+
+
+def _versioned(template: Template, version: str) -> tuple[str, list[str]]:
+    """The license with its version; one that does not exist is a difference."""
+    if not template.versions or not version:
+        return template.license, []
+    known = next((v for v in template.versions if re.sub(r"(?:\.0+)+$", "", v) == version), None)
+    return (f"{template.license}-{known}", []) if known else (template.license, [f"{template.versions[-1]} -> {version}"])
+
+
+def confirm_wording(text: Words, begin: int, end: int, template: Template) -> Notice | None:
+    """The place in a block that has a template's longer wording, if few enough words differ."""
+    fixed = frozenset(w for name in template.names for w in name if w in template.wording)
+    first, last, changes = aligned(template.wording, text.words[begin:end], fixed)
+    version = next((b for a, b in changes if a == VERSION), "")
+    changes = [(a, b) for a, b in changes if a != VERSION]
+    if first == last or len(changes) > len(template.wording) // WORDS_A_DIFFERENCE or any(a in fixed for a, _ in changes):
+        return None
+    license, other = _versioned(template, version)
+    first, last = begin + first, begin + last
+    return Notice(license, first, last, text.starts[first], text.ends[last - 1], [*(f"{a} -> {b}".strip() for a, b in changes), *other], template)
+
+
+def confirm_name(text: Words, begin: int, end: int, template: Template) -> Notice | None:
+    """The first place in a block where a template's name is introduced as the license or stands on a line of its own."""
+    for first in range(begin, end):
+        for name in template.names:
+            last = first + len(name)
+            if text.words[first] != name[0] or tuple(text.words[first:last]) != name:
+                continue
+            start, stop = text.starts[first], text.ends[last - 1]
+            if text.text[stop - 1] == "v" and name[-1][-1] != "v":
+                stop -= 1
+            numbered = _NUMBERED.match(text.text, stop) if template.versions else None
+            version = re.sub(r"(?:\.0+)+$", "", numbered[1]) if numbered else ""
+            stop = numbered.end() if numbered else stop
+            before = text.text[max(0, start - 80):start]
+            lead = _INTRODUCED.search(before)
+            heading = "license" in name and _HEADING.search(before if start <= 80 else f"x{before}") and _LINE_END.match(text.text, stop)
+            if (lead or heading) and not re.match(r"-?[^\W0-9]", re.sub(r"^-(?:only|or-later)\b", "", text.text[stop:stop + 10])):
+                license, other = _versioned(template, version)
+                start -= len(before) - lead.start() if lead else 0
+                while last < len(text.words) and text.ends[last] <= stop:
+                    last += 1
+                while first and text.starts[first - 1] >= start:
+                    first -= 1
+                return Notice(license, first, last, start, stop, other, template)
+    return None
+
+
+def _blocks(mentions: list[int], n: int, reach: int) -> Iterator[tuple[int, int]]:
+    """Ranges of words around mentions; near mentions share one."""
+    at = 0
+    while at < len(mentions):
+        first = last = mentions[at]
+        while at < len(mentions) and mentions[at] <= first + reach:
+            last = mentions[at]
+            at += 1
+        yield max(0, first - reach), min(n, last + reach + 1)
+
+
+def scan_text(text: str, templates: tuple[Template, ...] = TEMPLATES) -> list[tuple[str, int, int, float, list[str]]]:
+    """All notices: license, start and end in code points, share of the notice's compressed size saved, and changed words."""
+    words = words_of(text)
+    mentions = sorted({int(np.searchsorted(words.ends, m.start(), "right")) for m in _MENTION.finditer(words.text)}) if words.words else []
+    found: list[Notice] = []
+    for long, reach, confirm in ((True, LONG_REACH, confirm_wording), (False, SHORT_REACH, confirm_name)):
+        own = tuple(t for t in templates if bool(t.wording) == long)
+        open_mentions = [m for m in mentions if m < len(words.words) and words.words[m] is not None]
+        for begin, end in _blocks(open_mentions, len(words.words), reach):
+            while True:  # ends when nothing more is confirmed; what is found leaves the block
+                ranked = ranked_templates(" ".join(w for w in words.words[begin:end] if w), own)
+                likely = [(s, t) for s, t in ranked if not long or s >= LEAST_SAVING * _own_size(t.raw)]
+                confirmed = [(n.last - n.first - 4 * len(n.differences), s, n) for s, t in likely if (n := confirm(words, begin, end, t))]
+                if not confirmed:
+                    break
+                best = max(confirmed, key=lambda c: c[:2])[2]
+                found.append(best)
+                words.words[best.first:best.last] = [None] * (best.last - best.first)
+    return [(n.license, n.start, n.end, saving(text[n.start:n.end], n.template), n.differences) for n in sorted(found, key=lambda n: n.start)]
+
+
+def saving(notice: str, template: Template) -> float:
+    """Share of a notice's compressed size that a template saves."""
+    raw = " ".join(words_of(notice).words).encode()
+    return round(1 - len(_compressor(template.raw).compress(raw)) / len(_compressor(None).compress(raw)), 4)
+
+
+def scan_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per license notice: the key, ``license``, ``start``, ``end``, ``notice``, ``saving`` and ``differences``.
 
     Only texts that mention licensing leave the JVM. Null, empty and unlicensed texts give no row;
