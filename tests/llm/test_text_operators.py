@@ -114,16 +114,19 @@ def test_scores_follow_the_pair_counts_whatever_fits_the_filter(docs, filter_byt
     training = [tokens[r.doc_id] for r in docs.select("doc_id").collect() if r.doc_id % 5 != 1]
     words = Counter(w for own in training for w in own[1:])
     pairs = Counter(p for own in training for p in zip(own, own[1:]))
-    rounded = lambda n: 1.5 * 2 ** (n.bit_length() - 1) - 0.5 if n else 0.0
+    rounded = lambda n: float(ngram_scores.LEVEL_COUNTS[ngram_scores.levels_of(np.array([n]))[0]])
+    assert all(abs(rounded(n) - n) <= 0.031 * n for n in range(5000)) and all(rounded(n) == n for n in range(17))
     space = words.total() + 0.5 * (len(words) + 1)
-    plain = lambda a, b: ((min(rounded(pairs[a, b]), rounded(words[a])) + ngram_scores.SMOOTHING * (rounded(words[b]) + 0.5) / space)
-                          / (rounded(words[a]) + ngram_scores.SMOOTHING))
+    plain = lambda a, b: ((min(rounded(pairs[a, b]), words[a]) + ngram_scores.SMOOTHING * (words[b] + 0.5) / space)
+                          / (words[a] + ngram_scores.SMOOTHING))
+    for history in [None, "word", "one", *list(words)[:20]]:
+        assert math.isclose(sum(plain(history, w) for w in [*words, "unseen"]), 1, abs_tol=0.01)
     got = {r.doc_id: r.score for r in ngram_scores.score_texts(docs, F.col("doc_id") % 5 == 1, filter_bytes=filter_bytes).collect()}
     right = {i: sum(math.log10(plain(a, b)) for a, b in zip(own, own[1:])) for i, own in tokens.items()}
     assert got.keys() == right.keys()
-    # The filter takes a few n-grams for others.
-    assert all(math.isclose(got[i], right[i], rel_tol=0.05) for i in right)
-    assert np.mean([math.isclose(got[i], right[i], rel_tol=1e-9) for i in right]) > 0.5
+    # The filter takes one in a thousand pairs for another.
+    assert np.mean([math.isclose(got[i], right[i], rel_tol=1e-9) for i in right]) > 0.95
+    assert math.isclose(sum(got.values()), sum(right.values()), rel_tol=1e-3)
 
 
 def test_base_scores_equal_exact_counts(docs):
@@ -142,15 +145,17 @@ def test_base_scores_equal_exact_counts(docs):
 
 def test_filter_gives_every_count_its_level():
     rng = np.random.default_rng(1)
-    grams = np.unique(rng.integers(0, 1 << 54, 5000, dtype=np.uint64))
+    grams = np.unique(rng.integers(0, 1 << 52, 5000, dtype=np.uint64))
     counts = rng.zipf(1.5, len(grams)).clip(1, 10**6)
-    words = ngram_scores.filter_slice(grams, ngram_scores.levels_of(counts))
-    begins = np.concatenate([[0], np.full(1 << ngram_scores.SLICE_BITS, len(words))])
-    held = ngram_scores.CountFilter(words, begins, np.ones(len(begins), bool))
-    found = held.counts(grams)
-    right = ngram_scores.LEVEL_COUNTS[ngram_scores.levels_of(counts)]
-    assert (found >= right).all() and (found == right).mean() > 0.95
-    assert (held.counts(grams + np.uint64(1)) > 0).mean() < 0.05
+    levels = ngram_scores.levels_of(counts)
+    every, times = np.unique(levels, return_counts=True)
+    held = ngram_scores.CountFilter.sized(np.zeros(len(every), np.int64), every, times, 1 << 30)
+    held.words = np.zeros(held.begins[-1], np.uint64)
+    for half in (slice(0, 2000), slice(2000, None)):  # filled in parts, as tasks do
+        held.fill(held.words, grams[half], levels[half])
+    found, right = held.counts(grams), ngram_scores.LEVEL_COUNTS[levels]
+    assert (found >= right).all() and (found == right).mean() > 0.995
+    assert (held.counts(grams + np.uint64(1)) > 0).mean() < 0.004
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):

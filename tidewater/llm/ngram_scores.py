@@ -1,9 +1,10 @@
 """Language-model scores from a log-frequency Bloom filter of n-gram counts.
 
-Counts of single words and word pairs over the training texts are rounded to powers of two; an
-n-gram of level q is put into the filter q times, once for each level up to its own. The filter is
-built in slices by the tasks that count, put together and broadcast. A lookup asks for level 1, 2,
-3... until one is missing, and the smoothed probabilities come from those levels.
+Counts of single words and word pairs over the training texts are rounded to levels that widen with the
+count; an n-gram of level q is put into the filter q times, once for each level up to its own. The filter is
+filled in slices by the tasks that read the counts, put together and broadcast. A lookup asks for level 1, 2,
+3... until one is missing, and the smoothed probabilities come from those levels and from the exact counts of
+common words.
 
 The filter's size is bounded. N-grams too rare to fit stay in a table on shared storage: tokens whose
 probability may depend on one of them are joined with it. So the scores do not depend on the bound.
@@ -30,10 +31,11 @@ END = np.uint64(0x1D872B41C3A5E96F)
 _PAIR, _LEVEL = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 
 #: The filter is built in this many slices, chosen by an n-gram's top bits.
-SLICE_BITS = 10
-BITS_PER_ENTRY, PROBED_BITS = 12, 5
+SLICE_BITS = 12
+#: Each entry sets three bits in each of two words; about one absent entry in a thousand is taken for present.
+BITS_PER_ENTRY, PROBED_WORDS, PROBED_BITS = 16, 2, 3
 #: Bound of the broadcast filter. The counts of n-grams that do not fit, the rarest of each slice, are joined.
-MAX_FILTER_BYTES = 128 << 20
+MAX_FILTER_BYTES = 192 << 20
 #: Bound of the broadcast table of exact counts; the counts of rarer words are joined.
 MAX_COMMON_WORDS = 1 << 20
 #: Weight of the single-word probability in words of history.
@@ -58,48 +60,63 @@ def pairs_of(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return scrambled(before * _PAIR + tokens)
 
 
+#: The lowest count of each level: counts up to 16 have their own, then every level is 6 % wider than the last.
+LEVEL_STARTS = np.unique(np.concatenate([np.arange(17), np.ceil(16 * 1.06 ** np.arange(1, 700)).astype(np.int64)]))
+#: The middle of the counts that share a level; level 0 is for none.
+LEVEL_COUNTS = (LEVEL_STARTS + np.append(LEVEL_STARTS[1:] - 1, LEVEL_STARTS[-1])) / 2
+
+
 def levels_of(counts: np.ndarray) -> np.ndarray:
-    """1 for a count of 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
-    return np.frexp(counts.astype(np.float64))[1].astype(np.int64)
+    return np.searchsorted(LEVEL_STARTS, counts, "right") - 1
 
 
-#: The middle of the counts that share a level; 0 for none.
-LEVEL_COUNTS = np.array([0.0, *(1.5 * 2.0**q - 0.5 for q in range(63))])
+def level_of(count: Column) -> Column:
+    """The same as a column expression."""
+    higher = F.array(*(F.lit(int(n)) for n in LEVEL_STARTS[17:]))
+    return F.when(count <= 16, count.cast("int")).otherwise(16 + F.size(F.filter(higher, lambda start: start <= count)))
 
 
-def _entry(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the slice and the bits in it that stand for an n-gram at a level."""
+def _entry(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of the slice and the bits in them that stand for an n-gram at a level."""
     with np.errstate(over="ignore"):
         mixed = scrambled(grams + np.asarray(level, np.uint64) * _LEVEL)
-    mask = np.zeros(len(grams), np.uint64)
-    for n in range(PROBED_BITS):
-        mask |= np.uint64(1) << ((mixed >> np.uint64(6 * n)) & np.uint64(63))
-    return ((mixed >> np.uint64(32)) * sizes) >> np.uint64(32), mask
-
-
-def lowest_level(levels: np.ndarray, most_words: int) -> int:
-    """The lowest level from which on all n-grams of a slice fit into that many words of filter."""
-    entries = np.bincount(levels, minlength=2) * np.arange(max(2, levels.max(initial=0) + 1))
-    fits = np.cumsum(entries[::-1])[::-1] * BITS_PER_ENTRY <= most_words * 64
-    return max(1, int(np.argmax(fits)) if fits.any() else len(fits))
-
-
-def filter_slice(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The filter's 64-bit words for distinct n-grams of one slice."""
-    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        at, mask = _entry(grams[levels >= level], level, np.uint64(len(words)))
-        np.bitwise_or.at(words, at.astype(np.int64), mask)
-    return words
+        for _ in range(PROBED_WORDS):
+            mask = np.zeros(len(grams), np.uint64)
+            for n in range(PROBED_BITS):
+                mask |= np.uint64(1) << ((mixed >> np.uint64(6 * n)) & np.uint64(63))
+            yield ((mixed >> np.uint64(32)) * sizes) >> np.uint64(32), mask
+            mixed = scrambled(mixed + _LEVEL)
 
 
 @dataclass
 class CountFilter:
-    """All slices behind each other, where each begins, and which of them hold all their n-grams."""
+    """All slices behind each other, where each begins, and the lowest level of which each holds the n-grams."""
 
     words: np.ndarray
     begins: np.ndarray
-    whole: np.ndarray
+    lowest: np.ndarray
+
+    @classmethod
+    def sized(cls, slices: np.ndarray, levels: np.ndarray, grams: np.ndarray, most_words: int) -> CountFilter:
+        """An empty filter for so many ``grams`` of each slice and level; a slice's rarest are left out beyond ``most_words``."""
+        entries = np.zeros((1 << SLICE_BITS, len(LEVEL_STARTS) + 1), np.int64)
+        entries[slices, levels] = grams * levels
+        held = np.cumsum(entries[:, ::-1], axis=1)[:, ::-1]
+        lowest = np.maximum(1, (held * BITS_PER_ENTRY > most_words * 64).sum(axis=1))
+        words = held[np.arange(len(held)), lowest] * BITS_PER_ENTRY // 64 + 1
+        begins = np.concatenate([[0], np.cumsum(words)])
+        return cls(np.zeros(0, np.uint64), begins, lowest)
+
+    def fill(self, words: np.ndarray, grams: np.ndarray, levels: np.ndarray) -> None:
+        """Put distinct n-grams into ``words``, which has the filter's size."""
+        part = (grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)
+        begin, size = self.begins[part], np.diff(self.begins)[part].astype(np.uint64)
+        left, level = np.flatnonzero(levels >= self.lowest[part]), 1
+        while len(left):
+            for at, mask in _entry(grams[left], level, size[left]):
+                np.bitwise_or.at(words, begin[left] + at.astype(np.int64), mask)
+            level += 1
+            left = left[levels[left] >= level]
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Rounded counts by repeated lookups: up a level as long as the last one was found."""
@@ -108,16 +125,18 @@ class CountFilter:
         levels = np.zeros(len(grams), np.int64)
         left = np.flatnonzero(size)
         level = 1
-        while len(left) and level < 63:
-            at, mask = _entry(grams[left], level, size[left])
-            left = left[(self.words[begin[left] + at.astype(np.int64)] & mask) == mask]
+        while len(left) and level < len(LEVEL_STARTS):
+            found = np.ones(len(left), bool)
+            for at, mask in _entry(grams[left], level, size[left]):
+                found &= (self.words[begin[left] + at.astype(np.int64)] & mask) == mask
+            left = left[found]
             levels[left] = level
             level += 1
         return LEVEL_COUNTS[levels]
 
     def unsure(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Whether an n-gram that was not found may be one of those left out."""
-        return (counts == 0) & ~self.whole[(grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)]
+        return (counts == 0) & (self.lowest[(grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)] > 1)
 
 
 def _counted(batches: Iterator[pa.RecordBatch], pairs: bool) -> Iterator[pa.RecordBatch]:
@@ -144,40 +163,35 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def count_filter(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> tuple[CountFilter, DataFrame]:
-    """Log-frequency filter of the words and word pairs of a one-column table of texts, and the counts (``gram``, ``n``) left out."""
-    most_words = max(1, max_bytes // 8 >> SLICE_BITS)
-    schema = pa.schema({"part": pa.int32(), "whole": pa.bool_(), "words": pa.binary(), "gram": pa.int64(), "n": pa.int64()})
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(b.column(0).to_numpy(zero_copy_only=False), b.column(1).to_numpy(zero_copy_only=False)) for b in batches]
-        if not got:
-            return
-        grams = np.concatenate([g for g, _ in got]).view(np.uint64)
-        counts = np.concatenate([n for _, n in got])
-        del got
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])[:len(grams)])
-        grams, counts = grams[first], np.add.reduceat(counts, first) if len(first) else counts
-        edges = np.flatnonzero(np.diff(grams >> np.uint64(64 - SLICE_BITS), prepend=np.uint64(1 << SLICE_BITS)))
-        for a, b in zip(edges, [*edges[1:], len(grams)], strict=True):
-            levels = levels_of(counts[a:b])
-            held = levels >= lowest_level(levels, most_words)
-            words = filter_slice(grams[a:b][held], levels[held])
-            yield pa.RecordBatch.from_pylist([{"part": int(grams[a]) >> (64 - SLICE_BITS), "whole": bool(held.all()),
-                                               "words": words.astype("<u8").tobytes()}], schema)
-            left = _gram_rows(grams[a:b][~held], counts[a:b][~held])
-            yield pa.RecordBatch.from_arrays([*(pa.nulls(len(left), f.type) for f in list(schema)[:3]), *left.columns], schema=schema)
+    """Log-frequency filter of the words and word pairs of a one-column table of texts, and the rounded counts (``gram``, ``n``) left out.
 
+    The counts are added up and stored by slice. How many n-grams a slice has of each level gives the size of its
+    part, which the tasks then fill as they read; so no task holds more than a batch of counts and its slices.
+    """
     rows = texts.mapInArrow(lambda batches: _counted(batches, pairs=True), "gram long, n long")
-    built = stored(rows.repartition(F.shiftrightunsigned("gram", 64 - SLICE_BITS))
-                   .mapInArrow(build, "part int, whole boolean, words binary, gram long, n long"), "pair-counts")
-    parts = built.where(F.col("part").isNotNull()).select("part", "whole", "words").toArrow()
-    slices, whole = [np.zeros(0, np.uint64)] * (1 << SLICE_BITS), np.ones(1 << SLICE_BITS, bool)
-    for part, all_held, words in zip(parts["part"].to_pylist(), parts["whole"].to_pylist(), parts["words"], strict=True):
-        slices[part], whole[part] = np.frombuffer(words.as_buffer(), "<u8"), all_held
-    begins = np.concatenate([[0], np.cumsum([len(s) for s in slices])])
-    return CountFilter(np.concatenate(slices), begins, whole), built.where(F.col("gram").isNotNull()).select("gram", "n")
+    part = F.shiftrightunsigned("gram", 64 - SLICE_BITS).cast("int")
+    counts = stored(rows.withColumn("part", part).repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n")), "pair-counts")
+    sizes = counts.groupBy("part", "n").agg(F.count(F.lit(1)).alias("grams")).groupBy("part", level_of(F.col("n")).alias("level")).agg(F.sum("grams")).toArrow()
+    empty = CountFilter.sized(*(c.to_numpy() for c in sizes.columns), most_words=max(1, max_bytes // 8 >> SLICE_BITS))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, seen = np.zeros(empty.begins[-1], np.uint64), np.zeros(1 << SLICE_BITS, bool)  # takes memory only where it is written
+        for batch in batches:
+            parts, grams, n = (c.to_numpy() for c in batch.columns)
+            empty.fill(words, grams.view(np.uint64), levels_of(n))
+            seen[parts] = True
+        for at in np.flatnonzero(seen).tolist():
+            own = words[empty.begins[at]:empty.begins[at + 1]].astype("<u8").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([own], pa.binary())], ["part", "words"])
+
+    filled = np.zeros(empty.begins[-1], np.uint64)
+    for batch in counts.select("part", "gram", "n").mapInArrow(fill, "part int, words binary").toArrow().to_batches():
+        for at, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            filled[empty.begins[at]:empty.begins[at + 1]] |= np.frombuffer(words.as_buffer(), "<u8")
+    lowest = F.get(F.array(*(F.lit(int(n)) for n in empty.lowest)), F.col("part")) if (empty.lowest > 1).any() else F.lit(1)
+    left_out = counts.withColumn("level", level_of(F.col("n"))).where(F.col("level") < lowest)
+    rounded = F.get(F.array(*(F.lit(float(n)) for n in LEVEL_COUNTS)), F.col("level"))
+    return CountFilter(filled, empty.begins, empty.lowest), left_out.select("gram", rounded.alias("n"))
 
 
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +210,10 @@ def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def smoothed(both, before, word, space: float, least=np.minimum):
-    """Probability of a word after another one, from the rounded counts of the pair and of the two words."""
+    """Probability of a word after another one, from the rounded count of the pair and the counts of the two words.
+
+    A word's pairs add up to its own count but for rounding, so its probabilities add up to one.
+    """
     return (least(both, before) + SMOOTHING * (word + 0.5) / space) / (before + SMOOTHING)
 
 
@@ -205,7 +222,7 @@ def _late_scores(waiting: DataFrame, left_out: DataFrame, space: float) -> DataF
 
     A word's hash is null if its count is known; the pair's then takes its place in the join, which spreads these rows.
     """
-    found = left_out.select(F.col("gram").alias("_gram"), (1.5 * F.pow(F.lit(2.0), F.length(F.bin("n")) - 1) - 0.5).alias("_n"))
+    found = left_out.select(F.col("gram").alias("_gram"), F.col("n").alias("_n"))
     for gram in ("pair", "before", "word"):
         count = f"{gram}_n"
         waiting = (waiting.join(found, F.coalesce(gram, "pair") == F.col("_gram"), "left")
@@ -242,13 +259,16 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
                 at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
                 known = common[at] == words if len(common) else np.zeros(len(words), bool)
                 exact = np.where(known, common_counts[at], 0) if len(common) else np.zeros(len(words))
-                rough = grams.counts(words)
+                rough = np.where(known, exact, grams.counts(words))
                 previous = np.roll(place, 1)  # an end token, like the last one, stands before each first word
                 pairs = pairs_of(before, tokens)
-                both = grams.counts(pairs)
-                chance = smoothed(both, rough[previous], rough[place], space)
                 unsure = grams.unsure(words, rough)
-                waits = grams.unsure(pairs, both) | unsure[previous] | unsure[place]
+                seen = (rough > 0) | unsure
+                asked = seen[previous] & seen[place]  # an unseen word has no pairs
+                both = np.zeros(len(pairs))
+                both[asked] = grams.counts(pairs[asked])
+                chance = smoothed(both, rough[previous], rough[place], space)
+                waits = asked & grams.unsure(pairs, both) | unsure[previous] | unsure[place]
                 at_before, at_word = previous[waits], place[waits]
                 waiting = pa.StructArray.from_arrays(
                     [pa.array(pairs[waits].view(np.int64)), pa.array(words[at_before].view(np.int64), mask=~unsure[at_before]),
