@@ -115,7 +115,7 @@ def test_scores_follow_the_pair_counts_whatever_fits_the_filter(docs, filter_byt
     words = Counter(w for own in training for w in own[1:])
     pairs = Counter(p for own in training for p in zip(own, own[1:]))
     rounded = lambda n: float(ngram_scores.LEVEL_COUNTS[ngram_scores.levels_of(np.array([n]))[0]])
-    assert all(abs(rounded(n) - n) <= 0.031 * n for n in range(5000)) and all(rounded(n) == n for n in range(17))
+    assert all(abs(rounded(n) - n) <= 0.08 * n for n in range(5000)) and all(rounded(n) == n for n in range(7))
     space = words.total() + 0.5 * (len(words) + 1)
     plain = lambda a, b: ((min(rounded(pairs[a, b]), words[a]) + ngram_scores.SMOOTHING * (words[b] + 0.5) / space)
                           / (words[a] + ngram_scores.SMOOTHING))
@@ -148,16 +148,22 @@ def test_filter_gives_every_count_its_level():
     grams = np.unique(rng.integers(0, 1 << 52, 5000, dtype=np.uint64))
     counts = rng.zipf(1.5, len(grams)).clip(1, 10**6)
     levels = ngram_scores.levels_of(counts)
-    every, times = np.unique(levels, return_counts=True)
-    held = ngram_scores.CountFilter.sized(np.zeros(len(every), np.int64), every, times, 1 << 30)
-    held.words = np.zeros(held.begins[-1], np.uint64)
-    for half in (slice(0, 2000), slice(2000, None)):  # filled in parts, as tasks do
-        held.fill(held.words, grams[half], levels[half])
+    words = ngram_scores.filter_slice(grams, levels)
+    held = ngram_scores.CountFilter(words, np.array([0, len(words)]), np.ones(1, np.int64))
     found, right = held.counts(grams), ngram_scores.LEVEL_COUNTS[levels]
     assert (found >= right).all() and (found == right).mean() > 0.995
     assert (held.counts(grams + np.uint64(1)) > 0).mean() < 0.004
 
 
+def test_a_full_slice_leaves_out_whole_levels():
+    levels = np.sort(np.random.default_rng(3).integers(1, 9, 1000))[::-1]
+    grams = np.arange(1000, dtype=np.uint64)
+    builder = ngram_scores.SliceBuilder(300)
+    left = np.concatenate([builder.add(grams[i:i + 90], levels[i:i + 90])[0] for i in range(0, 1000, 90)])
+    assert sorted([*left, *builder.grams]) == grams.tolist() and set(levels[left.astype(int)]) == set(range(1, builder.lowest))
+    assert builder.levels.sum() <= 300 * 64 / ngram_scores.BITS_PER_ENTRY < builder.levels.sum() + levels[levels == builder.lowest - 1].sum()
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, "w " * (20 + i % 90), None, "abc"[i % 3] if i % 7 else None, "x") for i in range(3000)] + [(9999, None, None, "a", "x")]
     docs = spark.createDataFrame(rows, DOCS)

@@ -60,8 +60,8 @@ def pairs_of(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return scrambled(before * _PAIR + tokens)
 
 
-#: The lowest count of each level: counts up to 16 have their own, then every level is 6 % wider than the last.
-LEVEL_STARTS = np.unique(np.concatenate([np.arange(17), np.ceil(16 * 1.06 ** np.arange(1, 700)).astype(np.int64)]))
+#: The lowest count of each level: counts up to 6 have their own, then every level is 15 % wider than the last.
+LEVEL_STARTS = np.unique(np.concatenate([np.arange(8), np.ceil(7 * 1.15 ** np.arange(1, 290)).astype(np.int64)]))
 #: The middle of the counts that share a level; level 0 is for none.
 LEVEL_COUNTS = (LEVEL_STARTS + np.append(LEVEL_STARTS[1:] - 1, LEVEL_STARTS[-1])) / 2
 
@@ -70,12 +70,6 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(LEVEL_STARTS, counts, "right") - 1
 
 
-def level_of(count: Column) -> Column:
-    """The same as a column expression."""
-    higher = F.array(*(F.lit(int(n)) for n in LEVEL_STARTS[17:]))
-    return F.when(count <= 16, count.cast("int")).otherwise(16 + F.size(F.filter(higher, lambda start: start <= count)))
-
-
 def _entry(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words of the slice and the bits in them that stand for an n-gram at a level."""
     with np.errstate(over="ignore"):
@@ -88,6 +82,42 @@ def _entry(grams: np.ndarray, level: int | np.ndarray, sizes: np.ndarray) -> Ite
             mixed = scrambled(mixed + _LEVEL)
 
 
+def filter_slice(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The filter's 64-bit words for distinct n-grams of one slice."""
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    left, level = np.arange(len(grams)), 1
+    while len(left):
+        for at, mask in _entry(grams[left], level, np.uint64(len(words))):
+            np.bitwise_or.at(words, at.astype(np.int64), mask)
+        level += 1
+        left = left[levels[left] >= level]
+    return words
+
+
+class SliceBuilder:
+    """Takes the n-grams of one slice, the most frequent first, until its part of the filter is full.
+
+    It holds no more than fit there; the others, from a whole level downwards, are handed back.
+    """
+
+    def __init__(self, most_words: int):
+        self.most = most_words * 64 // BITS_PER_ENTRY
+        self.grams, self.levels = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.lowest = 1
+
+    def add(self, grams: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take more n-grams, none more frequent than those before; returns what does not fit."""
+        if self.lowest > 1:
+            return grams, levels
+        grams, levels = np.append(self.grams, grams), np.append(self.levels, levels)
+        over = np.cumsum(levels) > self.most
+        if over.any():
+            self.lowest = int(levels[over.argmax()]) + 1
+        held = levels >= self.lowest
+        self.grams, self.levels = grams[held], levels[held]
+        return grams[~held], levels[~held]
+
+
 @dataclass
 class CountFilter:
     """All slices behind each other, where each begins, and the lowest level of which each holds the n-grams."""
@@ -96,28 +126,6 @@ class CountFilter:
     begins: np.ndarray
     lowest: np.ndarray
 
-    @classmethod
-    def sized(cls, slices: np.ndarray, levels: np.ndarray, grams: np.ndarray, most_words: int) -> CountFilter:
-        """An empty filter for so many ``grams`` of each slice and level; a slice's rarest are left out beyond ``most_words``."""
-        entries = np.zeros((1 << SLICE_BITS, len(LEVEL_STARTS) + 1), np.int64)
-        entries[slices, levels] = grams * levels
-        held = np.cumsum(entries[:, ::-1], axis=1)[:, ::-1]
-        lowest = np.maximum(1, (held * BITS_PER_ENTRY > most_words * 64).sum(axis=1))
-        words = held[np.arange(len(held)), lowest] * BITS_PER_ENTRY // 64 + 1
-        begins = np.concatenate([[0], np.cumsum(words)])
-        return cls(np.zeros(0, np.uint64), begins, lowest)
-
-    def fill(self, words: np.ndarray, grams: np.ndarray, levels: np.ndarray) -> None:
-        """Put distinct n-grams into ``words``, which has the filter's size."""
-        part = (grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)
-        begin, size = self.begins[part], np.diff(self.begins)[part].astype(np.uint64)
-        left, level = np.flatnonzero(levels >= self.lowest[part]), 1
-        while len(left):
-            for at, mask in _entry(grams[left], level, size[left]):
-                np.bitwise_or.at(words, begin[left] + at.astype(np.int64), mask)
-            level += 1
-            left = left[levels[left] >= level]
-
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Rounded counts by repeated lookups: up a level as long as the last one was found."""
         part = (grams >> np.uint64(64 - SLICE_BITS)).astype(np.int64)
@@ -165,33 +173,42 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def count_filter(texts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> tuple[CountFilter, DataFrame]:
     """Log-frequency filter of the words and word pairs of a one-column table of texts, and the rounded counts (``gram``, ``n``) left out.
 
-    The counts are added up and stored by slice. How many n-grams a slice has of each level gives the size of its
-    part, which the tasks then fill as they read; so no task holds more than a batch of counts and its slices.
+    Spark adds up the counts and sorts them by slice, the highest first, so a task holds one slice's part of the filter.
     """
-    rows = texts.mapInArrow(lambda batches: _counted(batches, pairs=True), "gram long, n long")
-    part = F.shiftrightunsigned("gram", 64 - SLICE_BITS).cast("int")
-    counts = stored(rows.withColumn("part", part).repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n")), "pair-counts")
-    sizes = counts.groupBy("part", "n").agg(F.count(F.lit(1)).alias("grams")).groupBy("part", level_of(F.col("n")).alias("level")).agg(F.sum("grams")).toArrow()
-    empty = CountFilter.sized(*(c.to_numpy() for c in sizes.columns), most_words=max(1, max_bytes // 8 >> SLICE_BITS))
+    most_words = max(1, max_bytes // 8 >> SLICE_BITS)
+    schema = pa.schema({"part": pa.int32(), "lowest": pa.int32(), "words": pa.binary(), "gram": pa.int64(), "n": pa.float64()})
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = np.zeros(empty.begins[-1], np.uint64), np.zeros(1 << SLICE_BITS, bool)  # takes memory only where it is written
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, builder = None, SliceBuilder(most_words)
+        done = lambda: pa.RecordBatch.from_pylist([{"part": part, "lowest": builder.lowest, "words": filter_slice(
+            builder.grams, builder.levels).astype("<u8").tobytes()}], schema)
         for batch in batches:
             parts, grams, n = (c.to_numpy() for c in batch.columns)
-            empty.fill(words, grams.view(np.uint64), levels_of(n))
-            seen[parts] = True
-        for at in np.flatnonzero(seen).tolist():
-            own = words[empty.begins[at]:empty.begins[at + 1]].astype("<u8").tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([own], pa.binary())], ["part", "words"])
-
-    filled = np.zeros(empty.begins[-1], np.uint64)
-    for batch in counts.select("part", "gram", "n").mapInArrow(fill, "part int, words binary").toArrow().to_batches():
-        for at, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            filled[empty.begins[at]:empty.begins[at + 1]] |= np.frombuffer(words.as_buffer(), "<u8")
-    lowest = F.get(F.array(*(F.lit(int(n)) for n in empty.lowest)), F.col("part")) if (empty.lowest > 1).any() else F.lit(1)
-    left_out = counts.withColumn("level", level_of(F.col("n"))).where(F.col("level") < lowest)
-    rounded = F.get(F.array(*(F.lit(float(n)) for n in LEVEL_COUNTS)), F.col("level"))
-    return CountFilter(filled, empty.begins, empty.lowest), left_out.select("gram", rounded.alias("n"))
+            levels = levels_of(n)
+            edges = np.flatnonzero(np.diff(parts, prepend=-1))
+            for a, b in zip(edges, [*edges[1:], len(parts)], strict=True):
+                if parts[a] != part:
+                    if part is not None:
+                        yield done()
+                    part, builder = int(parts[a]), SliceBuilder(most_words)
+                left, rough = builder.add(grams[a:b].view(np.uint64), levels[a:b])
+                if len(left):
+                    yield pa.RecordBatch.from_arrays([*(pa.nulls(len(left), f.type) for f in list(schema)[:3]), pa.array(left.view(np.int64)),
+                                                      pa.array(LEVEL_COUNTS[rough])], schema=schema)
+        if part is not None:
+            yield done()
+
+    rows = texts.mapInArrow(lambda batches: _counted(batches, pairs=True), "gram long, n long")
+    part = F.shiftrightunsigned("gram", 64 - SLICE_BITS).cast("int")
+    counts = rows.withColumn("part", part).repartition("part").groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    built = stored(counts.sortWithinPartitions("part", F.desc("n")).mapInArrow(
+        build, "part int, lowest int, words binary, gram long, n double"), "pair-counts")
+    slices, lowest = [np.zeros(0, np.uint64)] * (1 << SLICE_BITS), np.ones(1 << SLICE_BITS, np.int64)
+    held = built.where(F.col("part").isNotNull()).select("part", "lowest", "words").toArrow()
+    for at, least, words in zip(held["part"].to_pylist(), held["lowest"].to_pylist(), held["words"], strict=True):
+        slices[at], lowest[at] = np.frombuffer(words.as_buffer(), "<u8"), least
+    begins = np.concatenate([[0], np.cumsum([len(words) for words in slices])])
+    return CountFilter(np.concatenate(slices), begins, lowest), built.where(F.col("gram").isNotNull()).select("gram", "n")
 
 
 def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -259,14 +276,16 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", key: str
                 at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
                 known = common[at] == words if len(common) else np.zeros(len(words), bool)
                 exact = np.where(known, common_counts[at], 0) if len(common) else np.zeros(len(words))
-                rough = np.where(known, exact, grams.counts(words))
+                rough = exact.astype(float)
+                rough[~known] = grams.counts(words[~known])
                 previous = np.roll(place, 1)  # an end token, like the last one, stands before each first word
                 pairs = pairs_of(before, tokens)
                 unsure = grams.unsure(words, rough)
                 seen = (rough > 0) | unsure
                 asked = seen[previous] & seen[place]  # an unseen word has no pairs
                 both = np.zeros(len(pairs))
-                both[asked] = grams.counts(pairs[asked])
+                at_pair, distinct = pd.factorize(pairs[asked])
+                both[asked] = grams.counts(distinct)[at_pair]
                 chance = smoothed(both, rough[previous], rough[place], space)
                 waits = asked & grams.unsure(pairs, both) | unsure[previous] | unsure[place]
                 at_before, at_word = previous[waits], place[waits]
