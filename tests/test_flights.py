@@ -155,6 +155,9 @@ def test_linear_predictions_follow_from_coefficients_and_vectors(spark, small_ba
     vectors = models.train_test_split(flights.flight_feature_vectors(spark, small_base), "record_id")
     train, test = ([(r.record_id, *r.features) for r in side.collect()] for side in vectors)
     spread = pd.DataFrame(train).iloc[:, 1:].std()
+    origin = 1 + list(models.LINEAR_FEATURES).index("origin_index")
+    known = {r[origin] for r in train}
+    test = [r for r in test if r[origin] in known]  # an origin that training lacks is not scored
     own = {r[0]: rows["intercept"] + sum(rows[n] * x / s for n, x, s in zip(models.LINEAR_FEATURES, r[1:], spread) if s) for r in test}
     got = {r.record_id: r.prediction for r in flights.linear_delay_predictions(spark, small_base).collect()}
     assert got.keys() == own.keys() and all(math.isclose(got[k], own[k], rel_tol=1e-6, abs_tol=1e-6) for k in got)

@@ -268,7 +268,7 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _fit_on_training(spark: SparkSession, base: str, pipeline: Pipeline) -> tuple[PipelineModel, DataFrame]:
-    """The pipeline's model and the held-out rows whose origin the training rows have.
+    """The pipeline's model and the held-out rows whose origin the complete training rows have.
 
     Origins are indexed over the whole table, as in the feature vectors.
     """
@@ -277,7 +277,8 @@ def _fit_on_training(spark: SparkSession, base: str, pipeline: Pipeline) -> tupl
     n = sum(isinstance(s, StringIndexer | OneHotEncoder) for s in stages)
     indexed = Pipeline(stages=stages[:n]).fit(feats).transform(feats)
     train, test = models.train_test_split(indexed, "record_id")
-    return Pipeline(stages=stages[n:]).fit(train), test.join(train.select("origin").distinct(), "origin", "left_semi")
+    complete = train.dropna(subset=stages[n].getInputCols())
+    return Pipeline(stages=stages[n:]).fit(train), test.join(complete.select("origin").distinct(), "origin", "left_semi")
 
 
 def linear_delay_coefficients(spark: SparkSession, base: str) -> DataFrame:
