@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from duck_tables import duck_for
@@ -31,6 +32,26 @@ def test_final_state_matches_reference_sql(spark, base, job, sql):
     assert_same_rows(actual, expected)
 
 
+SPLIT_CASES = [c for c in ORACLE_CASES if c[0] in (
+    stream.stream_archive_deletions,
+)]
+
+
+@pytest.mark.parametrize("job,sql", SPLIT_CASES, ids=[j.__name__ for j, _ in SPLIT_CASES])
+def test_a_table_of_several_files(spark, tmp_path, small_base, job, sql):
+    table = pq.read_table(os.path.join(small_base, "post_stream.parquet")).sort_by([("seq", "descending")])
+    (tmp_path / "post_stream.parquet").mkdir()
+    for i, start in enumerate(range(0, table.num_rows, 60)):  # the last messages come in the first files
+        pq.write_table(table.slice(start, 60), tmp_path / f"post_stream.parquet/part-{i}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)).toPandas(), duck_for(small_base).sql(sql).df())
+
+
+def test_a_table_without_accepted_statuses(spark, tmp_path):
+    pq.write_table(pa.table({"seq": [1], "received_at": pa.array([None], pa.timestamp("us", "UTC")), "body": ["{}"]}), tmp_path / "post_stream.parquet")
+    for job, _ in ORACLE_CASES:
+        assert job(spark, str(tmp_path)).count() == (job is stream.stream_corrupt_quarantine)
+
+
 def _land_in_slices(src: str, folder: str, slices: int):
     table = pq.read_table(src).sort_by("seq")
     size = -(-table.num_rows // slices)

@@ -1,7 +1,8 @@
 """Registered streaming jobs over the landed message table, read as a stream.
 
 Each call captures the table into a fresh run folder on shared storage with ``availableNow``
-triggers, then returns the batch view of the sink it asked about.
+triggers, then returns the batch view of the sink it asked about. The table is taken in as one
+micro-batch: its files need not be in the order of arrival, and the lowest arrival number decides.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_folder
+from ..sources.tables import table_pattern
 from ..streaming import capture
 
 
 def _capture(spark: SparkSession, base: str, deletions: bool = False) -> capture.CaptureRun:
     run = capture.CaptureRun(run_folder(spark, "post_capture"), deletions)
-    messages = capture.read_stream(spark, base, glob="post_stream.parquet", files_per_batch=1)
+    messages = capture.read_stream(spark, table_pattern(base, "post_stream"))
     capture.run_capture(messages, run)
     return run
 

@@ -96,7 +96,7 @@ def utc_date_of_millis(ms: Column) -> Column:
 def archive_batch(batch: DataFrame, archive: str) -> None:
     """Append accepted statuses (:func:`accepted_statuses`) to the archive, unless an earlier try of the batch did.
 
-    One without a readable creation
+    A batch without any still makes the archive's folder, so readers find an empty archive. One without a readable creation
     time has a null date and a partition of its own. The dates in one batch are few
     (statuses arrive within hours of creation), so they are listed on the driver and used as a
     partition filter on the archive. Copies share their creation time, so the batch's range of
@@ -104,10 +104,8 @@ def archive_batch(batch: DataFrame, archive: str) -> None:
     """
     spans = batch.groupBy("date").agg(F.min("created_at").alias("first"), F.max("created_at").alias("last")).collect()
     dates = [r["date"] for r in spans]
-    if not dates:
-        return
     spark = batch.sparkSession
-    if _has_rows(spark, archive):
+    if dates and _has_rows(spark, archive):
         seen = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
         known = [r for r in spans if r["date"] is not None]
         touched = F.lit(False)
