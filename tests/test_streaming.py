@@ -35,6 +35,7 @@ def test_final_state_matches_reference_sql(spark, base, job, sql):
 SPLIT_CASES = [c for c in ORACLE_CASES if c[0] in (
     stream.stream_archive_deletions,
     stream.stream_capture_archive,
+    stream.stream_geofence,
 )]
 
 
