@@ -36,6 +36,7 @@ SPLIT_CASES = [c for c in ORACLE_CASES if c[0] in (
     stream.stream_archive_deletions,
     stream.stream_capture_archive,
     stream.stream_geofence,
+    stream.stream_hashtags_per_minute,
 )]
 
 
