@@ -37,6 +37,7 @@ SPLIT_CASES = [c for c in ORACLE_CASES if c[0] in (
     stream.stream_capture_archive,
     stream.stream_geofence,
     stream.stream_hashtags_per_minute,
+    stream.stream_posts_per_minute,
 )]
 
 
