@@ -30,3 +30,17 @@ def test_files_land_between_restarts(spark, tmp_path):
     assert not list(folder.glob("*.txt"))
     assert {p.name: p.read_bytes().decode() for p in (tmp_path / "run/finished").glob("*.txt")} == {
         f"{number}.txt": content for delivery in DELIVERIES for number, content in delivery.items()}
+
+
+def test_small_files_share_tasks(spark, tmp_path, monkeypatch):
+    folder, parts = tmp_path / "landing", []
+    folder.mkdir()
+    for number in range(400):
+        (folder / f"{number}.txt").write_text(f'{{"id": {number}}}')  # made up for the test
+    land = landing.land_batch
+    monkeypatch.setattr(landing, "land_batch", lambda batch, *rest: (parts.append(batch.rdd.getNumPartitions()), land(batch, *rest)))
+    run, before = landing.LandingRun(str(tmp_path / "run")), spark.conf.get("spark.sql.files.openCostInBytes")
+    landing.run_landing(spark, str(folder), run)
+    assert len(parts) == 1 and parts[0] <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    assert landing.read_outcomes(spark, run).count() == 400 and not list(folder.glob("*.txt"))
