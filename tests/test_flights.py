@@ -124,6 +124,14 @@ def test_category_index_is_broadcast_only_if_short(spark, monkeypatch, most, bro
     assert ("strategy=broadcast" in indexed._jdf.queryExecution().analyzed().toString()) == broadcast
 
 
+def test_forest_rows_are_spread_by_their_width(spark, monkeypatch):
+    rows = spark.range(1000).select(F.col("id").alias("record_id"), (F.col("id") % 93).cast("string").alias("origin")).coalesce(1)
+    assert models.spread_for_forest(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "FOREST_BINS_A_TASK", 10_000)
+    spread = models.spread_for_forest(rows)
+    assert spread.rdd.getNumPartitions() == 10 and spread.exceptAll(rows).count() == 0 and spread.count() == 1000
+
+
 def test_models_beat_the_mean(spark, small_base, capsys):
     report = {r.model: r for r in flights.flight_delay_report(spark, small_base).collect()}
     totals = capsys.readouterr().err

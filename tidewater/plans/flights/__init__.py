@@ -314,8 +314,8 @@ def flight_delay_report(spark: SparkSession, base: str) -> DataFrame:
     test_rows = test.select(F.count(F.lit(1))).scalar()
     origins = models.origin_indexer().fit(train)
     reports = []
-    for name, pipeline in (("linear", models.linear_pipeline()), ("forest", models.forest_pipeline())):
-        fitted = Pipeline(stages=[origins, *pipeline.getStages()[1:]]).fit(train)
+    for name, pipeline, rows in (("linear", models.linear_pipeline(), train), ("forest", models.forest_pipeline(), models.spread_for_forest(train))):
+        fitted = Pipeline(stages=[origins, *pipeline.getStages()[1:]]).fit(rows)
         m = stats.regression_metrics(models.predictions(fitted, test))
         reports.append(m.select(F.lit(name).alias("model"), F.col("rows").alias("rows_scored"),
                                 (test_rows - F.col("rows")).cast("bigint").alias("rows_skipped"),
