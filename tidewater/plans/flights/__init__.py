@@ -12,6 +12,7 @@ import sys
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -278,6 +279,8 @@ def _fit_on_training(spark: SparkSession, base: str, pipeline: Pipeline) -> tupl
     indexed = Pipeline(stages=stages[:n]).fit(feats).transform(feats)
     train, test = models.train_test_split(indexed, "record_id")
     complete = train.dropna(subset=stages[n].getInputCols())
+    if isinstance(stages[-1], RandomForestRegressor):
+        train = models.spread_for_forest(train)
     return Pipeline(stages=stages[n:]).fit(train), test.join(complete.select("origin").distinct(), "origin", "left_semi")
 
 
