@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -56,6 +58,38 @@ def test_a_table_without_accepted_statuses(spark, tmp_path):
         assert job(spark, str(tmp_path)).count() == (job is stream.stream_corrupt_quarantine)
 
 
+LONG_CASES = ["stream_capture_archive"]
+
+SMALL_MEMORY_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from tidewater.plans import stream
+folder, *jobs = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.driver.memory", "768m").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC")
+         .config("spark.checkpoint.dir", folder + "/shared").getOrCreate())
+for job in jobs:
+    print(job, getattr(stream, job)(spark, folder).count())
+"""
+
+
+def test_messages_need_not_fit_into_memory(tmp_path):
+    # Made-up messages of 1 GB in all, for a session with less than that.
+    text = "hola " * 800
+    point = '"coordinates": {"type": "Point", "coordinates": [-3.7, 40.4]}, "entities": {"hashtags": [{"text": "Sol"}]}'
+    (tmp_path / "post_stream.parquet").mkdir()
+    for i in range(0, 240_000, 20_000):
+        bodies = [f'{{"id": {n}, "timestamp_ms": "1579392000000", {point}, "text": "{text}"}}' for n in range(i, i + 20_000)]
+        rows = pa.table({"seq": range(i, i + 20_000), "received_at": pa.nulls(20_000, pa.timestamp("us", "UTC")), "body": bodies})
+        pq.write_table(rows, tmp_path / f"post_stream.parquet/part-{i}.parquet", compression="zstd")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    run = subprocess.run([sys.executable, "-c", SMALL_MEMORY_RUN, str(tmp_path), *LONG_CASES], env=os.environ | {"PYTHONPATH": root},
+                         capture_output=True, text=True, timeout=300)
+    counts = dict(line.split() for line in run.stdout.splitlines() if line.startswith("stream_"))
+    rows = {"stream_capture_archive": "240000", "stream_geofence": "240000"}
+    assert counts == {job: rows.get(job, "1") for job in LONG_CASES}, run.stderr[-2000:]
+
+
 def _land_in_slices(src: str, folder: str, slices: int):
     table = pq.read_table(src).sort_by("seq")
     size = -(-table.num_rows // slices)

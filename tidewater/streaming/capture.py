@@ -19,9 +19,9 @@ All sinks are checkpointed under one run folder on shared storage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,14 +189,16 @@ def quarantined_from(classified: DataFrame) -> DataFrame:
 def capture_batch(batch: DataFrame, batch_id: int, run: CaptureRun) -> None:
     """One micro-batch: classify once, set aside unusable messages, archive new statuses.
 
-    The classified batch is persisted (spilling to disk) so all outputs share one JSON parse. What
-    batch N sets aside, the ids it has seen and the deletions it announces overwrite its own folders,
-    and the archive skips rows it holds, so a replayed batch repeats nothing.
+    The classified batch and its first copies are written to the run's folder and removed at the end: all
+    outputs share one JSON parse, and no task holds many messages in memory. What batch N sets aside, the ids
+    it has seen and the deletions it announces overwrite its own folders, and the archive skips rows it holds,
+    so a replayed batch repeats nothing.
     """
-    classified = classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    firsts = first_statuses(classified).persist(StorageLevel.MEMORY_AND_DISK)
     spark = batch.sparkSession
+    work = f"{run.root}/work/{uuid.uuid4().hex}"
     try:
+        classified = _written(classify(batch), f"{work}/classified")
+        firsts = _written(first_statuses(classified), f"{work}/firsts")
         quarantined_from(classified).write.mode("overwrite").parquet(f"{run.quarantine}/batch={batch_id}")
         accepted = unseen_statuses(firsts, run.seen, batch_id).where("inside").drop("inside")
         if run.deletions:
@@ -205,8 +207,14 @@ def capture_batch(batch: DataFrame, batch_id: int, run: CaptureRun) -> None:
         archive_batch(accepted, run.archive)
         firsts.select("id").sortWithinPartitions("id").write.mode("overwrite").parquet(f"{run.seen}/batch={batch_id}")
     finally:
-        firsts.unpersist()
-        classified.unpersist()
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows, read again from ``folder`` after they have been written there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 class CaptureRun:
