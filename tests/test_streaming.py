@@ -58,7 +58,7 @@ def test_a_table_without_accepted_statuses(spark, tmp_path):
         assert job(spark, str(tmp_path)).count() == (job is stream.stream_corrupt_quarantine)
 
 
-LONG_CASES = ["stream_capture_archive", "stream_geofence", "stream_hashtags_per_minute"]
+LONG_CASES = ["stream_capture_archive", "stream_geofence", "stream_hashtags_per_minute", "stream_posts_per_minute"]
 
 SMALL_MEMORY_RUN = """
 import sys
